@@ -1,0 +1,20 @@
+"""Join helpers."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Dimension tables (catalogue, areas, sites) up to this many rows are
+# broadcast; larger ones go through a shuffle join.
+BROADCAST_ROW_LIMIT = 200_000
+
+
+def broadcast_if_small(dim: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Broadcast a dimension only after checking it has at most ``limit`` rows.
+
+    Areas and sites grow with the data, so their size is counted (a cheap
+    action on a small table) rather than assumed; beyond the limit the
+    plain frame is returned and Spark picks a shuffle join."""
+    n = dim.limit(limit + 1).count()
+    return F.broadcast(dim) if n <= limit else dim
