@@ -236,3 +236,278 @@ def weather_decode(spark, root) -> DataFrame:
 def stitch_weather(spark, root) -> DataFrame:
     rows = decode.weather_rows(Model(spark, root).t.weather_responses)
     return revisions.stitch_weather(rows)
+
+
+# --- run times derived from the payload tables ------------------------------
+
+def run_time(m: Model):
+    """Time of the latest daily run: the latest index fetch, floored to the hour."""
+    return m.t.chunk_indexes.agg(F.date_trunc("hour", F.max("fetched_at"))).first()[0]
+
+
+def _span(df: DataFrame, col: str):
+    return df.agg(F.min(col), F.max(col)).first()
+
+
+# --- quality ----------------------------------------------------------------
+
+def check_not_null(spark, root) -> DataFrame:
+    from gridlake import schemas
+    from gridlake.operators import quality
+    m = Model(spark, root)
+    return quality.check_not_null({name: getattr(m.t, name) for name in schemas.TABLES})
+
+
+def check_unique(spark, root) -> DataFrame:
+    from gridlake.operators import quality
+    m = Model(spark, root)
+    return quality.check_unique(m.t.market_readings, m.t.weather_readings)
+
+
+def check_accepted_values(spark, root) -> DataFrame:
+    from gridlake.operators import quality
+    m = Model(spark, root)
+    return quality.check_accepted_values(m.t.market_readings, m.t.weather_readings, m.t.signal_catalog,
+                                         m.t.market_areas, m.t.weather_sites)
+
+
+FRESHNESS_AS_OF = "2024-12-29T06:00:00+00:00"
+
+
+def check_freshness(spark, root, as_of=None, max_age_hours: float = 48.0) -> DataFrame:
+    """Freshness at ``as_of`` (default: the latest daily run)."""
+    from gridlake.operators import quality
+    from gridlake.operators.planning import to_utc
+    m = Model(spark, root)
+    as_of = to_utc(as_of) if as_of is not None else run_time(m)
+    return quality.check_freshness(m.t.market_readings, m.t.weather_readings, as_of, max_age_hours)
+
+
+def series_gaps(spark, root) -> DataFrame:
+    from gridlake.operators import quality
+    return quality.series_gaps(Model(spark, root).current)
+
+
+def ingest_profile(spark, root) -> DataFrame:
+    from gridlake.operators import quality
+    m = Model(spark, root)
+    return quality.ingest_profile(m.t.market_readings, m.t.weather_readings)
+
+
+def landed_days(spark, root) -> DataFrame:
+    from gridlake.operators import quality
+    m = Model(spark, root)
+    return quality.landed_days(m.t.market_readings, m.t.weather_readings)
+
+
+def model_history(spark, root) -> DataFrame:
+    from gridlake.operators import quality
+    return quality.model_history(Model(spark, root).t.training_runs)
+
+
+def validate_market_rows(spark, root, quarantine_root: str | None = None) -> DataFrame:
+    """Quarantine rows of the market lake; written to ``quarantine_root`` when given."""
+    from gridlake.operators import validation
+    m = Model(spark, root)
+    _, bad = validation.validate_market_rows(m.t.market_readings, m.t.signal_catalog, m.t.market_areas)
+    if quarantine_root:
+        bad.write.mode("overwrite").parquet(quarantine_root)
+        return spark.read.parquet(quarantine_root)
+    return bad
+
+
+def validate_weather_rows(spark, root, quarantine_root: str | None = None) -> DataFrame:
+    from gridlake.operators import validation
+    m = Model(spark, root)
+    _, bad = validation.validate_weather_rows(m.t.weather_readings, m.t.weather_sites)
+    if quarantine_root:
+        bad.write.mode("overwrite").parquet(quarantine_root)
+        return spark.read.parquet(quarantine_root)
+    return bad
+
+
+def ingest_errors(spark, root) -> DataFrame:
+    from gridlake.operators import errors
+    m = Model(spark, root)
+    return errors.ingest_errors(m.t.market_chunks, m.t.chunk_indexes, m.t.weather_responses)
+
+
+# --- planning -----------------------------------------------------------------
+
+def _chunk_range(m: Model, start, end):
+    """Default market range: from the first stored chunk start to the latest run."""
+    if start is None:
+        start = m.t.market_chunks.agg(F.timestamp_millis(F.min("chunk_ms"))).first()[0]
+    if end is None:
+        end = run_time(m)
+    return start, end
+
+
+def chunk_select(spark, root, start=None, end=None) -> DataFrame:
+    from gridlake.operators import planning
+    m = Model(spark, root)
+    start, end = _chunk_range(m, start, end)
+    return planning.chunk_select(m.t.chunk_indexes, start, end)
+
+
+def market_requests(spark, root, start=None, end=None, resolution: str = "hour") -> DataFrame:
+    from gridlake.operators import planning
+    m = Model(spark, root)
+    start, end = _chunk_range(m, start, end)
+    return planning.market_requests(m.t.chunk_indexes, start, end, resolution)
+
+
+def _weather_range(m: Model, start, end, now):
+    """Default weather range: the span of the stored responses, at the latest run."""
+    if start is None or end is None:
+        lo, hi = _span(m.t.weather_responses, "start_date")[0], _span(m.t.weather_responses, "end_date")[1]
+        start = start if start is not None else lo
+        end = end if end is not None else end_of_day(hi)
+    if now is None:
+        now = run_time(m)
+    return start, end, now
+
+
+def end_of_day(day):
+    import datetime as dt
+    return dt.datetime(day.year, day.month, day.day, 23, tzinfo=dt.timezone.utc)
+
+
+def weather_requests(spark, root, start=None, end=None, now=None) -> DataFrame:
+    from gridlake.operators import planning
+    m = Model(spark, root)
+    start, end, now = _weather_range(m, start, end, now)
+    return planning.weather_requests(m.t.weather_sites, start, end, now)
+
+
+def missing_days(spark, root, first_day=None, last_day=None) -> DataFrame:
+    """Days still to load per dataset and region (default: the landed span)."""
+    from gridlake.operators import planning, quality
+    m = Model(spark, root)
+    landed = quality.landed_days(m.t.market_readings, m.t.weather_readings)
+    if first_day is None or last_day is None:
+        lo, hi = _span(landed, "day")
+        first_day = first_day if first_day is not None else lo
+        last_day = last_day if last_day is not None else hi
+    return planning.missing_days(landed, m.t.market_areas, m.t.weather_sites, first_day, last_day)
+
+
+# --- lake ---------------------------------------------------------------------
+
+def market_preview(spark, root, n: int = 10) -> DataFrame:
+    """The first n stored market rows in time order (a top-n, not a sort of all rows)."""
+    t = Model(spark, root).t.market_readings
+    return t.orderBy("timestamp", "signal", "region", "ingest_seq", "loaded_at",
+                     F.col("value").asc_nulls_first()).limit(n)
+
+
+def land_market_lake(spark, root, lake_root: str | None = None) -> str:
+    """Copy market_readings into a day-partitioned lake and return its location."""
+    from gridlake import schemas
+    from gridlake.sources import lake
+    lake_root = lake_root or session.work_dir(spark, "market-lake")
+    lake.write_days(Model(spark, root).t.market_readings.select(*schemas.MARKET_READINGS.fieldNames()), lake_root)
+    return lake_root
+
+
+def raw_write(spark, root, lake_root: str | None = None) -> DataFrame:
+    """Write market_readings into year/month/day partitions and report them."""
+    from gridlake import schemas
+    from gridlake.sources import lake
+    lake_root = lake_root or session.work_dir(spark, "raw-market")
+    return lake.raw_write(Model(spark, root).t.market_readings, lake_root, "market", schemas.MARKET_READINGS)
+
+
+def raw_scan(spark, root, start=None, end=None, lake_root: str | None = None) -> DataFrame:
+    """Stored market rows in [start, end] read from the day-partitioned lake
+    (default: the whole stored span; the lake is landed first when none is given)."""
+    from gridlake import schemas
+    from gridlake.sources import lake
+    m = Model(spark, root)
+    if start is None or end is None:
+        lo, hi = _span(m.t.market_readings, "timestamp")
+        start = start if start is not None else lo
+        end = end if end is not None else hi
+    lake_root = lake_root or land_market_lake(spark, root)
+    return lake.raw_scan(spark, lake_root, schemas.MARKET_READINGS, start, end)
+
+
+# --- range loads --------------------------------------------------------------
+
+def market_range_load(spark, root, start=None, end=None) -> DataFrame:
+    from gridlake.plans import range_load
+    m = Model(spark, root)
+    start, end = _chunk_range(m, start, end)
+    return range_load.market_range_load(m.t.market_chunks, m.t.chunk_indexes, m.t.signal_catalog, start, end)
+
+
+def weather_range_load(spark, root, start=None, end=None, now=None) -> DataFrame:
+    from gridlake.plans import range_load
+    m = Model(spark, root)
+    start, end, now = _weather_range(m, start, end, now)
+    return range_load.weather_range_load(m.t.weather_responses, m.t.weather_sites, start, end, now)
+
+
+# --- backfills and upserts ------------------------------------------------------
+
+def market_backfill(spark, root, first_day=None, last_day=None, lake_root: str | None = None) -> DataFrame:
+    """Backfill the market lake from stored chunk payloads (default: the days
+    the payloads cover).  Without a lake, market_readings is landed into a
+    fresh one first."""
+    from gridlake.plans import backfill
+    m = Model(spark, root)
+    if first_day is None or last_day is None:
+        lo, hi = m.t.market_chunks.agg(F.to_date(F.timestamp_millis(F.min("chunk_ms"))),
+                                       F.to_date(F.timestamp_millis(F.max("chunk_ms") + 7 * 86_400_000 - 1))).first()
+        first_day = first_day if first_day is not None else lo
+        last_day = last_day if last_day is not None else hi
+    lake_root = lake_root or land_market_lake(spark, root)
+    return backfill.market_backfill(spark, lake_root, m.t.market_chunks, m.t.signal_catalog, first_day, last_day,
+                                    errors_root=f"{lake_root}_errors")
+
+
+def land_weather_lake(spark, root, lake_root: str | None = None) -> str:
+    from gridlake import schemas
+    from gridlake.sources import lake
+    lake_root = lake_root or session.work_dir(spark, "weather-lake")
+    lake.write_days(Model(spark, root).t.weather_readings.select(*schemas.WEATHER_READINGS.fieldNames()), lake_root)
+    return lake_root
+
+
+def weather_backfill(spark, root, first_day=None, last_day=None, lake_root: str | None = None) -> DataFrame:
+    """Backfill the weather lake from stored responses (default: the days they cover)."""
+    from gridlake.plans import backfill
+    m = Model(spark, root)
+    if first_day is None or last_day is None:
+        lo, hi = _span(m.t.weather_responses, "start_date")[0], _span(m.t.weather_responses, "end_date")[1]
+        first_day = first_day if first_day is not None else lo
+        last_day = last_day if last_day is not None else hi
+    lake_root = lake_root or land_weather_lake(spark, root)
+    return backfill.weather_backfill(spark, lake_root, m.t.weather_responses, first_day, last_day,
+                                     errors_root=f"{lake_root}_errors")
+
+
+def market_incremental_upsert(spark, root, lake_root: str | None = None, checkpoint: str | None = None) -> DataFrame:
+    """Stream market_chunks into a current-value market lake initialised from market_readings."""
+    from gridlake.sources.tables import table_path
+    from gridlake.streaming import upsert
+    m = Model(spark, root)
+    work = session.work_dir(spark, "market-upsert")
+    lake_root = lake_root or f"{work}/lake"
+    checkpoint = checkpoint or f"{work}/checkpoint"
+    return upsert.market_incremental_upsert(
+        spark, table_path(root, "market_chunks"), m.t.signal_catalog, lake_root, checkpoint,
+        errors_root=f"{work}/errors", stored=m.t.market_readings)
+
+
+def weather_incremental_upsert(spark, root, lake_root: str | None = None, checkpoint: str | None = None) -> DataFrame:
+    """Stream weather_responses into a current-value weather lake initialised from weather_readings."""
+    from gridlake.sources.tables import table_path
+    from gridlake.streaming import upsert
+    m = Model(spark, root)
+    work = session.work_dir(spark, "weather-upsert")
+    lake_root = lake_root or f"{work}/lake"
+    checkpoint = checkpoint or f"{work}/checkpoint"
+    return upsert.weather_incremental_upsert(
+        spark, table_path(root, "weather_responses"), lake_root, checkpoint,
+        errors_root=f"{work}/errors", stored=m.t.weather_readings)
