@@ -26,15 +26,28 @@ class Model:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = session.configure(spark)
         self.t = Tables(spark, root)
+        self._current = None
+        self._weather_current = None
 
     @property
     def current(self) -> DataFrame:
+        if self._current is not None:
+            return self._current
         return revisions.upsert_revisions(self.t.market_readings)
 
     @property
     def weather_current(self) -> DataFrame:
+        if self._weather_current is not None:
+            return self._weather_current
         return revisions.weather_revisions(self.t.weather_readings)
 
+    def keep_current(self) -> "Model":
+        """Compute the current values once for jobs that read them many
+        times (model training); persisted with spill to disk."""
+        self._current = revisions.upsert_revisions(self.t.market_readings).persist()
+        self._weather_current = revisions.weather_revisions(self.t.weather_readings).persist()
+        return self
+
     @property
     def stg_generation(self) -> DataFrame:
         return staging.stg_generation(self.current)
@@ -511,3 +524,271 @@ def weather_incremental_upsert(spark, root, lake_root: str | None = None, checkp
     return upsert.weather_incremental_upsert(
         spark, table_path(root, "weather_responses"), lake_root, checkpoint,
         errors_root=f"{work}/errors", stored=m.t.weather_readings)
+
+
+# --- forecasting ------------------------------------------------------------------
+
+def forecast_metrics(spark, root) -> DataFrame:
+    """Error measures of the published generation forecasts against actuals."""
+    from gridlake.operators import forecast
+    m = Model(spark, root)
+    return forecast.forecast_metrics(m.current, m.fct_energy_generation)
+
+
+def default_cutoff(m: Model):
+    """Default training cutoff: the day after the last landed market day."""
+    import datetime as dt
+    return m.last_market_day() + dt.timedelta(days=1)
+
+
+def _models_root(spark, models_root):
+    return models_root or session.work_dir(spark, "models")
+
+
+def _price_examples(m: Model) -> DataFrame:
+    from gridlake.plans import retrain
+    days = m.stg_prices.select(F.to_date("timestamp").alias("day")).distinct()
+    return retrain.price_features(days, m.current, retrain.daily_weather(m.stg_weather))
+
+
+def train_price_model(spark, root, cutoff=None, models_root: str | None = None) -> DataFrame:
+    """Fit the daily price model up to ``cutoff``, save it, log the run and
+    return the holdout predictions."""
+    return _train_price(spark, root, cutoff, models_root)[0]
+
+
+def _train_price(spark, root, cutoff, models_root):
+    from gridlake.plans import retrain
+    m = Model(spark, root).keep_current()
+    cutoff = cutoff or default_cutoff(m)
+    models_root = _models_root(spark, models_root)
+    examples = _materialize(spark, _price_examples(m), f"{models_root}/examples/price")
+    fit = retrain.fit_price_model(examples, cutoff)
+    holdout = _materialize(spark, fit.holdout, f"{models_root}/holdout/price") if fit.holdout is not None else None
+    artifact = retrain.save_fit(fit, models_root, cutoff)
+    _log_fits(spark, m, models_root, [(fit, artifact, _price_metrics(holdout, examples) if holdout else None)])
+    if holdout is None:
+        raise RuntimeError(f"price model not trained: {fit.error}")
+    return holdout, fit, artifact, models_root
+
+
+def _materialize(spark, df: DataFrame, path: str) -> DataFrame:
+    """Write a small result once and read it back, so later steps and the
+    caller see the same rows without recomputing the model."""
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def _price_metrics(holdout: DataFrame, examples: DataFrame):
+    from gridlake.operators import forecast
+    prev = examples.select(F.date_add("day", 1).alias("day"), F.col("label").alias("prev"))
+    rows = holdout.join(prev, "day", "left").select(
+        F.lit(1).alias("g"), F.col("actual_avg_price").alias("actual"),
+        F.col("predicted_avg_price").alias("predicted"), "prev")
+    return forecast.error_metrics(rows, ["g"]).first()
+
+
+def _generation_metrics(holdout: DataFrame, features: DataFrame):
+    from gridlake.operators import forecast
+    src = features.select(F.col("area_code").alias("region"), "timestamp", "wind_mw", "solar_mw")
+    prev = src.select("region", (F.col("timestamp") + F.expr("INTERVAL 1 HOUR")).alias("timestamp"),
+                      F.col("wind_mw").alias("prev_wind"), F.col("solar_mw").alias("prev_solar"))
+    rows = holdout.join(prev, ["region", "timestamp"], "left").withColumn(
+        "prev", F.when(F.col("target") == "wind", F.col("prev_wind")).otherwise(F.col("prev_solar")))
+    return {(r["target"], r["region"]): r for r in forecast.error_metrics(rows, ["target", "region"]).collect()}
+
+
+def _log_fits(spark, m: Model, models_root: str, items) -> list[dict]:
+    """Append one training-log row per fitted (or failed) model."""
+    import datetime as dt
+    from gridlake.plans import retrain
+    base = (m.t.training_runs.agg(F.max("run_id")).first()[0] or 0) + 1
+    log_root = f"{models_root}/training_runs"
+    if retrain._exists(log_root):
+        logged = spark.read.parquet(log_root).agg(F.max("run_id")).first()[0]
+        base = max(base, (logged or 0) + 1)
+    now = dt.datetime.now(dt.timezone.utc).replace(microsecond=0)
+    rows = []
+    for i, (fit, artifact, metrics) in enumerate(items):
+        ok = fit.model is not None and artifact is not None
+        mt = None
+        if ok and metrics is not None:
+            mt = {k: (float(metrics[k]) if metrics[k] is not None else None)
+                  for k in ["mae", "rmse", "mape", "r2", "directional_accuracy"]}
+        rows.append({
+            "run_id": base + i, "model": fit.model_name, "scope": fit.scope, "trained_at": now,
+            "train_from": fit.train_from or fit.train_to or now.date(), "train_to": fit.train_to or now.date(),
+            "rows_used": fit.rows_used if ok else None, "metrics": mt, "artifact": artifact if ok else None,
+            "status": "succeeded" if ok else "failed",
+        })
+    retrain.append_runs(spark, log_root, rows)
+    return rows
+
+
+def _train_generation(spark, root, cutoff, models_root):
+    from gridlake.plans import retrain
+    m = Model(spark, root).keep_current()
+    cutoff = cutoff or default_cutoff(m)
+    models_root = _models_root(spark, models_root)
+    features = _materialize(spark, m.fct_ml_features, f"{models_root}/features")
+    fits = retrain.fit_generation_models(features, cutoff)
+    good = [f for f in fits if f.holdout is not None]
+    holdouts = [f.holdout for f in good]
+    if holdouts:
+        from functools import reduce
+        holdout = _materialize(spark, reduce(DataFrame.unionByName, holdouts), f"{models_root}/holdout/generation")
+        metrics = _generation_metrics(holdout, features)
+    else:
+        holdout, metrics = None, {}
+    target_of = {v["model"]: k for k, v in retrain.GENERATION.items()}
+    items = []
+    for f in fits:
+        artifact = retrain.save_fit(f, models_root, cutoff)
+        items.append((f, artifact, metrics.get((target_of[f.model_name], f.scope))))
+    rows = _log_fits(spark, m, models_root, items)
+    if holdout is None:
+        holdout = spark.createDataFrame([], "target string, region string, timestamp timestamp, "
+                                            "actual double, predicted double")
+    return holdout, fits, rows, models_root
+
+
+def train_generation_models(spark, root, cutoff=None, models_root: str | None = None) -> DataFrame:
+    """Fit wind and solar models per area up to ``cutoff``, save them, log
+    the runs and return the holdout predictions."""
+    return _train_generation(spark, root, cutoff, models_root)[0]
+
+
+def current_with_payloads(m: Model) -> DataFrame:
+    """Current market values including the stored chunk payloads (payload
+    rows rank after every stored batch), as the incremental upsert leaves them."""
+    from gridlake.operators.revisions import MARKET_KEY
+    from gridlake.streaming import upsert
+    rows = upsert.stored_market_rows(m.t.market_readings).unionByName(
+        upsert.chunk_market_rows(m.t.market_chunks, m.t.signal_catalog))
+    return upsert.resolve(rows, MARKET_KEY).select("timestamp", "value", "signal", "unit", "region", "loaded_at")
+
+
+def forecast_weather(m: Model) -> DataFrame:
+    """Per site and hour, one column per variable, from forecast-endpoint rows
+    of the stitched responses."""
+    from gridlake.operators import decode
+    st = revisions.stitch_weather(decode.weather_rows(m.t.weather_responses)).where(F.col("endpoint") == "forecast")
+    return staging.stg_weather(st.withColumnRenamed("location", "region"))
+
+
+def _target_days(m: Model, first_day, last_day):
+    if first_day is None:
+        first_day = run_time(m).date()
+    if last_day is None:
+        last_day = m.t.weather_responses.agg(F.max("end_date")).first()[0]
+    return first_day, last_day
+
+
+def predict_price(spark, root, first_day=None, last_day=None, models_root: str | None = None) -> DataFrame:
+    """Score target days with the latest successful saved price model.
+
+    Weather comes from forecast responses, lags from the current market data
+    including payloads.  Without ``models_root`` the model is trained first
+    into a fresh folder.  A missing model raises ``ModelMissing``."""
+    from gridlake.plans import retrain
+    m = Model(spark, root)
+    if models_root is None:
+        models_root = _train_price(spark, root, None, None)[3]
+    first_day, last_day = _target_days(m, first_day, last_day)
+    log = retrain.training_log(spark, m.t.training_runs, f"{models_root}/training_runs")
+    latest = retrain.latest_model(log, "price_forecast", catalog_home()).first()
+    model = retrain.load_model(latest["artifact"] if latest else None, "price_forecast", catalog_home())
+    days = spark.createDataFrame([(first_day, last_day)], "a date, b date").select(
+        F.explode(F.sequence("a", "b")).alias("day"))
+    feats = retrain.price_features(days, current_with_payloads(m), retrain.daily_weather(forecast_weather(m)))
+    return model.transform(feats).select(F.col("day").alias("target_day"),
+                                         F.col("forecast").alias("predicted_price"))
+
+
+def catalog_home() -> str:
+    from gridlake import catalog
+    return catalog.HOME_ZONE
+
+
+def predict_generation(spark, root, first_day=None, last_day=None, models_root: str | None = None,
+                       errors_root: str | None = None) -> DataFrame:
+    """Score wind and solar per area and hour of the target days from
+    forecast weather with each area's latest successful saved model.
+
+    An area whose model is missing is reported in the error table (and
+    skipped); the others are scored."""
+    from functools import reduce
+    from gridlake.plans import retrain
+    m = Model(spark, root)
+    if models_root is None:
+        models_root = _train_generation(spark, root, None, None)[3]
+    first_day, last_day = _target_days(m, first_day, last_day)
+    log = retrain.training_log(spark, m.t.training_runs, f"{models_root}/training_runs")
+    wf = marts.fct_weather_features(forecast_weather(m), m.t.weather_sites).where(
+        (F.to_date("timestamp") >= F.lit(first_day)) & (F.to_date("timestamp") <= F.lit(last_day)))
+    fct = marts.fct_energy_generation(staging.stg_generation(current_with_payloads(m)))
+    lags = fct.select("region", (F.col("timestamp") + marts.DAY).alias("timestamp"),
+                      F.col("wind_mw").alias("prev_day_wind"), F.col("solar_mw").alias("prev_day_solar"))
+    rows = wf.withColumnRenamed("area_code", "region").join(lags, ["region", "timestamp"], "left").select(
+        "region", "timestamp", F.to_date("timestamp").alias("day"),
+        F.hour("timestamp").cast("double").alias("hour_d"), F.month("timestamp").cast("double").alias("month_d"),
+        cal.season(F.to_date("timestamp")).alias("season"),
+        *[F.col(c).cast("double").alias(c) for c in
+          ["wind_speed_100m", "wind_direction_100m", "shortwave_radiation", "cloud_cover",
+           "prev_day_wind", "prev_day_solar"]]).persist()
+    outputs, failures = [], []
+    for target, spec in retrain.GENERATION.items():
+        for r in retrain.latest_model(log, spec["model"]).collect():
+            try:
+                model = retrain.load_model(r["artifact"], spec["model"], r["scope"])
+            except retrain.ModelMissing as e:
+                failures.append((spec["model"], r["scope"], str(e)))
+                continue
+            need = F.col(spec["weather"][0]).isNotNull()
+            scored = model.transform(rows.where((F.col("region") == r["scope"]) & need))
+            outputs.append(scored.select("region", "timestamp", F.lit(target).alias("target"),
+                                         F.col("forecast").alias("predicted_mw")))
+    errors_root = errors_root or f"{models_root}/prediction_errors"
+    spark.createDataFrame(failures, "model string, scope string, error string").write.mode("append").parquet(
+        errors_root)
+    if not outputs:
+        return spark.createDataFrame([], "region string, timestamp timestamp, target string, predicted_mw double")
+    return _materialize(spark, reduce(DataFrame.unionByName, outputs), f"{models_root}/predictions/generation")
+
+
+def forecast_band(spark, root, models_root: str | None = None) -> DataFrame:
+    """Price forecast with the 10th-90th percentile band of holdout residuals."""
+    from gridlake.operators import forecast
+    holdout, _, _, models_root = _train_price(spark, root, None, models_root)
+    preds = predict_price(spark, root, models_root=models_root)
+    return forecast.forecast_band(holdout, preds)
+
+
+def baseline_comparison(spark, root, models_root: str | None = None) -> DataFrame:
+    """Generation models against the published forecasts on the holdout hours."""
+    from gridlake.operators import forecast
+    m = Model(spark, root)
+    holdout = _train_generation(spark, root, None, models_root)[0]
+    return forecast.baseline_comparison(holdout, forecast.published_baseline(m.current))
+
+
+def weekly_retrain(spark, root, cutoff=None, models_root: str | None = None) -> DataFrame:
+    """Retrain every model up to ``cutoff`` (default: the Monday of the
+    latest run), save dated and latest copies, log each run, and report the
+    holdout metrics per model."""
+    import datetime as dt
+    m = Model(spark, root)
+    if cutoff is None:
+        r = run_time(m).date()
+        cutoff = r - dt.timedelta(days=r.weekday())
+    models_root = _models_root(spark, models_root)
+    try:
+        _train_price(spark, root, cutoff, models_root)
+    except RuntimeError:
+        pass  # logged as a failed run; the generation models go on
+    _train_generation(spark, root, cutoff, models_root)
+    log = spark.read.parquet(f"{models_root}/training_runs")
+    return log.select("model", "scope", "train_to", F.col("metrics.mae").alias("mae"),
+                      F.col("metrics.rmse").alias("rmse"), F.col("metrics.mape").alias("mape"),
+                      F.col("metrics.r2").alias("r2"), F.col("metrics.directional_accuracy").alias("directional_accuracy"),
+                      "artifact")
