@@ -792,3 +792,69 @@ def weekly_retrain(spark, root, cutoff=None, models_root: str | None = None) ->
                       F.col("metrics.rmse").alias("rmse"), F.col("metrics.mape").alias("mape"),
                       F.col("metrics.r2").alias("r2"), F.col("metrics.directional_accuracy").alias("directional_accuracy"),
                       "artifact")
+
+
+# --- orchestration ------------------------------------------------------------------
+
+def quality_suite(spark, root, as_of=None, report_root: str | None = None) -> DataFrame:
+    """Run the quality checks on the landed tables and summarise failures."""
+    from gridlake.operators.planning import to_utc
+    from gridlake.plans import quality_suite as qs
+    m = Model(spark, root)
+    as_of = to_utc(as_of) if as_of is not None else run_time(m)
+    report_root = report_root or session.work_dir(spark, "quality")
+    return qs.quality_suite(m.t.market_readings, m.t.weather_readings, m.t.signal_catalog, m.t.market_areas,
+                            m.t.weather_sites, as_of, report_root)
+
+
+def marts_build(spark, root, warehouse: str | None = None) -> DataFrame:
+    """Publish the ten staging, calendar and fact tables and report their row counts."""
+    from gridlake.plans import marts_build as mb
+    m = Model(spark, root).keep_current()
+    warehouse = warehouse or session.work_dir(spark, "warehouse")
+    tables = {
+        "stg_generation": m.stg_generation, "stg_prices": m.stg_prices,
+        "stg_neighbour_prices": m.stg_neighbour_prices, "stg_weather": m.stg_weather,
+        "dim_date": m.dim_date(), "fct_energy_generation": m.fct_energy_generation,
+        "fct_market_prices": m.fct_market_prices, "fct_price_spreads": m.fct_price_spreads,
+        "fct_weather_features": m.fct_weather_features, "fct_ml_features": m.fct_ml_features,
+    }
+    report = mb.publish(spark, tables, warehouse)
+    mb.check_published(spark, warehouse, list(tables)).write.mode("overwrite").parquet(f"{warehouse}/_checks")
+    return report
+
+
+def nightly_refresh(spark, root, work: str | None = None) -> DataFrame:
+    """Upsert the stored payloads into copies of both lakes, report the
+    changed keys per (dataset, region, day), rebuild the touched days' facts
+    and check freshness and uniqueness.  A rerun with the same ``work``
+    folder finds no new payloads and reports nothing."""
+    from gridlake.plans import nightly
+    from gridlake.sources.tables import table_path
+    from gridlake.streaming import upsert
+    m = Model(spark, root)
+    work = work or session.work_dir(spark, "nightly")
+    market_before = upsert.current_market(spark, f"{work}/market_lake") if _has(spark, f"{work}/market_lake") \
+        else m.current
+    weather_before = upsert.current_weather(spark, f"{work}/weather_lake") if _has(spark, f"{work}/weather_lake") \
+        else m.weather_current
+    market_before = _materialize(spark, market_before, f"{work}/before/market")
+    weather_before = _materialize(spark, weather_before, f"{work}/before/weather")
+    market_after = upsert.market_incremental_upsert(
+        spark, table_path(root, "market_chunks"), m.t.signal_catalog, f"{work}/market_lake",
+        f"{work}/market_checkpoint", errors_root=f"{work}/errors/market", stored=m.t.market_readings)
+    weather_after = upsert.weather_incremental_upsert(
+        spark, table_path(root, "weather_responses"), f"{work}/weather_lake", f"{work}/weather_checkpoint",
+        errors_root=f"{work}/errors/weather", stored=m.t.weather_readings)
+    report = nightly.changed_days(market_before, market_after, ["timestamp", "signal", "region"], "market") \
+        .unionByName(nightly.changed_days(weather_before, weather_after, ["timestamp", "region", "signal_type"],
+                                          "weather"))
+    report = _materialize(spark, report, f"{work}/report")
+    nightly.rebuild_touched(spark, report, market_after, weather_after, m.t.weather_sites, f"{work}/warehouse")
+    nightly.post_checks(market_after, weather_after, run_time(m), f"{work}/checks")
+    return report
+
+
+def _has(spark, path: str) -> bool:
+    from gridlake.sources import lake
+    return lake.exists(spark, path)
