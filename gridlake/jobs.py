@@ -727,7 +727,7 @@ def predict_generation(spark, root, first_day=None, last_day=None, models_root:
     wf = marts.fct_weather_features(forecast_weather(m), m.t.weather_sites).where(
         (F.to_date("timestamp") >= F.lit(first_day)) & (F.to_date("timestamp") <= F.lit(last_day)))
     fct = marts.fct_energy_generation(staging.stg_generation(current_with_payloads(m)))
-    lags = fct.select("region", (F.col("timestamp") + marts.DAY).alias("timestamp"),
+    lags = fct.select("region", (F.col("timestamp") + marts.one_day()).alias("timestamp"),
                       F.col("wind_mw").alias("prev_day_wind"), F.col("solar_mw").alias("prev_day_solar"))
     rows = wf.withColumnRenamed("area_code", "region").join(lags, ["region", "timestamp"], "left").select(
         "region", "timestamp", F.to_date("timestamp").alias("day"),

@@ -241,3 +241,112 @@ def consumption_profile(current: DataFrame) -> DataFrame:
         F.hour("timestamp").alias("hour"),
     ).agg(F.avg("value").alias("avg_load_mw"), F.max("value").alias("peak_load_mw"),
           F.count("value").alias("n_hours"))
+
+
+# Reference SQL (DuckDB), over the views of ``marts.base_views``.
+
+SEASON_SQL = ("CASE WHEN month({d}) IN (12, 1, 2) THEN 'winter' WHEN month({d}) IN (3, 4, 5) THEN 'spring' "
+              "WHEN month({d}) IN (6, 7, 8) THEN 'summer' ELSE 'autumn' END")
+
+
+def _fossil_sql() -> str:
+    from gridlake.operators.marts import sql_sum_or_null
+    return sql_sum_or_null([source_column(s) for s in catalog.FOSSIL_SOURCES])
+
+
+def _daily_summary_sql() -> str:
+    from gridlake.operators.marts import base_views, sql_with
+    v = base_views()
+    v["d"] = f"""
+  SELECT region, CAST(timestamp AS DATE) AS day, sum(total_mw) AS total_mwh, sum(renewable_mw) AS renewable_mwh,
+         sum(wind_mw) AS wind_mwh, sum(solar_mw) AS solar_mwh, sum({_fossil_sql()}) AS fossil_mwh
+  FROM fct_energy_generation GROUP BY ALL"""
+    v["zp"] = """SELECT zone, CAST(timestamp AS DATE) AS day, avg(price_eur_mwh) AS avg_price, count(*) AS n
+  FROM prices GROUP BY ALL"""
+    v["daily_summary"] = """
+SELECT d.region, d.day, total_mwh, renewable_mwh, wind_mwh, solar_mwh, fossil_mwh,
+       CASE WHEN total_mwh = 0 THEN NULL ELSE renewable_mwh / total_mwh END AS renewable_share,
+       zp.avg_price, coalesce(zp.n, 0) AS price_hours
+FROM d LEFT JOIN market_areas a ON a.area_code = d.region
+LEFT JOIN zp ON zp.zone = a.price_zone AND zp.day = d.day"""
+    return v
+
+
+def _views_sql(extra: dict[str, str], body: str) -> str:
+    from gridlake.operators.marts import sql_with
+    v = _daily_summary_sql()
+    v.update(extra)
+    return sql_with(v, body)
+
+
+DAILY_SUMMARY_SQL = _views_sql({}, "SELECT * FROM daily_summary")
+
+ENERGY_MIX_DAY_SQL = _views_sql({"e": """
+  SELECT region, CAST(timestamp AS DATE) AS period_start, source, sum(generation_mw) AS energy_mwh
+  FROM stg_generation GROUP BY ALL"""}, """
+SELECT region, period_start, source, energy_mwh,
+       CASE WHEN sum(energy_mwh) OVER (PARTITION BY region, period_start) = 0 THEN NULL
+            ELSE energy_mwh / sum(energy_mwh) OVER (PARTITION BY region, period_start) END AS share
+FROM e""")
+
+SEASONAL_PROFILE_SQL = _views_sql({}, """
+SELECT region, month(timestamp) AS month, source, avg(generation_mw) AS avg_mw, count(generation_mw) AS hours
+FROM stg_generation GROUP BY ALL""")
+
+PRICE_DISTRIBUTION_SQL = _views_sql({}, f"""
+SELECT zone, {SEASON_SQL.format(d='timestamp')} AS season, count(*) AS n, min(price_eur_mwh) AS min,
+       quantile_cont(price_eur_mwh, 0.25) AS q1, quantile_cont(price_eur_mwh, 0.5) AS median,
+       quantile_cont(price_eur_mwh, 0.75) AS q3, max(price_eur_mwh) AS max
+FROM prices GROUP BY ALL""")
+
+SPREAD_SUMMARY_DAY_SQL = _views_sql({}, """
+SELECT zone, CAST(timestamp AS DATE) AS period_start, count(spread) AS n_hours, avg(spread) AS mean_spread,
+       count(*) FILTER (WHERE spread > 0) AS hours_home_cheaper, count(*) FILTER (WHERE spread < 0) AS hours_home_dearer,
+       count(*) FILTER (WHERE spread = 0) AS hours_equal
+FROM fct_price_spreads GROUP BY ALL""")
+
+CONSUMPTION_PROFILE_SQL = _views_sql({}, f"""
+SELECT region, {SEASON_SQL.format(d='timestamp')} AS season, CAST(isodow(timestamp) AS INTEGER) AS iso_weekday,
+       CAST(hour(timestamp) AS INTEGER) AS hour, avg(value) AS avg_load_mw, max(value) AS peak_load_mw,
+       count(value) AS n_hours
+FROM current WHERE signal = 'TOTAL_CONSUMPTION' AND value IS NOT NULL GROUP BY ALL""")
+
+SURPLUS_DEFICIT_SQL = _views_sql({"rows": """
+  SELECT g.region, g.timestamp, g.renewable_mw, c.value AS consumption_mw
+  FROM fct_energy_generation g JOIN current c
+    ON c.region = g.region AND c.timestamp = g.timestamp AND c.signal = 'TOTAL_CONSUMPTION'
+  WHERE g.renewable_mw IS NOT NULL AND c.value IS NOT NULL"""}, """
+SELECT region, timestamp, renewable_mw, consumption_mw, renewable_mw - consumption_mw AS surplus_mw,
+       CASE WHEN renewable_mw - consumption_mw > 0 THEN 'surplus'
+            WHEN renewable_mw - consumption_mw < 0 THEN 'deficit' ELSE 'balanced' END AS state,
+       row_number() OVER (PARTITION BY region, CAST(timestamp AS DATE)
+                          ORDER BY consumption_mw DESC, timestamp) = 1 AS is_daily_peak
+FROM rows""")
+
+PRICE_SPIKES_SQL = _views_sql({"w": """
+  SELECT zone, timestamp, price_eur_mwh, avg(price_eur_mwh) OVER x AS trailing_mean,
+         stddev_samp(price_eur_mwh) OVER x AS trailing_std, count(price_eur_mwh) OVER x AS n
+  FROM fct_market_prices
+  WINDOW x AS (PARTITION BY zone ORDER BY timestamp
+               RANGE BETWEEN INTERVAL 604800 SECONDS PRECEDING AND INTERVAL 1 SECOND PRECEDING)"""}, """
+SELECT zone, timestamp, price_eur_mwh, trailing_mean, trailing_std FROM w
+WHERE n >= 2 AND price_eur_mwh > trailing_mean + 3 * trailing_std""")
+
+YEARLY_TREND_SQL = _views_sql({
+    "y": """SELECT region, year(timestamp) AS year,
+       CASE WHEN sum(total_mw) = 0 THEN NULL ELSE sum(renewable_mw) / sum(total_mw) END AS renewable_share
+       FROM fct_energy_generation GROUP BY ALL""",
+    "yp": """SELECT a.area_code AS region, year(p.timestamp) AS year, avg(p.price_eur_mwh) AS avg_price
+       FROM prices p JOIN market_areas a ON a.price_zone = p.zone GROUP BY ALL""",
+    "cur": "SELECT y.region, y.year, y.renewable_share, yp.avg_price FROM y LEFT JOIN yp USING (region, year)",
+}, """
+SELECT c.region, CAST(c.year AS INTEGER) AS year, c.renewable_share, c.avg_price,
+       c.renewable_share - p.renewable_share AS share_change, c.avg_price - p.avg_price AS price_change
+FROM cur c LEFT JOIN cur p ON p.region = c.region AND p.year = c.year - 1""")
+
+SHARE_VS_SEASONAL_SQL = _views_sql({"s": f"""
+  SELECT region, day, {SEASON_SQL.format(d='day')} AS season, renewable_share FROM daily_summary"""}, """
+SELECT region, day, season, renewable_share, seasonal_avg, renewable_share - seasonal_avg AS diff,
+       renewable_share - seasonal_avg > 0 AS above_average
+FROM (SELECT *, avg(renewable_share) OVER (PARTITION BY region, season ORDER BY day
+                 ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS seasonal_avg FROM s)""")

@@ -17,7 +17,6 @@ PUBLISHED_PAIRS = {
     "FORECAST_TOTAL": "total_mw",
 }
 
-HOUR = F.expr("INTERVAL 1 HOUR")
 
 
 def error_metrics(pairs: DataFrame, group_cols: list[str], actual: str = "actual",
@@ -63,7 +62,7 @@ def published_pairs(current: DataFrame, fct_gen: DataFrame) -> DataFrame:
     fc = current.where(F.col("signal").isin(list(PUBLISHED_PAIRS)) & F.col("value").isNotNull()).select(
         "region", "timestamp", F.col("signal").alias("forecast"), F.col("value").alias("predicted"))
     actual = _actuals_long(fct_gen)
-    prev = actual.select("region", "forecast", (F.col("timestamp") + HOUR).alias("timestamp"),
+    prev = actual.select("region", "forecast", (F.col("timestamp") + F.expr("INTERVAL 1 HOUR")).alias("timestamp"),
                          F.col("actual").alias("prev"))
     return fc.join(actual, ["region", "timestamp", "forecast"]).join(
         prev, ["region", "timestamp", "forecast"], "left")

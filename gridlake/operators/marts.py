@@ -16,7 +16,10 @@ from gridlake.functions import calendar as cal
 from gridlake.functions.joins import broadcast_if_small
 from gridlake.functions.values import safe_ratio, sum_or_null
 
-DAY = F.expr("INTERVAL 24 HOURS")
+def one_day():
+    """A 24-hour interval column."""
+    return F.expr("INTERVAL 24 HOURS")
+
 WEEK_MICROS = 7 * 24 * 3600 * 1_000_000
 
 
@@ -100,7 +103,7 @@ def area_zones(areas: DataFrame) -> DataFrame:
 def _shifted(df: DataFrame, keys: list[str], cols: dict[str, str]) -> DataFrame:
     """Rows moved one day later, so that joining on the target hour reads
     the value exactly 24 hours earlier."""
-    return df.select(*keys, (F.col("timestamp") + DAY).alias("timestamp"),
+    return df.select(*keys, (F.col("timestamp") + one_day()).alias("timestamp"),
                      *[F.col(src).alias(dst) for src, dst in cols.items()])
 
 
@@ -204,3 +207,104 @@ def resample(current: DataFrame, resolution: str = "day") -> DataFrame:
         F.sum(F.when(is_mw, F.col("value"))).alias("energy_mwh"),
         F.count("value").alias("n_hours"),
     )
+
+
+# Reference SQL (DuckDB).  Statements are assembled from named views so each
+# fact's SQL reads like its definition.
+
+def sql_sum_or_null(cols: list[str]) -> str:
+    nulls = " AND ".join(f"{c} IS NULL" for c in cols)
+    total = " + ".join(f"coalesce({c}, 0)" for c in cols)
+    return f"CASE WHEN {nulls} THEN NULL ELSE {total} END"
+
+
+def sql_with(views: dict[str, str], body: str) -> str:
+    return "WITH " + ",\n".join(f"{k} AS ({v})" for k, v in views.items()) + "\n" + body
+
+
+def _fct_generation_body() -> str:
+    pivot = ",\n    ".join(f"max(generation_mw) FILTER (WHERE source = '{s}') AS {source_column(s)}"
+                           for s in catalog.GENERATION_SOURCES)
+    cols = [source_column(s) for s in catalog.GENERATION_SOURCES]
+    renew = sql_sum_or_null([source_column(s) for s in catalog.RENEWABLE_SOURCES])
+    total = sql_sum_or_null(cols)
+    return f"""
+SELECT timestamp, region, {", ".join(cols)},
+       {sql_sum_or_null([source_column(s) for s in catalog.WIND_SOURCES])} AS wind_mw,
+       {renew} AS renewable_mw, {total} AS total_mw,
+       CASE WHEN ({total}) = 0 THEN NULL ELSE ({renew}) / ({total}) END AS renewable_share
+FROM (SELECT timestamp, region,
+    {pivot}
+  FROM stg_generation GROUP BY timestamp, region)
+"""
+
+
+def base_views() -> dict[str, str]:
+    """Named views of the current values, staging tables and core facts."""
+    from gridlake.operators import staging
+    from gridlake.operators.revisions import UPSERT_REVISIONS_SQL
+    return {
+        "current": UPSERT_REVISIONS_SQL,
+        "stg_generation": staging.STG_GENERATION_BODY,
+        "stg_prices": staging.STG_PRICES_BODY,
+        "stg_neighbour_prices": staging.STG_NEIGHBOUR_PRICES_BODY,
+        "fct_energy_generation": _fct_generation_body(),
+        "prices": f"SELECT '{catalog.HOME_ZONE}' AS zone, timestamp, price_eur_mwh FROM stg_prices "
+                  "UNION ALL SELECT zone, timestamp, price_eur_mwh FROM stg_neighbour_prices",
+        "fct_market_prices": """
+SELECT zone, timestamp, price_eur_mwh,
+       avg(price_eur_mwh) OVER w AS rolling_7d_avg, count(price_eur_mwh) OVER w AS rolling_7d_hours
+FROM prices
+WINDOW w AS (PARTITION BY zone ORDER BY timestamp
+             RANGE BETWEEN INTERVAL 604799 SECONDS PRECEDING AND CURRENT ROW)""",
+        "fct_price_spreads": """
+SELECT n.timestamp, n.zone, n.price_eur_mwh AS neighbour_price, h.price_eur_mwh AS home_price,
+       n.price_eur_mwh - h.price_eur_mwh AS spread
+FROM stg_neighbour_prices n JOIN stg_prices h USING (timestamp)""",
+    }
+
+
+FCT_ENERGY_GENERATION_SQL = sql_with(base_views(), "SELECT * FROM fct_energy_generation")
+FCT_MARKET_PRICES_SQL = sql_with(base_views(), "SELECT * FROM fct_market_prices")
+FCT_PRICE_SPREADS_SQL = sql_with(base_views(), "SELECT * FROM fct_price_spreads")
+
+LAG_FEATURES_SQL = sql_with(base_views(), """
+SELECT g.region, g.timestamp,
+       p.price_eur_mwh AS prev_day_price,
+       c.value AS prev_day_consumption,
+       g1.wind_mw AS prev_day_wind, g1.solar_mw AS prev_day_solar,
+       fr.spread AS prev_day_spread_fr, pl.spread AS prev_day_spread_pl
+FROM fct_energy_generation g
+LEFT JOIN market_areas a ON a.area_code = g.region
+LEFT JOIN prices p ON p.zone = a.price_zone AND p.timestamp = g.timestamp - INTERVAL 24 HOURS
+LEFT JOIN current c ON c.signal = 'TOTAL_CONSUMPTION' AND c.region = g.region
+                   AND c.timestamp = g.timestamp - INTERVAL 24 HOURS
+LEFT JOIN fct_energy_generation g1 ON g1.region = g.region AND g1.timestamp = g.timestamp - INTERVAL 24 HOURS
+LEFT JOIN fct_price_spreads fr ON fr.zone = 'FRANCE' AND fr.timestamp = g.timestamp - INTERVAL 24 HOURS
+LEFT JOIN fct_price_spreads pl ON pl.zone = 'POLAND' AND pl.timestamp = g.timestamp - INTERVAL 24 HOURS
+""")
+
+
+def _weather_features_sql() -> str:
+    from gridlake.operators.staging import STG_WEATHER_SQL
+    return f"""
+WITH sw AS ({STG_WEATHER_SQL}),
+j AS (SELECT sw.*, s.area_code, s.purpose FROM sw JOIN weather_sites s USING (location))
+SELECT area_code, timestamp,
+       avg(wind_speed_100m) FILTER (WHERE purpose = 'wind') AS wind_speed_100m,
+       arg_min(wind_direction_100m, location) FILTER (WHERE purpose = 'wind' AND wind_direction_100m IS NOT NULL)
+         AS wind_direction_100m,
+       avg(shortwave_radiation) FILTER (WHERE purpose = 'solar') AS shortwave_radiation,
+       avg(cloud_cover) FILTER (WHERE purpose = 'solar') AS cloud_cover,
+       avg(temperature_2m) AS temperature_2m
+FROM j GROUP BY area_code, timestamp
+"""
+
+
+FCT_WEATHER_FEATURES_SQL = _weather_features_sql()
+
+RESAMPLE_DAY_SQL = sql_with(base_views(), """
+SELECT region, signal, date_trunc('day', timestamp) AS period_start, avg(value) AS mean_value,
+       sum(value) FILTER (WHERE unit = 'MW') AS energy_mwh, count(value) AS n_hours
+FROM current GROUP BY ALL
+""")

@@ -160,3 +160,70 @@ def model_history(runs: DataFrame) -> DataFrame:
                     F.col("l.run_id").alias("latest_run_id"), F.col("l.trained_at").alias("trained_at"),
                     F.col("l.train_to").alias("train_to"), F.col("l.artifact").alias("artifact"),
                     F.col("l.mae").alias("mae"), F.col("l.rmse").alias("rmse"))
+
+
+# Reference SQL (DuckDB).
+
+CHECK_UNIQUE_SQL = """
+SELECT 'market' AS dataset, timestamp, signal, region, count(*) AS n_rows, count(DISTINCT ingest_seq) AS n_batches
+FROM market_readings GROUP BY timestamp, signal, region HAVING count(*) > 1
+UNION ALL
+SELECT 'weather', timestamp, signal_type, region, count(*), count(DISTINCT ingest_seq)
+FROM weather_readings GROUP BY timestamp, signal_type, region HAVING count(*) > 1
+"""
+
+LANDED_DAYS_SQL = """
+SELECT 'market' AS dataset, region, CAST(timestamp AS DATE) AS day, count(*) AS rows FROM market_readings GROUP BY ALL
+UNION ALL
+SELECT 'weather', region, CAST(timestamp AS DATE), count(*) FROM weather_readings GROUP BY ALL
+"""
+
+INGEST_PROFILE_SQL = """
+SELECT 'market' AS dataset, count(*) AS rows, count(*) FILTER (WHERE value IS NULL OR isnan(value)) AS missing,
+       count(DISTINCT region) AS regions, count(DISTINCT signal) AS signals,
+       min(timestamp) AS first_ts, max(timestamp) AS last_ts FROM market_readings
+UNION ALL
+SELECT 'weather', count(*), count(*) FILTER (WHERE value IS NULL OR isnan(value)), count(DISTINCT region),
+       count(DISTINCT signal_type), min(timestamp), max(timestamp) FROM weather_readings
+"""
+
+
+def _series_gaps_sql() -> str:
+    from gridlake.operators.revisions import UPSERT_REVISIONS_SQL
+    return f"""
+WITH current AS ({UPSERT_REVISIONS_SQL}),
+real AS (SELECT region, signal, timestamp, lag(timestamp) OVER (PARTITION BY region, signal ORDER BY timestamp) AS prev
+         FROM current WHERE value IS NOT NULL)
+SELECT region, signal, prev + INTERVAL 1 HOUR AS gap_start, timestamp - INTERVAL 1 HOUR AS gap_end,
+       CAST((epoch(timestamp) - epoch(prev)) / 3600 - 1 AS BIGINT) AS missing_hours
+FROM real WHERE prev IS NOT NULL AND timestamp - prev > INTERVAL 1 HOUR
+"""
+
+
+SERIES_GAPS_SQL = _series_gaps_sql()
+
+CHECK_FRESHNESS_SQL = """
+WITH as_of AS (SELECT date_trunc('hour', max(fetched_at)) AS t FROM chunk_indexes),
+s AS (
+  SELECT 'market' AS dataset, region, signal,
+         max(timestamp) FILTER (WHERE value IS NOT NULL AND NOT isnan(value)) AS newest FROM market_readings GROUP BY ALL
+  UNION ALL
+  SELECT 'weather', region, signal_type,
+         max(timestamp) FILTER (WHERE value IS NOT NULL AND NOT isnan(value)) FROM weather_readings GROUP BY ALL)
+SELECT dataset, region, signal, newest, (epoch(as_of.t) - epoch(newest)) / 3600.0 AS age_hours,
+       newest IS NULL OR (epoch(as_of.t) - epoch(newest)) / 3600.0 > 48 AS is_stale
+FROM s, as_of
+"""
+
+MODEL_HISTORY_SQL = """
+WITH one AS (SELECT DISTINCT * FROM training_runs),
+g AS (
+  SELECT model, scope, count(*) AS runs, count(*) FILTER (WHERE status = 'failed') AS failed_runs,
+         arg_max({'run_id': run_id, 'trained_at': trained_at, 'train_to': train_to, 'artifact': artifact,
+                  'mae': metrics.mae, 'rmse': metrics.rmse}, (trained_at, run_id))
+           FILTER (WHERE status = 'succeeded') AS l
+  FROM one GROUP BY model, scope)
+SELECT model, scope, runs, failed_runs, l.run_id AS latest_run_id, l.trained_at AS trained_at,
+       l.train_to AS train_to, l.artifact AS artifact, l.mae AS mae, l.rmse AS rmse
+FROM g
+"""

@@ -112,3 +112,43 @@ def latest_by_rank(rows: DataFrame, key: list[str], rank_cols: list[str],
         *[F.col(f"p.{c}").alias(c) for c in carry],
         *[F.col(f"p.{c}").alias(c) for c in rank_cols],
     )
+
+
+# Reference SQL (DuckDB, over views named after the tables).
+
+UPSERT_REVISIONS_SQL = """
+WITH r AS (
+  SELECT timestamp, signal, region, unit, loaded_at, ingest_seq,
+         CASE WHEN isnan(value) THEN NULL ELSE value END AS v
+  FROM market_readings)
+SELECT timestamp,
+       arg_max(v, ingest_seq) FILTER (WHERE v IS NOT NULL) AS value,
+       signal,
+       coalesce(arg_max(unit, ingest_seq) FILTER (WHERE v IS NOT NULL), arg_max(unit, ingest_seq)) AS unit,
+       region,
+       coalesce(arg_max(loaded_at, ingest_seq) FILTER (WHERE v IS NOT NULL),
+                arg_max(loaded_at, ingest_seq)) AS loaded_at
+FROM r GROUP BY timestamp, signal, region
+"""
+
+WEATHER_REVISIONS_SQL = """
+WITH r AS (
+  SELECT timestamp, region, signal_type, unit, ingest_seq,
+         CASE WHEN isnan(value) THEN NULL ELSE value END AS v
+  FROM weather_readings),
+k AS (
+  SELECT timestamp, region, signal_type,
+         max(ingest_seq) FILTER (WHERE v IS NOT NULL) AS s_hit, max(ingest_seq) AS s_last
+  FROM r GROUP BY ALL),
+val AS (
+  SELECT r.timestamp, r.region, r.signal_type, max(r.v) FILTER (WHERE r.ingest_seq = k.s_hit) AS value,
+         any_value(k.s_hit) AS s_hit, any_value(k.s_last) AS s_last
+  FROM r JOIN k USING (timestamp, region, signal_type) GROUP BY ALL),
+u AS (
+  SELECT r.timestamp, r.region, r.signal_type,
+         max(r.unit) FILTER (WHERE r.ingest_seq = val.s_hit AND r.v = val.value) AS u_hit,
+         max(r.unit) FILTER (WHERE r.ingest_seq = val.s_last) AS u_last
+  FROM r JOIN val USING (timestamp, region, signal_type) GROUP BY ALL)
+SELECT timestamp, region, signal_type, value, CASE WHEN value IS NOT NULL THEN u_hit ELSE u_last END AS unit
+FROM val JOIN u USING (timestamp, region, signal_type)
+"""

@@ -51,3 +51,44 @@ def stg_weather(weather_current: DataFrame) -> DataFrame:
 def unpivot_weather(stg: DataFrame) -> DataFrame:
     """Back from one column per variable to long rows (nulls kept)."""
     return stg.unpivot(["timestamp", "location"], catalog.WEATHER_VARIABLES, "signal_type", "value")
+
+
+# Reference SQL (DuckDB).  Each builds on the current values of the lake.
+
+def _quoted(names):
+    return ", ".join(f"'{n}'" for n in names)
+
+
+def _with_current(body: str) -> str:
+    from gridlake.operators.revisions import UPSERT_REVISIONS_SQL
+    return f"WITH current AS ({UPSERT_REVISIONS_SQL})\n{body}"
+
+
+STG_GENERATION_BODY = f"""
+SELECT timestamp, region, signal AS source, value AS generation_mw,
+       signal IN ({_quoted(catalog.RENEWABLE_SOURCES)}) AS is_renewable
+FROM current WHERE signal IN ({_quoted(catalog.GENERATION_SOURCES)})
+"""
+STG_PRICES_BODY = f"""
+SELECT timestamp, arg_min(value, region) AS price_eur_mwh
+FROM current WHERE signal = '{catalog.HOME_ZONE}' AND value IS NOT NULL GROUP BY timestamp
+"""
+STG_NEIGHBOUR_PRICES_BODY = f"""
+SELECT timestamp, signal AS zone, arg_min(value, region) AS price_eur_mwh
+FROM current WHERE signal IN ({_quoted(catalog.NEIGHBOUR_ZONES)}) AND value IS NOT NULL GROUP BY timestamp, signal
+"""
+
+STG_GENERATION_SQL = _with_current(STG_GENERATION_BODY)
+STG_PRICES_SQL = _with_current(STG_PRICES_BODY)
+STG_NEIGHBOUR_PRICES_SQL = _with_current(STG_NEIGHBOUR_PRICES_BODY)
+
+
+def _weather_sql() -> str:
+    from gridlake.operators.revisions import WEATHER_REVISIONS_SQL
+    cols = ",\n       ".join(f"max(value) FILTER (WHERE signal_type = '{v}') AS {v}" for v in catalog.WEATHER_VARIABLES)
+    return (f"WITH wr AS ({WEATHER_REVISIONS_SQL})\n"
+            f"SELECT timestamp, region AS location,\n       {cols}\n"
+            f"FROM wr WHERE signal_type IN ({_quoted(catalog.WEATHER_VARIABLES)}) GROUP BY timestamp, region")
+
+
+STG_WEATHER_SQL = _weather_sql()

@@ -9,7 +9,6 @@ from gridlake.functions.joins import broadcast_if_small
 from gridlake.functions.values import epoch_ms_to_ts, tolerant_double
 from gridlake.operators import decode
 
-WEEK = F.expr("INTERVAL 168 HOURS")
 
 
 def latest_chunk_fetches(chunks: DataFrame) -> DataFrame:
@@ -35,7 +34,7 @@ def chunk_rows(fetches: DataFrame, signal_catalog: DataFrame, within_chunk: bool
     )
     if within_chunk:
         start = epoch_ms_to_ts("chunk_ms")
-        rows = rows.where((F.col("timestamp") >= start) & (F.col("timestamp") < start + WEEK))
+        rows = rows.where((F.col("timestamp") >= start) & (F.col("timestamp") < start + F.expr("INTERVAL 168 HOURS")))
     cat = broadcast_if_small(signal_catalog.select("signal_id", "signal", "unit"))
     return rows.join(cat, "signal_id")
 
