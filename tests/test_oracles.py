@@ -12,7 +12,7 @@ from gridlake.oracles import ORACLES
 from tests.compare import diff, duck_rows, spark_rows
 from tests.conftest import data
 
-FOLDERS = [f for f in ["sf0.001", "odd"] if os.path.isdir(data(f))]
+FOLDERS = [f for f in os.environ.get("ORACLE_FOLDERS", "sf0.001,odd").split(",") if os.path.isdir(data(f))]
 
 
 @pytest.mark.parametrize("folder", FOLDERS)
