@@ -31,15 +31,17 @@ class Model:
 
     @property
     def current(self) -> DataFrame:
-        if self._current is not None:
-            return self._current
-        return revisions.upsert_revisions(self.t.market_readings)
+        """Current market values; one plan per job, so the unit dictionary
+        is read once and identical branches can share exchanges."""
+        if self._current is None:
+            self._current = revisions.upsert_revisions(self.t.market_readings)
+        return self._current
 
     @property
     def weather_current(self) -> DataFrame:
-        if self._weather_current is not None:
-            return self._weather_current
-        return revisions.weather_revisions(self.t.weather_readings)
+        if self._weather_current is None:
+            self._weather_current = revisions.weather_revisions(self.t.weather_readings)
+        return self._weather_current
 
     def keep_current(self) -> "Model":
         """Compute the current values once for jobs that read them many

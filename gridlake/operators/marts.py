@@ -166,7 +166,8 @@ def fct_ml_features(fct_gen: DataFrame, lags: DataFrame, prices: DataFrame,
     spine = spine.withColumn("day", F.to_date("timestamp"))
     bounds = spine.agg(F.min("day").alias("lo"), F.max("day").alias("hi"))
     days = bounds.select(F.explode(F.sequence("lo", "hi")).alias("day"))
-    calendar = broadcast_if_small(cal.with_calendar(days, "day").withColumnRenamed("date", "day"))
+    # One row per day of the span: bounded by the calendar, so broadcast without a count.
+    calendar = F.broadcast(cal.with_calendar(days, "day").withColumnRenamed("date", "day"))
     trailing = trailing_week_price(prices).select(
         F.col("zone").alias("price_zone"), "day", "rolling_7d_price")
     price_now = prices.select(F.col("zone").alias("price_zone"), "timestamp", "price_eur_mwh")
