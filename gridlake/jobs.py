@@ -171,12 +171,33 @@ def resample(spark, root, resolution: str = "day") -> DataFrame:
 
 # --- analytics -------------------------------------------------------------
 
-def generation_history(spark, root, first_day=None, last_day=None, source=None) -> DataFrame:
-    return analytics.generation_history(Model(spark, root).stg_generation, first_day, last_day, source)
+def _readings_for_days(m: Model, first_day, last_day, lake_root: str | None) -> DataFrame:
+    """Market rows for a day range: from the day-partitioned lake when given
+    (only the range's day folders are listed and read), else from the table
+    with the time bounds pushed to the Parquet reader."""
+    from gridlake import schemas
+    from gridlake.sources import lake
+    if lake_root is None:
+        return m.t.market_readings
+    df = lake.read_days(m.spark, lake_root, schemas.MARKET_READINGS)
+    if first_day is not None and last_day is not None:
+        df = df.where(lake.day_filter(first_day, last_day))
+    return df.select(*schemas.MARKET_READINGS.fieldNames())
+
+
+def generation_history(spark, root, first_day=None, last_day=None, source=None,
+                       lake_root: str | None = None) -> DataFrame:
+    """Hourly generation on the given days (default all), optionally of one source."""
+    m = Model(spark, root)
+    current = revisions.upsert_revisions(_readings_for_days(m, first_day, last_day, lake_root))
+    return analytics.generation_history(staging.stg_generation(current), first_day, last_day, source)
 
 
-def price_history(spark, root, first_day=None, last_day=None) -> DataFrame:
-    return analytics.price_history(Model(spark, root).stg_prices, first_day, last_day)
+def price_history(spark, root, first_day=None, last_day=None, lake_root: str | None = None) -> DataFrame:
+    """Home-zone prices on the given days (default all)."""
+    m = Model(spark, root)
+    current = revisions.upsert_revisions(_readings_for_days(m, first_day, last_day, lake_root))
+    return analytics.price_history(staging.stg_prices(current), first_day, last_day)
 
 
 def daily_summary(spark, root, day=None) -> DataFrame:
@@ -568,7 +589,8 @@ def _train_price(spark, root, cutoff, models_root):
     fit = retrain.fit_price_model(examples, cutoff)
     holdout = _materialize(spark, fit.holdout, f"{models_root}/holdout/price") if fit.holdout is not None else None
     artifact = retrain.save_fit(fit, models_root, cutoff)
-    _log_fits(spark, m, models_root, [(fit, artifact, _price_metrics(holdout, examples) if holdout else None)])
+    _log_fits(spark, m, models_root, [(fit, artifact, _price_metrics(holdout, examples) if holdout else None)],
+              cutoff)
     if holdout is None:
         raise RuntimeError(f"price model not trained: {fit.error}")
     return holdout, fit, artifact, models_root
@@ -600,7 +622,7 @@ def _generation_metrics(holdout: DataFrame, features: DataFrame):
     return {(r["target"], r["region"]): r for r in forecast.error_metrics(rows, ["target", "region"]).collect()}
 
 
-def _log_fits(spark, m: Model, models_root: str, items) -> list[dict]:
+def _log_fits(spark, m: Model, models_root: str, items, cutoff) -> list[dict]:
     """Append one training-log row per fitted (or failed) model."""
     import datetime as dt
     from gridlake.plans import retrain
@@ -617,9 +639,10 @@ def _log_fits(spark, m: Model, models_root: str, items) -> list[dict]:
         if ok and metrics is not None:
             mt = {k: (float(metrics[k]) if metrics[k] is not None else None)
                   for k in ["mae", "rmse", "mape", "r2", "directional_accuracy"]}
+        train_to = fit.train_to or (retrain.split_days(cutoff)[0] - dt.timedelta(days=1))
         rows.append({
             "run_id": base + i, "model": fit.model_name, "scope": fit.scope, "trained_at": now,
-            "train_from": fit.train_from or fit.train_to or now.date(), "train_to": fit.train_to or now.date(),
+            "train_from": fit.train_from or train_to, "train_to": train_to,
             "rows_used": fit.rows_used if ok else None, "metrics": mt, "artifact": artifact if ok else None,
             "status": "succeeded" if ok else "failed",
         })
@@ -647,7 +670,7 @@ def _train_generation(spark, root, cutoff, models_root):
     for f in fits:
         artifact = retrain.save_fit(f, models_root, cutoff)
         items.append((f, artifact, metrics.get((target_of[f.model_name], f.scope))))
-    rows = _log_fits(spark, m, models_root, items)
+    rows = _log_fits(spark, m, models_root, items, cutoff)
     if holdout is None:
         holdout = spark.createDataFrame([], "target string, region string, timestamp timestamp, "
                                             "actual double, predicted double")

@@ -117,3 +117,37 @@ def baseline_comparison(holdout: DataFrame, baseline: DataFrame) -> DataFrame:
     )
     return g.withColumn("model_better", F.col("model_mae") < F.col("published_mae"))
 
+
+
+# Reference SQL (DuckDB), over the views of ``marts.base_views``.
+
+def _forecast_metrics_sql() -> str:
+    from gridlake.operators.marts import base_views, sql_sum_or_null, sql_with
+    v = base_views()
+    actual_cols = dict(PUBLISHED_PAIRS, FORECAST_WIND_SOLAR=sql_sum_or_null(["wind_mw", "solar_mw"]))
+    v["act"] = "\nUNION ALL\n".join(
+        f"SELECT region, timestamp, '{f}' AS forecast, {c} AS actual FROM fct_energy_generation"
+        for f, c in actual_cols.items())
+    names = ", ".join(f"'{f}'" for f in PUBLISHED_PAIRS)
+    v["pairs"] = f"""
+  SELECT fc.region, fc.timestamp, fc.forecast, fc.predicted, a.actual, pr.actual AS prev
+  FROM (SELECT region, timestamp, signal AS forecast, value AS predicted FROM current
+        WHERE signal IN ({names}) AND value IS NOT NULL) fc
+  JOIN act a ON a.region = fc.region AND a.timestamp = fc.timestamp AND a.forecast = fc.forecast
+  LEFT JOIN act pr ON pr.region = fc.region AND pr.forecast = fc.forecast
+                  AND pr.timestamp = fc.timestamp - INTERVAL 1 HOUR
+  WHERE a.actual IS NOT NULL"""
+    v["means"] = "SELECT region, forecast, avg(actual) AS mean FROM pairs GROUP BY ALL"
+    return sql_with(v, """
+SELECT region, forecast, count(*) AS n, avg(abs(actual - predicted)) AS mae,
+       sqrt(avg((actual - predicted) * (actual - predicted))) AS rmse,
+       avg(abs(actual - predicted) / abs(actual)) FILTER (WHERE actual <> 0) AS mape,
+       CASE WHEN sum((actual - mean) * (actual - mean)) = 0 THEN NULL
+            ELSE 1 - sum((actual - predicted) * (actual - predicted)) / sum((actual - mean) * (actual - mean)) END AS r2,
+       avg(CASE WHEN sign(predicted - prev) = sign(actual - prev) THEN 1.0 ELSE 0.0 END)
+         FILTER (WHERE prev IS NOT NULL) AS directional_accuracy,
+       count(prev) AS da_rows
+FROM pairs JOIN means USING (region, forecast) GROUP BY region, forecast""")
+
+
+FORECAST_METRICS_SQL = _forecast_metrics_sql()

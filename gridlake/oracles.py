@@ -7,7 +7,7 @@ the operators they check; this module only gathers them by query name.
 
 from __future__ import annotations
 
-from gridlake.operators import analytics, marts, quality, revisions, staging
+from gridlake.operators import analytics, forecast, marts, quality, revisions, staging
 
 ORACLES: dict[str, str] = {
     "upsert_revisions": revisions.UPSERT_REVISIONS_SQL,
@@ -38,4 +38,5 @@ ORACLES: dict[str, str] = {
     "series_gaps": quality.SERIES_GAPS_SQL,
     "check_freshness": quality.CHECK_FRESHNESS_SQL,
     "model_history": quality.MODEL_HISTORY_SQL,
+    "forecast_metrics": forecast.FORECAST_METRICS_SQL,
 }

@@ -25,8 +25,11 @@ def _next_seq(stored: DataFrame) -> int:
     return (top or 0) + 1
 
 
-def _landed_pairs(stored: DataFrame) -> DataFrame:
-    return stored.select("region", F.to_date("timestamp").alias("d")).distinct()
+def _landed_pairs(stored: DataFrame, first_day, last_day) -> DataFrame:
+    """(region, day) pairs already landed in the range; the partition filter
+    keeps the scan to the range's day folders."""
+    in_range = stored.where(lake.day_filter(first_day, last_day))
+    return in_range.select("region", F.to_date("timestamp").alias("d")).distinct()
 
 
 def _in_days(first_day, last_day):
@@ -51,7 +54,7 @@ def market_backfill(spark: SparkSession, lake_root: str, chunks: DataFrame, sign
     loaded_at = loaded_at or dt.datetime.now(dt.timezone.utc).replace(microsecond=0)
     fetches = payloads.latest_chunk_fetches(chunks)
     rows = payloads.chunk_rows(fetches, signal_catalog, within_chunk=True).where(_in_days(first_day, last_day))
-    rows = rows.withColumn("d", F.to_date("timestamp")).join(_landed_pairs(stored), ["region", "d"], "left_anti")
+    rows = rows.withColumn("d", F.to_date("timestamp")).join(_landed_pairs(stored, first_day, last_day), ["region", "d"], "left_anti")
     new = rows.select("timestamp", "value", "signal", "unit", "region",
                       F.lit(seq).cast("bigint").alias("ingest_seq"), F.lit(loaded_at).alias("loaded_at"))
     new = new.checkpoint()
@@ -75,7 +78,7 @@ def weather_backfill(spark: SparkSession, lake_root: str, responses: DataFrame,
     cells = payloads.weather_cells(responses).where(_in_days(first_day, last_day))
     chosen = payloads.chosen_weather(cells)
     rows = chosen.select("timestamp", F.col("location").alias("region"), "signal_type", "value", "unit")
-    rows = rows.withColumn("d", F.to_date("timestamp")).join(_landed_pairs(stored), ["region", "d"], "left_anti")
+    rows = rows.withColumn("d", F.to_date("timestamp")).join(_landed_pairs(stored, first_day, last_day), ["region", "d"], "left_anti")
     new = rows.select("timestamp", "region", "signal_type", "value", "unit",
                       F.lit(seq).cast("bigint").alias("ingest_seq"), F.lit(loaded_at).alias("loaded_at"))
     new = new.checkpoint()
