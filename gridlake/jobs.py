@@ -8,6 +8,8 @@ the session's shared checkpoint folder unless given an output location.
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,8 +22,9 @@ from gridlake.sources.tables import Tables
 class Model:
     """The operator graph over one folder of tables, built lazily.
 
-    Each property is a DataFrame; Spark plans and optimises the whole chain
-    when a job's result is evaluated."""
+    Each property is a DataFrame built once per job, so a fact used in
+    several branches is one plan that Spark can share; Spark plans and
+    optimises the whole chain when a job's result is evaluated."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = session.configure(spark)
@@ -50,53 +53,53 @@ class Model:
         self._weather_current = revisions.weather_revisions(self.t.weather_readings).persist()
         return self
 
-    @property
+    @cached_property
     def stg_generation(self) -> DataFrame:
         return staging.stg_generation(self.current)
 
-    @property
+    @cached_property
     def stg_prices(self) -> DataFrame:
         return staging.stg_prices(self.current)
 
-    @property
+    @cached_property
     def stg_neighbour_prices(self) -> DataFrame:
         return staging.stg_neighbour_prices(self.current)
 
-    @property
+    @cached_property
     def stg_weather(self) -> DataFrame:
         return staging.stg_weather(self.weather_current)
 
-    @property
+    @cached_property
     def prices(self) -> DataFrame:
         return marts.all_prices(self.stg_prices, self.stg_neighbour_prices)
 
-    @property
+    @cached_property
     def fct_energy_generation(self) -> DataFrame:
         return marts.fct_energy_generation(self.stg_generation)
 
-    @property
+    @cached_property
     def fct_market_prices(self) -> DataFrame:
         return marts.fct_market_prices(self.stg_prices, self.stg_neighbour_prices)
 
-    @property
+    @cached_property
     def fct_price_spreads(self) -> DataFrame:
         return marts.fct_price_spreads(self.stg_neighbour_prices, self.stg_prices)
 
-    @property
+    @cached_property
     def fct_weather_features(self) -> DataFrame:
         return marts.fct_weather_features(self.stg_weather, self.t.weather_sites)
 
-    @property
+    @cached_property
     def lag_features(self) -> DataFrame:
         return marts.lag_features(self.fct_energy_generation, self.prices, self.current,
                                   self.fct_price_spreads, self.t.market_areas)
 
-    @property
+    @cached_property
     def fct_ml_features(self) -> DataFrame:
         return marts.fct_ml_features(self.fct_energy_generation, self.lag_features, self.prices,
                                      self.fct_weather_features, self.t.market_areas)
 
-    @property
+    @cached_property
     def daily_summary(self) -> DataFrame:
         return analytics.daily_summary(self.fct_energy_generation, self.prices, self.t.market_areas)
 
