@@ -13,7 +13,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridlake import session
+from gridlake import catalog, session
 from gridlake.functions import calendar as cal
 from gridlake.operators import analytics, decode, marts, revisions, staging
 from gridlake.sources.tables import Tables
@@ -53,6 +53,23 @@ class Model:
         self._weather_current = revisions.weather_revisions(self.t.weather_readings).persist()
         return self
 
+    def share_facts(self) -> "Model":
+        """Write the hourly price and generation facts once to the shared
+        checkpoint folder, for jobs that read them in many branches.
+
+        Both are far smaller than the market table (one row per zone-hour
+        and one per area-hour), so one pass over the lake replaces a pass
+        per branch.  The checkpoint also cuts the lineage: a lost executor
+        re-reads the written facts instead of re-running the revisions."""
+        session.checkpoint_root(self.spark)
+        prices = self.prices.checkpoint()
+        self.prices = prices
+        self.stg_prices = prices.where(F.col("zone") == catalog.HOME_ZONE).select("timestamp", "price_eur_mwh")
+        self.stg_neighbour_prices = prices.where(F.col("zone") != catalog.HOME_ZONE).select(
+            "timestamp", "zone", "price_eur_mwh")
+        self.fct_energy_generation = self.fct_energy_generation.checkpoint()
+        return self
+
     @cached_property
     def stg_generation(self) -> DataFrame:
         return staging.stg_generation(self.current)
@@ -161,11 +178,11 @@ def fct_weather_features(spark, root) -> DataFrame:
 
 
 def lag_features(spark, root) -> DataFrame:
-    return Model(spark, root).lag_features
+    return Model(spark, root).share_facts().lag_features
 
 
 def fct_ml_features(spark, root) -> DataFrame:
-    return Model(spark, root).fct_ml_features
+    return Model(spark, root).share_facts().fct_ml_features
 
 
 def resample(spark, root, resolution: str = "day") -> DataFrame:
