@@ -105,20 +105,21 @@ def energy_mix(stg_gen: DataFrame, period: str = "day") -> DataFrame:
 
 def yearly_trend(fct_gen: DataFrame, prices: DataFrame, areas: DataFrame) -> DataFrame:
     """Renewable share and mean zone price per area and year, with the change
-    from the previous calendar year (a join on year - 1, so a missing year
-    gives null rather than a two-year difference)."""
+    from the previous calendar year.  The previous year is a window frame of
+    exactly year - 1, so a missing year gives null rather than a two-year
+    difference; each window partition holds one row per year of one area,
+    and the yearly rows are computed once rather than joined to themselves."""
     yearly = fct_gen.groupBy("region", F.year("timestamp").alias("year")).agg(
         safe_ratio(F.sum("renewable_mw"), F.sum("total_mw")).alias("renewable_share"))
     yp = (_region_day_prices(prices, areas)
           .groupBy("region", F.year("day").alias("year"))
           .agg(safe_ratio(F.sum("price_sum"), F.sum("price_hours")).alias("avg_price")))
     cur = yearly.join(yp, ["region", "year"], "left")
-    prev = cur.select("region", (F.col("year") + 1).alias("year"),
-                      F.col("renewable_share").alias("prev_share"), F.col("avg_price").alias("prev_price"))
-    return cur.join(prev, ["region", "year"], "left").select(
+    prev_year = Window.partitionBy("region").orderBy("year").rangeBetween(-1, -1)
+    return cur.select(
         "region", F.col("year").cast("int").alias("year"), "renewable_share", "avg_price",
-        (F.col("renewable_share") - F.col("prev_share")).alias("share_change"),
-        (F.col("avg_price") - F.col("prev_price")).alias("price_change"),
+        (F.col("renewable_share") - F.max("renewable_share").over(prev_year)).alias("share_change"),
+        (F.col("avg_price") - F.max("avg_price").over(prev_year)).alias("price_change"),
     )
 
 
