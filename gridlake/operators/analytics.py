@@ -206,11 +206,13 @@ def surplus_deficit(fct_gen: DataFrame, current: DataFrame) -> DataFrame:
     gen = fct_gen.where(F.col("renewable_mw").isNotNull()).select("region", "timestamp", "renewable_mw")
     cons = current.where((F.col("signal") == "TOTAL_CONSUMPTION") & F.col("value").isNotNull()).select(
         "region", "timestamp", F.col("value").alias("consumption_mw"))
-    rows = gen.join(cons, ["region", "timestamp"]).withColumn("day", F.to_date("timestamp"))
-    peaks = rows.groupBy("region", "day").agg(
-        F.min_by("timestamp", F.struct(-F.col("consumption_mw"), F.col("timestamp"))).alias("peak_ts"))
+    rows = gen.join(cons, ["region", "timestamp"])
+    # One window partition per area-day (at most one row per hour), so the
+    # joined rows are computed once rather than joined to their own daily peaks.
+    day = Window.partitionBy("region", F.to_date("timestamp"))
+    peak_ts = F.min_by("timestamp", F.struct(-F.col("consumption_mw"), F.col("timestamp"))).over(day)
     surplus = F.col("renewable_mw") - F.col("consumption_mw")
-    return rows.join(peaks, ["region", "day"]).select(
+    return rows.withColumn("peak_ts", peak_ts).select(
         "region", "timestamp", "renewable_mw", "consumption_mw", surplus.alias("surplus_mw"),
         F.when(surplus > 0, "surplus").when(surplus < 0, "deficit").otherwise("balanced").alias("state"),
         (F.col("timestamp") == F.col("peak_ts")).alias("is_daily_peak"),
