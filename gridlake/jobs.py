@@ -31,6 +31,7 @@ class Model:
         self.t = Tables(spark, root)
         self._current = None
         self._weather_current = None
+        self._current_kept = False
 
     @property
     def current(self) -> DataFrame:
@@ -50,6 +51,7 @@ class Model:
         """Compute the current values once for jobs that read them many
         times (model training); persisted with spill to disk."""
         self._current = revisions.upsert_revisions(self.t.market_readings).persist()
+        self._current_kept = True
         self._weather_current = revisions.weather_revisions(self.t.weather_readings).persist()
         return self
 
@@ -92,7 +94,11 @@ class Model:
 
     @cached_property
     def fct_energy_generation(self) -> DataFrame:
-        return marts.fct_energy_generation(self.stg_generation)
+        """From the raw rows in one aggregation, unless the current values
+        are already kept, when pivoting them is cheaper."""
+        if self._current_kept:
+            return marts.fct_energy_generation(self.stg_generation)
+        return marts.fct_energy_generation_from_readings(self.t.market_readings)
 
     @cached_property
     def fct_market_prices(self) -> DataFrame:

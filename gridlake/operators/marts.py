@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from gridlake import catalog
 from gridlake.functions import calendar as cal
 from gridlake.functions.joins import broadcast_if_small
-from gridlake.functions.values import safe_ratio, sum_or_null
+from gridlake.functions.values import nan_to_null, safe_ratio, sum_or_null
 
 def one_day():
     """A 24-hour interval column."""
@@ -34,6 +34,28 @@ def fct_energy_generation(stg_gen: DataFrame) -> DataFrame:
         *[F.max(F.when(F.col("source") == s, F.col("generation_mw"))).alias(source_column(s))
           for s in catalog.GENERATION_SOURCES]
     )
+    return _generation_totals(wide)
+
+
+def fct_energy_generation_from_readings(readings: DataFrame) -> DataFrame:
+    """The generation fact straight from the raw market rows, in one aggregation.
+
+    Each source's value is resolved as for the current values (the non-null
+    value of the largest ingest_seq that has one, NaN counting as null) inside
+    the aggregation on (timestamp, region).  One map-side combining hash
+    aggregate and one shuffle replace resolving every (timestamp, signal,
+    region) first and shuffling again to pivot."""
+    v = nan_to_null(F.col("value"))
+    rows = readings.where(F.col("signal").isin(catalog.GENERATION_SOURCES))
+    per_source = []
+    for s in catalog.GENERATION_SOURCES:
+        is_source = F.col("signal") == s
+        hit_seq = F.when(is_source & v.isNotNull(), F.col("ingest_seq"))
+        per_source.append(F.max_by(F.when(is_source, v), hit_seq).alias(source_column(s)))
+    return _generation_totals(rows.groupBy("timestamp", "region").agg(*per_source))
+
+
+def _generation_totals(wide: DataFrame) -> DataFrame:
     renew = sum_or_null(*[source_column(s) for s in catalog.RENEWABLE_SOURCES])
     total = sum_or_null(*[source_column(s) for s in catalog.GENERATION_SOURCES])
     return wide.select(
