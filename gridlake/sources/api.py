@@ -12,6 +12,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,6 +28,9 @@ def fetch(requests: DataFrame, url_col: str, parallelism: int = 8, timeout: floa
     """Append (fetched_at, http_status, body, error) to every request row by
     GETting the address in ``url_col`` on an executor."""
     out_schema = ", ".join([f"{f.name} {f.dataType.simpleString()}" for f in requests.schema.fields] + [FETCHED])
+    # The task needs only the standard-library HTTP helper; sending that module
+    # with the task lets executors fetch without this package installed.
+    cloudpickle.register_pickle_by_value(http)
 
     def run(batches):
         for pdf in batches:
