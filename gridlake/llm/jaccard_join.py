@@ -2,9 +2,10 @@
 
 The universe of n-grams is cut into segments, finer for larger sets.  Two sets
 that differ in at most ``d`` n-grams differ in at most ``d`` segments, so of any
-``d + 1`` segments one is equal in both.  A set is therefore indexed under its
-``d + 1`` cheapest segments, judged by how common they are in the whole corpus,
-and only sets that share one are compared in full.
+``d + k`` segments ``k`` are equal in both.  A set is therefore indexed under its
+``d + k`` cheapest segments, judged by how common they are in the whole corpus,
+and only sets that share ``k`` of them are compared in full.  Sets whose n-grams
+crowd into too few segments are indexed with one-deletion neighbourhoods.
 """
 
 from __future__ import annotations
@@ -96,27 +97,39 @@ def difference(one: int, other: int, percent: int) -> int:
     return (100 - percent) * (one + other) // (100 + percent)
 
 
-def segments(grams: np.ndarray, percent: int) -> Iterator[tuple[np.ndarray, int]]:
-    """Signatures of a set's non-empty segments for each size band it can find partners in, and how many to index.
+def segments(grams: np.ndarray, percent: int) -> Iterator[tuple[np.ndarray, int, int]]:
+    """Signatures of a set's segments for each size band it can find partners in.
 
-    A band holds sizes from a power of two up to the next.  Partners are sought
-    in the band of the larger set, so a set near the top of its band is also
-    segmented like the next one.
+    With them come how many to index, and how many of those a partner shares at
+    least.  A band holds sizes from a power of two up to the next.  Partners
+    are sought in the band of the larger set, so a set near the top of its band is
+    also segmented like the next one.
     """
     size = len(grams)
     if size == 0:
         return
     most = 100 * size // percent
-    sums = np.concatenate([[np.uint64(0)], np.cumsum(_mix(grams ^ ODD), dtype=np.uint64)])
+    values = _mix(grams ^ ODD)
+    sums = np.concatenate([[np.uint64(0)], np.cumsum(values, dtype=np.uint64)])
     for band in range(size.bit_length(), most.bit_length() + 1):
         top = (1 << band) - 1
         count = int(SPARE * (difference(top, top, percent) + 1)) + 1
-        needed = difference(size, min(most, top), percent) + 1
-        edges = (np.arange(1, count, dtype=np.uint64) * np.uint64(2 ** 64 // count)).astype(np.uint64)
+        differ = difference(size, min(most, top), percent)
+        edges = np.arange(1, count, dtype=np.uint64) * np.uint64(2 ** 64 // count)
         cuts = np.concatenate([[0], np.searchsorted(grams, edges), [size]])
         filled = np.flatnonzero(cuts[1:] > cuts[:-1])
         label = (filled + (band << 40)).astype(np.uint64) * ODD
-        yield _mix(sums[cuts[filled + 1]] - sums[cuts[filled]] + label), needed
+        totals = sums[cuts[filled + 1]] - sums[cuts[filled]] + label
+        if len(filled) > differ:
+            share = min(2 + differ // 16, len(filled) - differ)
+            yield _mix(totals), differ + share, share
+            continue
+        # Too few segments for one to be sure to match: each also without any one n-gram.
+        near = np.repeat(totals, cuts[filled + 1] - cuts[filled]) - values
+        # With two differences or more for every segment, single n-grams are left.
+        alone = values if differ >= 2 * len(filled) else values[:0]
+        everything = np.unique(_mix(np.concatenate([totals, near, alone])))
+        yield everything, len(everything), 1
 
 
 def _counter(signatures: np.ndarray) -> np.ndarray:
@@ -129,7 +142,7 @@ def _keyed(docs: DataFrame) -> DataFrame:
 
 
 def segmented(docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """Store ``node, size, needed, signatures`` per text and size band; a task handles copies of a text once.
+    """Store ``node, size, needed, share, signatures`` per text and size band; a task handles copies of a text once.
 
     A text without words has one row without signatures.
     """
@@ -141,11 +154,12 @@ def segmented(docs: DataFrame, words: int, percent: int) -> DataFrame:
                 if node not in done:
                     done.add(node)
                     grams = shingles(text, words)
-                    rows += [(node, len(grams), needed, found.tobytes())
-                             for found, needed in segments(grams, percent)] or [(node, 0, 0, b"")]
-            yield pd.DataFrame(rows, columns=["node", "size", "needed", "signatures"])
+                    rows += [(node, len(grams), needed, share, found.tobytes())
+                             for found, needed, share in segments(grams, percent)] or [(node, 0, 0, 0, b"")]
+            yield pd.DataFrame(rows, columns=["node", "size", "needed", "share", "signatures"])
 
-    return stored(_keyed(docs).mapInPandas(cut, "node long, size long, needed int, signatures binary"), "segments")
+    schema = "node long, size long, needed int, share int, signatures binary"
+    return stored(_keyed(docs).mapInPandas(cut, schema), "segments")
 
 
 def segment_frequencies(table: DataFrame) -> np.ndarray:
@@ -184,8 +198,8 @@ def index_entries(table: DataFrame, frequencies: np.ndarray) -> DataFrame:
     return table.select("node", "needed", "signatures").mapInPandas(index, "signature long, node long")
 
 
-def verify_pairs(texts: DataFrame, pairs: DataFrame, words: int, percent: int) -> DataFrame:
-    """The pairs ``a, b`` of nodes whose n-gram sets are at least ``percent`` alike; ``texts`` has each node once.
+def verify_pairs(keyed: DataFrame, pairs: DataFrame, words: int, percent: int) -> DataFrame:
+    """The pairs ``a, b`` of nodes whose n-gram sets are at least ``percent`` alike; ``keyed`` has ``node, text``.
 
     Each text travels once for every ``a`` it is compared with.  A node with many
     partners has them dealt to groups of about ``GROUP``, each with its own copy of it.
@@ -207,7 +221,21 @@ def verify_pairs(texts: DataFrame, pairs: DataFrame, words: int, percent: int) -
                     alike.append(node)
         return pd.DataFrame({"a": np.full(len(alike), first, np.int64), "b": np.array(alike, np.int64)})
 
-    return texts.join(members.union(leaders), "node").groupBy("a", "part").applyInPandas(compare, "a long, b long")
+    wanted = stored(members.union(leaders), "wanted")
+    texts = stored(keyed.join(wanted.select("node").distinct(), "node", "left_semi")
+                   .groupBy("node").agg(F.first("text").alias("text")), "texts")
+    return texts.join(wanted, "node").groupBy("a", "part").applyInPandas(compare, "a long, b long")
+
+
+def _candidates(pairs: DataFrame, facts: DataFrame, percent: int) -> DataFrame:
+    """Distinct pairs ``a, b`` of a table with a row per shared entry that share enough and whose sizes allow a link."""
+    def of(side: str) -> DataFrame:
+        return facts.select(F.col("node").alias(side), F.col("size").alias(f"size_{side}"),
+                            F.col("share").alias(f"share_{side}"))
+
+    return (pairs.groupBy("a", "b").agg(F.count("*").alias("shared")).join(of("a"), "a").join(of("b"), "b")
+            .where(F.col("shared") >= F.least("share_a", "share_b"))
+            .where(100 * F.least("size_a", "size_b") >= percent * F.greatest("size_a", "size_b")).select("a", "b"))
 
 
 def similar_texts(docs: DataFrame, table: DataFrame, words: int, percent: int) -> DataFrame:
@@ -215,28 +243,28 @@ def similar_texts(docs: DataFrame, table: DataFrame, words: int, percent: int) -
 
     First every text is compared with one other of each index entry, which
     already joins large groups of near copies.  Then only texts that still
-    are in different components but share an entry are compared.
+    are in different components but share entries are compared.
     """
     entries = index_entries(table, segment_frequencies(table))
     first = stored(entries.groupBy("signature").agg(F.min("node").alias("first"), F.max("node").alias("last"))
                    .where("first < last").select("signature", "first"), "signatures")
-    shared = stored(entries.join(first, "signature"), "shared-entries")
-    texts = stored(_keyed(docs).join(shared.select("node").distinct(), "node", "left_semi")
-                   .groupBy("node").agg(F.first("text").alias("text")), "texts")
-    tried = stored(shared.where("first < node").select(F.col("first").alias("a"), F.col("node").alias("b")).distinct(),
-                   "first-pairs")
-    links = stored(verify_pairs(texts, tried, words, percent), "first-links")
+    shared = stored(entries.join(first, "signature").distinct(), "shared-entries")
+    facts = stored(table.join(shared.select("node").distinct(), "node", "left_semi").groupBy("node")
+                   .agg(F.max("size").alias("size"), F.min("share").alias("share")), "facts")
+    tried = stored(_candidates(shared.where("first < node").select(F.col("first").alias("a"), F.col("node").alias("b")),
+                               facts, percent), "first-pairs")
+    links = stored(verify_pairs(_keyed(docs), tried, words, percent), "first-links")
     component = connected_components(links)
-    placed = stored(shared.select("signature", "node").distinct().join(component, "node", "left")
+    placed = stored(shared.select("signature", "node").join(component, "node", "left")
                     .select("signature", "node", F.coalesce("component", "node").alias("component")), "placed")
     apart = (placed.groupBy("signature").agg(F.min("component").alias("low"), F.max("component").alias("high"))
              .where("low < high").select("signature"))
     open_entries = stored(placed.join(apart, "signature"), "open-entries")
     one = open_entries.select("signature", F.col("node").alias("a"), F.col("component").alias("of_a"))
     two = open_entries.select("signature", F.col("node").alias("b"), F.col("component").alias("of_b"))
-    rest = stored(one.join(two, "signature").where("a < b and of_a <> of_b").select("a", "b").distinct()
+    rest = stored(_candidates(one.join(two, "signature").where("a < b and of_a <> of_b"), facts, percent)
                   .join(tried, ["a", "b"], "left_anti"), "other-pairs")
-    return connected_components(links.union(stored(verify_pairs(texts, rest, words, percent), "other-links")))
+    return connected_components(links.union(stored(verify_pairs(_keyed(docs), rest, words, percent), "other-links")))
 
 
 def jaccard_components(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
