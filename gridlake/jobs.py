@@ -304,11 +304,17 @@ def stitch_weather(spark, root) -> DataFrame:
 
 def run_time(m: Model):
     """Time of the latest daily run: the latest index fetch, floored to the hour."""
-    return m.t.chunk_indexes.agg(F.date_trunc("hour", F.max("fetched_at"))).first()[0]
+    return _utc(m.t.chunk_indexes.agg(F.date_trunc("hour", F.max("fetched_at"))).first()[0])
+
+
+def _utc(value):
+    """Collected timestamps are naive times in the driver's zone: make them aware UTC; dates stay."""
+    import datetime as dt
+    return value.astimezone(dt.timezone.utc) if isinstance(value, dt.datetime) else value
 
 
 def _span(df: DataFrame, col: str):
-    return df.agg(F.min(col), F.max(col)).first()
+    return tuple(_utc(v) for v in df.agg(F.min(col), F.max(col)).first())
 
 
 # --- quality ----------------------------------------------------------------
@@ -399,7 +405,7 @@ def ingest_errors(spark, root) -> DataFrame:
 def _chunk_range(m: Model, start, end):
     """Default market range: from the first stored chunk start to the latest run."""
     if start is None:
-        start = m.t.market_chunks.agg(F.timestamp_millis(F.min("chunk_ms"))).first()[0]
+        start = _utc(m.t.market_chunks.agg(F.timestamp_millis(F.min("chunk_ms"))).first()[0])
     if end is None:
         end = run_time(m)
     return start, end
@@ -654,7 +660,7 @@ def _log_fits(spark, m: Model, models_root: str, items, cutoff) -> list[dict]:
     from gridlake.plans import retrain
     base = (m.t.training_runs.agg(F.max("run_id")).first()[0] or 0) + 1
     log_root = f"{models_root}/training_runs"
-    if retrain._exists(log_root):
+    if session.path_exists(spark, log_root):
         logged = spark.read.parquet(log_root).agg(F.max("run_id")).first()[0]
         base = max(base, (logged or 0) + 1)
     now = dt.datetime.now(dt.timezone.utc).replace(microsecond=0)
@@ -787,6 +793,10 @@ def predict_generation(spark, root, first_day=None, last_day=None, models_root:
         *[F.col(c).cast("double").alias(c) for c in
           ["wind_speed_100m", "wind_direction_100m", "shortwave_radiation", "cloud_cover",
            "prev_day_wind", "prev_day_solar"]]).persist()
+    # Hours with forecast weather at the sites of a purpose, whatever its values; missing ones are imputed.
+    served = forecast_weather(m).withColumnRenamed("region", "location").join(
+        m.t.weather_sites.select("location", F.col("area_code").alias("region"), "purpose"), "location").select(
+        "region", "timestamp", "purpose").distinct()
     outputs, failures = [], []
     for target, spec in retrain.GENERATION.items():
         for r in retrain.latest_model(log, spec["model"]).collect():
@@ -795,8 +805,8 @@ def predict_generation(spark, root, first_day=None, last_day=None, models_root:
             except retrain.ModelMissing as e:
                 failures.append((spec["model"], r["scope"], str(e)))
                 continue
-            need = F.col(spec["weather"][0]).isNotNull()
-            scored = model.transform(rows.where((F.col("region") == r["scope"]) & need))
+            hours = served.where((F.col("region") == r["scope"]) & (F.col("purpose") == target))
+            scored = model.transform(rows.join(hours, ["region", "timestamp"], "left_semi"))
             outputs.append(scored.select("region", "timestamp", F.lit(target).alias("target"),
                                          F.col("forecast").alias("predicted_mw")))
     errors_root = errors_root or f"{models_root}/prediction_errors"
@@ -826,19 +836,21 @@ def baseline_comparison(spark, root, models_root: str | None = None) -> DataFram
 def weekly_retrain(spark, root, cutoff=None, models_root: str | None = None) -> DataFrame:
     """Retrain every model up to ``cutoff`` (default: the Monday of the
     latest run), save dated and latest copies, log each run, and report the
-    holdout metrics per model."""
+    holdout metrics of the models trained now."""
     import datetime as dt
     m = Model(spark, root)
     if cutoff is None:
         r = run_time(m).date()
         cutoff = r - dt.timedelta(days=r.weekday())
     models_root = _models_root(spark, models_root)
+    started = dt.datetime.now(dt.timezone.utc).replace(microsecond=0)
     try:
         _train_price(spark, root, cutoff, models_root)
     except RuntimeError:
         pass  # logged as a failed run; the generation models go on
     _train_generation(spark, root, cutoff, models_root)
-    log = spark.read.parquet(f"{models_root}/training_runs")
+    log = spark.read.parquet(f"{models_root}/training_runs").where(
+        (F.col("status") == "succeeded") & (F.col("trained_at") >= F.lit(started)))
     return log.select("model", "scope", "train_to", F.col("metrics.mae").alias("mae"),
                       F.col("metrics.rmse").alias("rmse"), F.col("metrics.mape").alias("mape"),
                       F.col("metrics.r2").alias("r2"), F.col("metrics.directional_accuracy").alias("directional_accuracy"),

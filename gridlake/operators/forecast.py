@@ -86,9 +86,8 @@ def forecast_band(holdout: DataFrame, predictions: DataFrame, low: float = 0.1,
 
 def published_baseline(current: DataFrame) -> DataFrame:
     """(region, timestamp, target, baseline) of the published forecasts:
-    solar is FORECAST_SOLAR; wind is the sum of the onshore and offshore
-    forecasts of the components that have an actual, and only where each
-    such component has a forecast."""
+    solar is FORECAST_SOLAR; wind is the onshore plus the offshore forecast,
+    where each component that has an actual also has a forecast."""
     c = current.where(F.col("signal").isin("WIND_ONSHORE", "WIND_OFFSHORE", "SOLAR", "FORECAST_WIND_ONSHORE",
                                            "FORECAST_WIND_OFFSHORE", "FORECAST_SOLAR"))
     w = c.groupBy("region", "timestamp").agg(
@@ -98,7 +97,7 @@ def published_baseline(current: DataFrame) -> DataFrame:
     on_a, off_a = F.col("wind_onshore").isNotNull(), F.col("wind_offshore").isNotNull()
     on_f, off_f = F.col("forecast_wind_onshore"), F.col("forecast_wind_offshore")
     complete = (~on_a | on_f.isNotNull()) & (~off_a | off_f.isNotNull()) & (on_a | off_a)
-    wind = F.when(complete, F.when(on_a, on_f).otherwise(F.lit(0.0)) + F.when(off_a, off_f).otherwise(F.lit(0.0)))
+    wind = F.when(complete, F.coalesce(on_f, F.lit(0.0)) + F.coalesce(off_f, F.lit(0.0)))
     rows = w.select("region", "timestamp", F.inline(F.array(
         F.struct(F.lit("wind").alias("target"), wind.alias("baseline")),
         F.struct(F.lit("solar").alias("target"), F.col("forecast_solar").alias("baseline")),

@@ -162,13 +162,14 @@ def zone_daily_prices(prices: DataFrame) -> DataFrame:
 
 def trailing_week_price(prices: DataFrame) -> DataFrame:
     """(zone, day, rolling_7d_price): mean of the zone's prices over the
-    seven days before the day, ending the previous day."""
-    daily = zone_daily_prices(prices)
-    w = Window.partitionBy("zone").orderBy(F.unix_date("day")).rangeBetween(-7, -1)
-    return daily.select(
-        "zone", "day",
-        safe_ratio(F.sum("price_sum").over(w), F.sum("price_hours").over(w)).alias("rolling_7d_price"),
-    )
+    seven days before the day, ending the previous day.
+
+    Each day's prices count towards the seven days after it, so a day without
+    prices of its own has a mean too."""
+    following = F.explode(F.sequence(F.date_add("day", 1), F.date_add("day", 7))).alias("day")
+    return (zone_daily_prices(prices).select("zone", "price_sum", "price_hours", following)
+            .groupBy("zone", "day")
+            .agg(safe_ratio(F.sum("price_sum"), F.sum("price_hours")).alias("rolling_7d_price")))
 
 
 def hourly_spine(fct_gen: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ thread pool: the loop is over model specifications, never over data.
 from __future__ import annotations
 
 import datetime as dt
-import os
+import logging
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -24,6 +24,9 @@ from pyspark.sql import functions as F
 from gridlake import catalog, schemas
 from gridlake.functions import calendar as cal
 from gridlake.operators import forecast, marts, staging
+from gridlake.session import path_exists
+
+LOG = logging.getLogger(__name__)
 
 HOLDOUT_DAYS = 28
 PRICE_NUMERIC = ["prev_price", "week_price", "prev_consumption", "prev_spread_fr", "prev_spread_pl",
@@ -280,7 +283,8 @@ def fit_generation_models(features: DataFrame, cutoff) -> list[Fit]:
         try:
             return fit_generation_model(examples[target], target, region, cutoff)
         except Exception as e:  # a failed fit leaves that model failed; the others go on
-            return Fit(GENERATION[target]["model"], region, None, None, None, None, 0, str(e)[:500])
+            LOG.exception("no %s model for %s", target, region)
+            return Fit(GENERATION[target]["model"], region, None, None, None, None, 0, str(e))
 
     with ThreadPoolExecutor(max_workers=max(1, min(MAX_PARALLEL_FITS, len(scopes)))) as pool:
         return list(pool.map(one, scopes))
@@ -310,16 +314,11 @@ def append_runs(spark: SparkSession, log_root: str, rows: list[dict]) -> None:
 
 def training_log(spark: SparkSession, runs: DataFrame, log_root: str | None) -> DataFrame:
     """The stored runs plus the runs this library appended."""
-    if log_root and _exists(log_root):
+    if log_root and path_exists(spark, log_root):
         return runs.unionByName(spark.read.schema(schemas.TRAINING_RUNS).parquet(log_root))
     return runs
 
 
-def _exists(path: str) -> bool:
-    local = path.replace("file:", "", 1)
-    return os.path.exists(local) if ("://" not in path or path.startswith("file:")) else True
-
-
 def latest_model(log: DataFrame, model_name: str, scope: str | None = None):
     """Latest successful run (by trained_at, then run_id) of a model, per scope."""
     ok = log.where((F.col("model") == model_name) & (F.col("status") == "succeeded"))
@@ -329,6 +328,6 @@ def latest_model(log: DataFrame, model_name: str, scope: str | None = None):
 
 
 def load_model(artifact: str | None, model_name: str, scope: str) -> PipelineModel:
-    if not artifact or not _exists(artifact) or not _exists(f"{artifact}/metadata"):
+    if not artifact or not path_exists(SparkSession.active(), f"{artifact}/metadata"):
         raise ModelMissing(f"no saved {model_name} model for {scope}: {artifact!r} does not exist")
     return PipelineModel.load(artifact)

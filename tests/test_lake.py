@@ -19,7 +19,7 @@ def _market(spark, rows):
     return spark.createDataFrame(rows, schemas.MARKET_READINGS)
 
 
-def _solar(spark, day=15, seq=1, values=(45200.0, 43100.0, 41800.0, 40500.0)):
+def _solar(spark, day=15, seq=1, values=(0.5, -3.25, 118.0, 7.75)):
     t0 = dt.datetime(2024, 1, day)
     return _market(spark, [(t0 + dt.timedelta(hours=i), v, "SOLAR", "MW", "DE", seq, t0) for i, v in enumerate(values)])
 
@@ -30,7 +30,7 @@ def test_raw_write_round_trip_and_key(spark, tmp_dir):
     assert [(r.key, r.rows) for r in report] == [("raw/market/year=2024/month=01/day=15", 4)]
     assert os.path.isdir(os.path.join(root, "year=2024", "month=01", "day=15"))
     back = lake.read_days(spark, root, schemas.MARKET_READINGS).orderBy("timestamp").collect()
-    assert [r.value for r in back] == [45200.0, 43100.0, 41800.0, 40500.0]
+    assert [r.value for r in back] == [0.5, -3.25, 118.0, 7.75]
 
 
 def test_rewrite_replaces_only_that_day(spark, tmp_dir):
