@@ -2,23 +2,48 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from gridlake.session import work_dir
 
+_temporary: ContextVar[list[str] | None] = ContextVar("temporary", default=None)
+
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """The table ``name`` in the folder ``root``."""
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[None]:
+    """Delete what ``stored`` writes within the block when the block ends, except tables stored with ``keep``.
+
+    Nothing that is used after the block may still read from the others.
+    """
+    paths: list[str] = []
+    outer = _temporary.set(paths)
+    try:
+        yield
+    finally:
+        _temporary.reset(outer)
+        for path in paths:
+            folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+
+
+def stored(df: DataFrame, name: str, keep: bool = False) -> DataFrame:
     """Write ``df`` to the shared work folder and read it back.
 
     Later steps then start from files every executor can read, so a lost
     executor costs only its own tasks, and what is read twice is computed once.
     """
     path = work_dir(df.sparkSession, name)
+    if _temporary.get() is not None and not keep:
+        _temporary.get().append(path)
     df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 

@@ -4,7 +4,7 @@ The universe of n-grams is cut into segments, finer for larger sets.  Two sets
 that differ in at most ``d`` n-grams differ in at most ``d`` segments, so of any
 ``d + k`` segments ``k`` are equal in both.  A set is therefore indexed under its
 ``d + k`` cheapest segments, judged by how common they are in the whole corpus,
-and only sets that share ``k`` of them are compared in full.  Sets whose n-grams
+and only sets that share some of them are compared in full.  Sets whose n-grams
 crowd into too few segments are indexed with one-deletion neighbourhoods.
 """
 
@@ -17,7 +17,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from gridlake.llm.common import stored, table
+from gridlake.llm.common import stored, table, temporary_tables
 from gridlake.llm.components import connected_components
 
 COUNTERS = 1 << 20      # of the sketch of segment frequencies
@@ -25,6 +25,9 @@ COMMON = 8              # times in one task from which a counter is reported
 SPARE = 1.3             # segments for each one that has to be indexed
 GROUP = 500             # sets compared with one other set in a task
 CHUNK = 1 << 20         # bytes hashed at once
+SKETCH = 1024           # bits of the smallest sketch of a set
+BLOCK = 512             # sets with a common entry that one cell takes from each of two blocks
+CELL_ROWS = 20_000      # mean number of entries compared at once
 ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -238,12 +241,105 @@ def _candidates(pairs: DataFrame, facts: DataFrame, percent: int) -> DataFrame:
             .where(100 * F.least("size_a", "size_b") >= percent * F.greatest("size_a", "size_b")).select("a", "b"))
 
 
+def _still_open(entries: DataFrame, component: DataFrame) -> DataFrame:
+    """``signature, node, component`` for entries that texts of different components share."""
+    placed = stored(entries.select("signature", "node").join(component, "node", "left")
+                    .select("signature", "node", F.coalesce("component", "node").alias("component")), "placed")
+    apart = (placed.groupBy("signature").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+             .where("low < high").select("signature"))
+    return stored(placed.join(apart, "signature"), "open-entries")
+
+
+def sketch(grams: np.ndarray) -> bytes:
+    """For each class of n-grams, whether the set has an odd number of them; about a bit per n-gram.
+
+    Two sketches differ in no more bits than their sets differ in n-grams.
+    """
+    classes = max(SKETCH, 1 << len(grams).bit_length())
+    return np.packbits(np.bincount((grams % np.uint64(classes)).astype(np.int64), minlength=classes) & 1).tobytes()
+
+
+def fold(sketch: bytes, size: int) -> np.ndarray:
+    """The sketch of the same set with ``size`` bytes."""
+    return np.bitwise_xor.reduce(np.frombuffer(sketch, np.uint8).reshape(-1, size), axis=0)
+
+
+def may_link(one: bytes, other: bytes, most: int) -> bool:
+    """False if the sketches prove that the sets differ in more than ``most`` n-grams."""
+    size = min(len(one), len(other))
+    return int(np.bitwise_count(fold(one, size) ^ fold(other, size)).sum(dtype=np.int64)) <= most
+
+
+def _sketched(docs: DataFrame, nodes: DataFrame, words: int) -> DataFrame:
+    """``node, size, sketch, short`` for the texts in ``nodes``; ``short`` is the sketch folded to ``SKETCH`` bits."""
+    def draw(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        done: set[int] = set()
+        for batch in batches:
+            rows = []
+            for node, text in zip(batch["node"], batch["text"]):
+                if node not in done:
+                    done.add(node)
+                    grams = shingles(text, words)
+                    drawn = sketch(grams)
+                    rows.append((node, len(grams), drawn, fold(drawn, SKETCH // 8).tobytes()))
+            yield pd.DataFrame(rows, columns=["node", "size", "sketch", "short"])
+
+    return (_keyed(docs).join(nodes, "node", "left_semi")
+            .mapInPandas(draw, "node long, size long, sketch binary, short binary").dropDuplicates(["node"]))
+
+
+def sketch_pairs(entries: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
+    """Distinct pairs ``a, b`` that share an entry, are in different components and may be linked by their sketches.
+
+    The texts of an entry are compared by their short sketches inside a task, and only
+    pairs that pass become rows, which the whole sketches then thin out.  An entry of more than ``BLOCK`` texts is split
+    into blocks, and every two blocks are compared in a cell of their own.
+    """
+    blocks = entries.groupBy("signature").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
+    block = F.pmod(F.xxhash64("node"), F.col("blocks"))
+    other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
+    cells = (entries.join(blocks, "signature").withColumn("block", block).withColumn("other", other)
+             .select("node", "component", F.xxhash64("signature", F.least("block", "other"), F.greatest("block", "other"))
+                     .alias("cell")))
+    tasks = entries.count() // CELL_ROWS + 1
+
+    def compare(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values("cell")
+        cell, node, component, size = (rows[c].to_numpy() for c in ("cell", "node", "component", "size"))
+        bits = np.frombuffer(b"".join(rows["short"]), np.uint64).reshape(len(rows), -1)
+        one, step, found = np.arange(len(rows)), 1, [np.empty((0, 2), np.int64)]
+        while len(one):
+            one = one[one + step < len(rows)]
+            one = one[cell[one] == cell[one + step]]
+            a = one[component[one] != component[one + step]]
+            b = a + step
+            fits = 100 * np.minimum(size[a], size[b]) >= percent * np.maximum(size[a], size[b])
+            a, b = a[fits], b[fits]
+            apart = np.bitwise_count(bits[a] ^ bits[b]).sum(axis=1, dtype=np.int64)
+            near = apart <= difference(size[a], size[b], percent)
+            found.append(np.sort(np.stack([node[a[near]], node[b[near]]], axis=1), axis=1))
+            step += 1
+        pairs = np.unique(np.concatenate(found), axis=0)
+        return pd.DataFrame({"a": pairs[:, 0], "b": pairs[:, 1]})
+
+    @F.pandas_udf("boolean")
+    def close(one: pd.Series, size_one: pd.Series, other: pd.Series, size_other: pd.Series) -> pd.Series:
+        most = difference(size_one, size_other, percent)
+        return pd.Series([may_link(*pair) for pair in zip(one, other, most)], dtype=bool)
+
+    pairs = (cells.join(sketches.drop("sketch"), "node").withColumn("task", F.pmod("cell", F.lit(tasks)))
+             .groupBy("task").applyInPandas(compare, "a long, b long").distinct())
+    of_a, of_b = (sketches.select(F.col("node").alias(side), F.struct("sketch", "size").alias(f"of_{side}")) for side in "ab")
+    return (pairs.join(of_a, "a").join(of_b, "b")
+            .where(close("of_a.sketch", "of_a.size", "of_b.sketch", "of_b.size")).select("a", "b"))
+
+
 def similar_texts(docs: DataFrame, table: DataFrame, words: int, percent: int) -> DataFrame:
     """``node, component`` for all texts that are linked with another text; ``table`` is that of ``segmented``.
 
-    First every text is compared with one other of each index entry, which
-    already joins large groups of near copies.  Then only texts that still
-    are in different components but share entries are compared.
+    Every text is first compared with one other of each index entry, which joins
+    most groups of near copies.  Texts that share entries but are still in
+    different components are then compared by sketches, and those that pass in full.
     """
     entries = index_entries(table, segment_frequencies(table))
     first = stored(entries.groupBy("signature").agg(F.min("node").alias("first"), F.max("node").alias("last"))
@@ -254,16 +350,9 @@ def similar_texts(docs: DataFrame, table: DataFrame, words: int, percent: int) -
     tried = stored(_candidates(shared.where("first < node").select(F.col("first").alias("a"), F.col("node").alias("b")),
                                facts, percent), "first-pairs")
     links = stored(verify_pairs(_keyed(docs), tried, words, percent), "first-links")
-    component = connected_components(links)
-    placed = stored(shared.select("signature", "node").join(component, "node", "left")
-                    .select("signature", "node", F.coalesce("component", "node").alias("component")), "placed")
-    apart = (placed.groupBy("signature").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-             .where("low < high").select("signature"))
-    open_entries = stored(placed.join(apart, "signature"), "open-entries")
-    one = open_entries.select("signature", F.col("node").alias("a"), F.col("component").alias("of_a"))
-    two = open_entries.select("signature", F.col("node").alias("b"), F.col("component").alias("of_b"))
-    rest = stored(_candidates(one.join(two, "signature").where("a < b and of_a <> of_b"), facts, percent)
-                  .join(tried, ["a", "b"], "left_anti"), "other-pairs")
+    unsettled = _still_open(shared, connected_components(links))
+    sketches = stored(_sketched(docs, unsettled.select("node").distinct(), words), "sketches")
+    rest = stored(sketch_pairs(unsettled, sketches, percent).join(tried, ["a", "b"], "left_anti"), "other-pairs")
     return connected_components(links.union(stored(verify_pairs(_keyed(docs), rest, words, percent), "other-links")))
 
 
@@ -275,13 +364,14 @@ def jaccard_components(docs: DataFrame, words: int = 5, percent: int = 80) -> Da
     ``doc_id`` reachable by links.  Documents that are null, empty or without words
     link with nothing and are their own component.
     """
-    table = segmented(docs, words, percent)
-    component = stored(similar_texts(docs, table, words, percent), "components")
-    sizes = table.groupBy("node").agg(F.max("size").alias("n_shingles"))
-    nodes = stored(docs.select("doc_id", F.when(F.col("text").isNotNull(), F.xxhash64("text")).alias("node"))
-                   .join(sizes, "node", "left").join(component, "node", "left")
-                   .select("doc_id", F.coalesce("n_shingles", F.lit(0)).alias("n_shingles"),
-                           F.coalesce("component", "node").alias("component")), "nodes")
+    with temporary_tables(docs.sparkSession):
+        table = segmented(docs, words, percent)
+        component = stored(similar_texts(docs, table, words, percent), "components")
+        sizes = table.groupBy("node").agg(F.max("size").alias("n_shingles"))
+        nodes = stored(docs.select("doc_id", F.when(F.col("text").isNotNull(), F.xxhash64("text")).alias("node"))
+                       .join(sizes, "node", "left").join(component, "node", "left")
+                       .select("doc_id", F.coalesce("n_shingles", F.lit(0)).alias("n_shingles"),
+                               F.coalesce("component", "node").alias("component")), "nodes", keep=True)
     linked = nodes.where("n_shingles > 0")
     smallest = linked.groupBy("component").agg(F.min("doc_id").alias("component_id"))
     alone = nodes.where("n_shingles = 0").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"))

@@ -113,6 +113,23 @@ def test_jaccard_components_match_all_pairs(spark, words, percent):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in rows} == {i: (len(sets[i]), want[i]) for i in texts}
 
 
+def test_sketches_never_hide_a_link_and_split_entries_keep_all_pairs(spark, monkeypatch):
+    draw = np.random.default_rng(4)
+    for size in (1, 40, 3000):
+        one = np.unique(draw.integers(0, 2 ** 63, size, dtype=np.uint64))
+        other = np.unique(np.concatenate([one[size // 9:], draw.integers(0, 2 ** 63, size // 5, dtype=np.uint64)]))
+        apart = len(np.setxor1d(one, other))
+        assert jaccard_join.may_link(jaccard_join.sketch(one), jaccard_join.sketch(other), apart)
+    monkeypatch.setattr(jaccard_join, "BLOCK", 3)
+    grams = draw.integers(0, 2 ** 63, 50, dtype=np.uint64)
+    bits = bytearray(jaccard_join.sketch(grams))
+    entries = spark.createDataFrame([(7, n, n) for n in range(20)], "signature long, node long, component long")
+    sketches = spark.createDataFrame([(n, 50, bits, bits) for n in range(20)],
+                                     "node long, size long, sketch binary, short binary")
+    pairs = {(r.a, r.b) for r in jaccard_join.sketch_pairs(entries, sketches, 85).collect()}
+    assert pairs == {(a, b) for b in range(20) for a in range(b)}
+
+
 def test_sets_crowded_into_few_segments_still_share_an_entry():
     draw = np.random.default_rng(1)
     low = np.sort(draw.integers(0, 2 ** 50, 40, dtype=np.uint64))  # all in the first segment
