@@ -35,8 +35,7 @@ class Model:
 
     @property
     def current(self) -> DataFrame:
-        """Current market values; one plan per job, so the unit dictionary
-        is read once and identical branches can share exchanges."""
+        """Current market values; one plan per job, so identical branches can share exchanges."""
         if self._current is None:
             self._current = revisions.upsert_revisions(self.t.market_readings)
         return self._current
@@ -205,9 +204,7 @@ def _readings_for_days(m: Model, first_day, last_day, lake_root: str | None) ->
     from gridlake.sources import lake
     if lake_root is None:
         return m.t.market_readings
-    df = lake.read_days(m.spark, lake_root, schemas.MARKET_READINGS)
-    if first_day is not None and last_day is not None:
-        df = df.where(lake.day_filter(first_day, last_day))
+    df = lake.read_days(m.spark, lake_root, schemas.MARKET_READINGS).where(lake.day_filter(first_day, last_day))
     return df.select(*schemas.MARKET_READINGS.fieldNames())
 
 
@@ -339,9 +336,6 @@ def check_accepted_values(spark, root) -> DataFrame:
                                          m.t.market_areas, m.t.weather_sites)
 
 
-FRESHNESS_AS_OF = "2024-12-29T06:00:00+00:00"
-
-
 def check_freshness(spark, root, as_of=None, max_age_hours: float = 48.0) -> DataFrame:
     """Freshness at ``as_of`` (default: the latest daily run)."""
     from gridlake.operators import quality
@@ -373,25 +367,27 @@ def model_history(spark, root) -> DataFrame:
     return quality.model_history(Model(spark, root).t.training_runs)
 
 
-def validate_market_rows(spark, root, quarantine_root: str | None = None) -> DataFrame:
-    """Quarantine rows of the market lake; written to ``quarantine_root`` when given."""
+def _separated(spark, valid: DataFrame, bad: DataFrame, quarantine_root, valid_root, name: str) -> DataFrame:
+    """Write the valid rows and the quarantine table, and return the latter."""
+    work = session.work_dir(spark, name)
+    _materialize(spark, valid, valid_root or f"{work}/valid")
+    return _materialize(spark, bad, quarantine_root or f"{work}/quarantine")
+
+
+def validate_market_rows(spark, root, quarantine_root: str | None = None, valid_root: str | None = None) -> DataFrame:
+    """Pass valid market rows on to ``valid_root``; return the quarantine table written beside them."""
     from gridlake.operators import validation
     m = Model(spark, root)
-    _, bad = validation.validate_market_rows(m.t.market_readings, m.t.signal_catalog, m.t.market_areas)
-    if quarantine_root:
-        bad.write.mode("overwrite").parquet(quarantine_root)
-        return spark.read.parquet(quarantine_root)
-    return bad
+    valid, bad = validation.validate_market_rows(m.t.market_readings, m.t.signal_catalog, m.t.market_areas)
+    return _separated(spark, valid, bad, quarantine_root, valid_root, "market-validation")
 
 
-def validate_weather_rows(spark, root, quarantine_root: str | None = None) -> DataFrame:
+def validate_weather_rows(spark, root, quarantine_root: str | None = None, valid_root: str | None = None) -> DataFrame:
+    """Pass valid weather rows on to ``valid_root``; return the quarantine table written beside them."""
     from gridlake.operators import validation
     m = Model(spark, root)
-    _, bad = validation.validate_weather_rows(m.t.weather_readings, m.t.weather_sites)
-    if quarantine_root:
-        bad.write.mode("overwrite").parquet(quarantine_root)
-        return spark.read.parquet(quarantine_root)
-    return bad
+    valid, bad = validation.validate_weather_rows(m.t.weather_readings, m.t.weather_sites)
+    return _separated(spark, valid, bad, quarantine_root, valid_root, "weather-validation")
 
 
 def ingest_errors(spark, root) -> DataFrame:

@@ -19,16 +19,6 @@ def _check_period(period: str) -> None:
         raise ValueError(f"period must be one of {PERIODS}, got {period!r}")
 
 
-def _day_range(col: str, first_day, last_day):
-    d = F.to_date(F.col(col))
-    cond = F.lit(True)
-    if first_day is not None:
-        cond = cond & (d >= F.lit(first_day).cast("date"))
-    if last_day is not None:
-        cond = cond & (d <= F.lit(last_day).cast("date"))
-    return cond
-
-
 def _ts_day_range(col: str, first_day, last_day):
     """Day bounds as instant bounds on the raw column, so the predicate is
     pushed to the Parquet scan and prunes day partitions."""

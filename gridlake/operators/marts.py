@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from gridlake import catalog
 from gridlake.functions import calendar as cal
-from gridlake.functions.joins import broadcast_if_small
 from gridlake.functions.values import nan_to_null, safe_ratio, sum_or_null
 
 def one_day():
@@ -103,7 +102,7 @@ def fct_price_spreads(stg_neighbour: DataFrame, stg_prices: DataFrame) -> DataFr
 def fct_weather_features(stg_weather: DataFrame, sites: DataFrame) -> DataFrame:
     """Weather per (area_code, timestamp): wind at wind sites, sun at solar
     sites, temperature over all sites; direction from the smallest wind site."""
-    s = broadcast_if_small(sites.select("location", "area_code", "purpose"))
+    s = sites.select("location", "area_code", "purpose")
     rows = stg_weather.join(s, "location")
     wind = F.col("purpose") == "wind"
     solar = F.col("purpose") == "solar"
@@ -119,7 +118,7 @@ def fct_weather_features(stg_weather: DataFrame, sites: DataFrame) -> DataFrame:
 
 def area_zones(areas: DataFrame) -> DataFrame:
     """(region, price_zone) for every market area."""
-    return broadcast_if_small(areas.select(F.col("area_code").alias("region"), "price_zone"))
+    return areas.select(F.col("area_code").alias("region"), "price_zone")
 
 
 def _shifted(df: DataFrame, keys: list[str], cols: dict[str, str]) -> DataFrame:

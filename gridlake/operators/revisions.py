@@ -18,22 +18,7 @@ MARKET_KEY = ["timestamp", "signal", "region"]
 WEATHER_KEY = ["timestamp", "region", "signal_type"]
 
 
-# Above this many distinct units the unit is carried as text (a sort-based
-# aggregate); below it as a dictionary code, which keeps the hash aggregate.
-UNIT_DICTIONARY_LIMIT = 10_000
-
-
-def unit_dictionary(readings: DataFrame, limit: int = UNIT_DICTIONARY_LIMIT) -> list[str] | None:
-    """Sorted distinct non-null units, or None when there are more than ``limit``.
-
-    Reads one dictionary-encoded column; only the distinct values (a
-    handful of units) reach the driver."""
-    units = [r[0] for r in readings.where(F.col("unit").isNotNull()).select("unit").distinct()
-             .limit(limit + 1).collect()]
-    return sorted(units) if len(units) <= limit else None
-
-
-def upsert_revisions(readings: DataFrame, units: list[str] | None = None) -> DataFrame:
+def upsert_revisions(readings: DataFrame) -> DataFrame:
     """Current value of every (timestamp, signal, region) of the market lake.
 
     The value is the non-null value of the largest ingest_seq that has one
@@ -41,55 +26,28 @@ def upsert_revisions(readings: DataFrame, units: list[str] | None = None) -> Dat
     loaded_at come from the row that gave the value, else from the largest
     ingest_seq.
 
-    Every aggregate carries a fixed-width value (the unit as its code in
-    ``units``), so Spark plans a hash aggregate with map-side combine."""
-    if units is None:
-        units = unit_dictionary(readings)
-    if units is None:
-        return _upsert_revisions_text(readings)
+    Each column has its own aggregate, so Spark drops those that a job does
+    not use: without the unit, which is text, it plans a hash aggregate over
+    fixed-width values and does not read the unit at all."""
     v = nan_to_null(F.col("value"))
     hit_seq = F.when(v.isNotNull(), F.col("ingest_seq"))
-    names = F.array(*[F.lit(u) for u in units]) if units else F.array().cast("array<string>")
-    code = F.array_position(names, F.col("unit")).cast("int")
     resolved = readings.groupBy(*MARKET_KEY).agg(
         F.max_by(v, hit_seq).alias("value"),
         F.max(hit_seq).alias("hit_seq"),
-        F.max_by(code, hit_seq).alias("hit_unit"),
-        F.max_by(F.col("loaded_at"), hit_seq).alias("hit_loaded"),
-        F.max_by(code, F.col("ingest_seq")).alias("last_unit"),
-        F.max_by(F.col("loaded_at"), F.col("ingest_seq")).alias("last_loaded"),
+        F.max_by("unit", hit_seq).alias("hit_unit"),
+        F.max_by("loaded_at", hit_seq).alias("hit_loaded"),
+        F.max_by("unit", "ingest_seq").alias("last_unit"),
+        F.max_by("loaded_at", "ingest_seq").alias("last_loaded"),
     )
     has = F.col("hit_seq").isNotNull()
-    unit_code = F.when(has, F.col("hit_unit")).otherwise(F.col("last_unit"))
     return resolved.select(
         "timestamp", "value", "signal",
-        F.when(unit_code > 0, F.element_at(names, unit_code)).alias("unit"),
+        F.when(has, F.col("hit_unit")).otherwise(F.col("last_unit")).alias("unit"),
         "region",
         F.when(has, F.col("hit_loaded")).otherwise(F.col("last_loaded")).alias("loaded_at"),
     )
 
 
-def _upsert_revisions_text(readings: DataFrame) -> DataFrame:
-    """The same resolution carrying the unit as text (sort-based aggregate)."""
-    v = nan_to_null(F.col("value"))
-    resolved = readings.groupBy(*MARKET_KEY).agg(
-        F.max_by(
-            F.struct(v.alias("value"), F.col("unit"), F.col("loaded_at")),
-            F.when(v.isNotNull(), F.col("ingest_seq")),
-        ).alias("hit"),
-        F.max_by(F.struct("unit", "loaded_at"), F.col("ingest_seq")).alias("last"),
-    )
-    has = F.col("hit").isNotNull()
-    return resolved.select(
-        "timestamp",
-        F.col("hit.value").alias("value"),
-        "signal",
-        F.when(has, F.col("hit.unit")).otherwise(F.col("last.unit")).alias("unit"),
-        "region",
-        F.when(has, F.col("hit.loaded_at")).otherwise(F.col("last.loaded_at")).alias("loaded_at"),
-    )
-
-
 def weather_revisions(readings: DataFrame) -> DataFrame:
     """Current value of every (timestamp, region, signal_type) of the weather lake.
 

@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridlake import catalog
-from gridlake.functions.joins import broadcast_if_small
 
 
 def _split(rows: DataFrame, checks: list[tuple[str, object]], out_cols: list[str]):
@@ -25,9 +24,9 @@ def validate_market_rows(readings: DataFrame, signal_catalog: DataFrame, areas:
 
     Rules: nan_value, off_hour, unknown_signal, unit_mismatch, bad_region,
     negative_value (generation and total consumption)."""
-    cat = broadcast_if_small(signal_catalog.select(
-        F.col("signal").alias("__sig"), F.col("unit").alias("__cat_unit"), F.col("kind").alias("__kind")))
-    known = broadcast_if_small(areas.select(F.col("area_code").alias("__area")).distinct())
+    cat = signal_catalog.select(
+        F.col("signal").alias("__sig"), F.col("unit").alias("__cat_unit"), F.col("kind").alias("__kind"))
+    known = areas.select(F.col("area_code").alias("__area")).distinct()
     rows = (readings.join(cat, readings["signal"] == cat["__sig"], "left")
             .join(known, readings["region"] == known["__area"], "left"))
     is_price = F.coalesce(F.col("__kind") == "price", F.lit(False))
@@ -52,7 +51,7 @@ def validate_weather_rows(readings: DataFrame, sites: DataFrame):
 
     Rules: nan_value, unknown_location, unknown_variable, missing_unit,
     unit_mismatch, out_of_range (physical ranges per variable)."""
-    known = broadcast_if_small(sites.select(F.col("location").alias("__loc")).distinct())
+    known = sites.select(F.col("location").alias("__loc")).distinct()
     rows = readings.join(known, readings["region"] == known["__loc"], "left")
     var = F.col("signal_type")
     expected_unit = None

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridlake.functions.joins import broadcast_if_small
 from gridlake.functions.values import epoch_ms_to_ts, tolerant_double
 from gridlake.operators import decode
 
@@ -35,16 +34,10 @@ def chunk_rows(fetches: DataFrame, signal_catalog: DataFrame, within_chunk: bool
     if within_chunk:
         start = epoch_ms_to_ts("chunk_ms")
         rows = rows.where((F.col("timestamp") >= start) & (F.col("timestamp") < start + F.expr("INTERVAL 168 HOURS")))
-    cat = broadcast_if_small(signal_catalog.select("signal_id", "signal", "unit"))
+    cat = signal_catalog.select("signal_id", "signal", "unit")
     return rows.join(cat, "signal_id")
 
 
-def empty_market(spark) -> DataFrame:
-    return spark.createDataFrame([], ", ".join(
-        f"{c} {t}" for c, t in [("timestamp", "timestamp"), ("value", "double"), ("signal", "string"),
-                                 ("unit", "string"), ("region", "string")]))
-
-
 def weather_cells(responses: DataFrame) -> DataFrame:
     """Decoded rows of usable weather responses, with request columns."""
     return decode.weather_rows(responses)

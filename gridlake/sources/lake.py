@@ -69,9 +69,10 @@ def read_days(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame
 
 
 def day_filter(first_day, last_day):
-    """Predicate on the partition columns only, so Spark prunes whole days."""
+    """Predicate on the partition columns only, so Spark prunes whole days; a bound of None is open."""
     d = F.to_date(F.concat_ws("-", "year", "month", "day"))
-    return (d >= F.lit(first_day).cast("date")) & (d <= F.lit(last_day).cast("date"))
+    after = d >= F.lit(first_day).cast("date") if first_day is not None else F.lit(True)
+    return after & (d <= F.lit(last_day).cast("date")) if last_day is not None else after
 
 
 def raw_scan(spark: SparkSession, root: str, schema: T.StructType, start, end) -> DataFrame:
