@@ -270,22 +270,18 @@ def may_link(one: bytes, other: bytes, most: int) -> bool:
     return int(np.bitwise_count(fold(one, size) ^ fold(other, size)).sum(dtype=np.int64)) <= most
 
 
-def _sketched(docs: DataFrame, nodes: DataFrame, words: int) -> DataFrame:
-    """``node, size, sketch, short`` for the texts in ``nodes``; ``short`` is the sketch folded to ``SKETCH`` bits."""
+def _sketched(texts: DataFrame, words: int) -> DataFrame:
+    """``node, size, sketch, short`` for ``node, text``; ``short`` is the sketch folded to ``SKETCH`` bits."""
     def draw(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        done: set[int] = set()
         for batch in batches:
             rows = []
             for node, text in zip(batch["node"], batch["text"]):
-                if node not in done:
-                    done.add(node)
-                    grams = shingles(text, words)
-                    drawn = sketch(grams)
-                    rows.append((node, len(grams), drawn, fold(drawn, SKETCH // 8).tobytes()))
+                grams = shingles(text, words)
+                drawn = sketch(grams)
+                rows.append((node, len(grams), drawn, fold(drawn, SKETCH // 8).tobytes()))
             yield pd.DataFrame(rows, columns=["node", "size", "sketch", "short"])
 
-    return (_keyed(docs).join(nodes, "node", "left_semi")
-            .mapInPandas(draw, "node long, size long, sketch binary, short binary").dropDuplicates(["node"]))
+    return texts.mapInPandas(draw, "node long, size long, sketch binary, short binary")
 
 
 def sketch_pairs(entries: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
@@ -347,13 +343,17 @@ def similar_texts(docs: DataFrame, table: DataFrame, words: int, percent: int) -
     shared = stored(entries.join(first, "signature").distinct(), "shared-entries")
     facts = stored(table.join(shared.select("node").distinct(), "node", "left_semi").groupBy("node")
                    .agg(F.max("size").alias("size"), F.min("share").alias("share")), "facts")
+    # The only pass over all texts: one copy of each that shares an entry.
+    texts = stored(_keyed(docs).join(facts.select("node"), "node", "left_semi")
+                   .groupBy("node").agg(F.first("text").alias("text")), "shared-texts")
     tried = stored(_candidates(shared.where("first < node").select(F.col("first").alias("a"), F.col("node").alias("b")),
                                facts, percent), "first-pairs")
-    links = stored(verify_pairs(_keyed(docs), tried, words, percent), "first-links")
+    links = stored(verify_pairs(texts, tried, words, percent), "first-links")
     unsettled = _still_open(shared, connected_components(links))
-    sketches = stored(_sketched(docs, unsettled.select("node").distinct(), words), "sketches")
+    sketches = stored(_sketched(
+        texts.join(unsettled.select("node").distinct(), "node", "left_semi"), words), "sketches")
     rest = stored(sketch_pairs(unsettled, sketches, percent).join(tried, ["a", "b"], "left_anti"), "other-pairs")
-    return connected_components(links.union(stored(verify_pairs(_keyed(docs), rest, words, percent), "other-links")))
+    return connected_components(links.union(stored(verify_pairs(texts, rest, words, percent), "other-links")))
 
 
 def jaccard_components(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
