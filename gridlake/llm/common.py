@@ -31,6 +31,7 @@ def temporary_tables(spark: SparkSession) -> Iterator[None]:
     finally:
         _temporary.reset(outer)
         for path in paths:
+            spark.sql(f"DROP TABLE IF EXISTS {_table_name(path)}")
             folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
             folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
 
@@ -48,6 +49,24 @@ def stored(df: DataFrame, name: str, keep: bool = False) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def _table_name(path: str) -> str:
+    return path.rpartition("/")[2].replace("-", "_")
+
+
+def bucketed(df: DataFrame, name: str, key: str) -> DataFrame:
+    """Store ``df`` like ``stored``, in buckets of ``key``, one for each shuffle partition.
+
+    Joins on ``key`` then shuffle only their other side.
+    """
+    spark = df.sparkSession
+    path = work_dir(spark, name)
+    if _temporary.get() is not None:
+        _temporary.get().append(path)
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    df.write.bucketBy(buckets, key).option("path", path).mode("overwrite").saveAsTable(_table_name(path))
+    return spark.table(_table_name(path))
+
+
 def held_out(doc_id: Column) -> Column:
     """True for the quarter of documents that no model learns from; false for a null id."""
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 4 == 2, F.lit(False))

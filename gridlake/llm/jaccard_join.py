@@ -17,7 +17,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from gridlake.llm.common import stored, table, temporary_tables
+from gridlake.llm.common import bucketed, stored, table, temporary_tables
 from gridlake.llm.components import connected_components
 
 COUNTERS = 1 << 20      # of the sketch of segment frequencies
@@ -139,30 +139,31 @@ def _counter(signatures: np.ndarray) -> np.ndarray:
     return (signatures >> np.uint64(44)).astype(np.int64)
 
 
-def _keyed(docs: DataFrame) -> DataFrame:
-    """Texts with ``node``, a 64-bit hash that stands for all copies of a text."""
-    return docs.where("text is not null").select(F.xxhash64("text").alias("node"), "text")
+def distinct_texts(docs: DataFrame) -> DataFrame:
+    """Store ``node, text`` once per different text, with ``node`` its 64-bit hash, in buckets of ``node``.
+
+    This is the only time that all texts are shuffled; copies within a task are dropped before.
+    """
+    return bucketed(docs.where("text is not null").select(F.xxhash64("text").alias("node"), "text")
+                    .groupBy("node").agg(F.first("text").alias("text")), "texts", "node")
 
 
-def segmented(docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """Store ``node, size, needed, share, signatures`` per text and size band; a task handles copies of a text once.
+def segmented(texts: DataFrame, words: int, percent: int) -> DataFrame:
+    """Store ``node, size, needed, share, signatures`` per text and size band.
 
     A text without words has one row without signatures.
     """
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        done: set[int] = set()
         for batch in batches:
             rows = []
             for node, text in zip(batch["node"], batch["text"]):
-                if node not in done:
-                    done.add(node)
-                    grams = shingles(text, words)
-                    rows += [(node, len(grams), needed, share, found.tobytes())
-                             for found, needed, share in segments(grams, percent)] or [(node, 0, 0, 0, b"")]
+                grams = shingles(text, words)
+                rows += [(node, len(grams), needed, share, found.tobytes())
+                         for found, needed, share in segments(grams, percent)] or [(node, 0, 0, 0, b"")]
             yield pd.DataFrame(rows, columns=["node", "size", "needed", "share", "signatures"])
 
     schema = "node long, size long, needed int, share int, signatures binary"
-    return stored(_keyed(docs).mapInPandas(cut, schema), "segments")
+    return stored(texts.mapInPandas(cut, schema), "segments")
 
 
 def segment_frequencies(table: DataFrame) -> np.ndarray:
@@ -201,8 +202,8 @@ def index_entries(table: DataFrame, frequencies: np.ndarray) -> DataFrame:
     return table.select("node", "needed", "signatures").mapInPandas(index, "signature long, node long")
 
 
-def verify_pairs(keyed: DataFrame, pairs: DataFrame, words: int, percent: int) -> DataFrame:
-    """The pairs ``a, b`` of nodes whose n-gram sets are at least ``percent`` alike; ``keyed`` has ``node, text``.
+def verify_pairs(texts: DataFrame, pairs: DataFrame, words: int, percent: int) -> DataFrame:
+    """The pairs ``a, b`` of nodes whose n-gram sets are at least ``percent`` alike; ``texts`` has ``node, text``.
 
     Each text travels once for every ``a`` it is compared with.  A node with many
     partners has them dealt to groups of about ``GROUP``, each with its own copy of it.
@@ -225,8 +226,6 @@ def verify_pairs(keyed: DataFrame, pairs: DataFrame, words: int, percent: int) -
         return pd.DataFrame({"a": np.full(len(alike), first, np.int64), "b": np.array(alike, np.int64)})
 
     wanted = stored(members.union(leaders), "wanted")
-    texts = stored(keyed.join(wanted.select("node").distinct(), "node", "left_semi")
-                   .groupBy("node").agg(F.first("text").alias("text")), "texts")
     return texts.join(wanted, "node").groupBy("a", "part").applyInPandas(compare, "a long, b long")
 
 
@@ -288,7 +287,8 @@ def sketch_pairs(entries: DataFrame, sketches: DataFrame, percent: int) -> DataF
     """Distinct pairs ``a, b`` that share an entry, are in different components and may be linked by their sketches.
 
     The texts of an entry are compared by their short sketches inside a task, and only
-    pairs that pass become rows, which the whole sketches then thin out.  An entry of more than ``BLOCK`` texts is split
+    pairs that pass become rows.  Where both texts are longer than a short sketch can tell apart, the whole sketches
+    then thin these out.  An entry of more than ``BLOCK`` texts is split
     into blocks, and every two blocks are compared in a cell of their own.
     """
     blocks = entries.groupBy("signature").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
@@ -303,7 +303,7 @@ def sketch_pairs(entries: DataFrame, sketches: DataFrame, percent: int) -> DataF
         rows = rows.sort_values("cell")
         cell, node, component, size = (rows[c].to_numpy() for c in ("cell", "node", "component", "size"))
         bits = np.frombuffer(b"".join(rows["short"]), np.uint64).reshape(len(rows), -1)
-        one, step, found = np.arange(len(rows)), 1, [np.empty((0, 2), np.int64)]
+        one, step, found = np.arange(len(rows)), 1, [np.empty((0, 3), np.int64)]
         while len(one):
             one = one[one + step < len(rows)]
             one = one[cell[one] == cell[one + step]]
@@ -313,25 +313,28 @@ def sketch_pairs(entries: DataFrame, sketches: DataFrame, percent: int) -> DataF
             a, b = a[fits], b[fits]
             apart = np.bitwise_count(bits[a] ^ bits[b]).sum(axis=1, dtype=np.int64)
             near = apart <= difference(size[a], size[b], percent)
-            found.append(np.sort(np.stack([node[a[near]], node[b[near]]], axis=1), axis=1))
+            a, b = a[near], b[near]
+            found.append(np.stack([np.minimum(node[a], node[b]), np.maximum(node[a], node[b]),
+                                   np.minimum(size[a], size[b]) >= SKETCH], axis=1))
             step += 1
         pairs = np.unique(np.concatenate(found), axis=0)
-        return pd.DataFrame({"a": pairs[:, 0], "b": pairs[:, 1]})
+        return pd.DataFrame({"a": pairs[:, 0], "b": pairs[:, 1], "long": pairs[:, 2] == 1})
 
     @F.pandas_udf("boolean")
     def close(one: pd.Series, size_one: pd.Series, other: pd.Series, size_other: pd.Series) -> pd.Series:
         most = difference(size_one, size_other, percent)
         return pd.Series([may_link(*pair) for pair in zip(one, other, most)], dtype=bool)
 
-    pairs = (cells.join(sketches.drop("sketch"), "node").withColumn("task", F.pmod("cell", F.lit(tasks)))
-             .groupBy("task").applyInPandas(compare, "a long, b long").distinct())
+    pairs = stored(cells.join(sketches.drop("sketch"), "node").withColumn("task", F.pmod("cell", F.lit(tasks)))
+                   .groupBy("task").applyInPandas(compare, "a long, b long, long boolean").distinct(), "near-pairs")
     of_a, of_b = (sketches.select(F.col("node").alias(side), F.struct("sketch", "size").alias(f"of_{side}")) for side in "ab")
-    return (pairs.join(of_a, "a").join(of_b, "b")
-            .where(close("of_a.sketch", "of_a.size", "of_b.sketch", "of_b.size")).select("a", "b"))
+    thinned = (pairs.where("long").join(of_a, "a").join(of_b, "b")
+               .where(close("of_a.sketch", "of_a.size", "of_b.sketch", "of_b.size")))
+    return pairs.where("not long").select("a", "b").union(thinned.select("a", "b"))
 
 
-def similar_texts(docs: DataFrame, table: DataFrame, words: int, percent: int) -> DataFrame:
-    """``node, component`` for all texts that are linked with another text; ``table`` is that of ``segmented``.
+def similar_texts(texts: DataFrame, table: DataFrame, words: int, percent: int) -> DataFrame:
+    """``node, component`` for all texts (``node, text``) that are linked with another; ``table`` is that of ``segmented``.
 
     Every text is first compared with one other of each index entry, which joins
     most groups of near copies.  Texts that share entries but are still in
@@ -343,9 +346,6 @@ def similar_texts(docs: DataFrame, table: DataFrame, words: int, percent: int) -
     shared = stored(entries.join(first, "signature").distinct(), "shared-entries")
     facts = stored(table.join(shared.select("node").distinct(), "node", "left_semi").groupBy("node")
                    .agg(F.max("size").alias("size"), F.min("share").alias("share")), "facts")
-    # The only pass over all texts: one copy of each that shares an entry.
-    texts = stored(_keyed(docs).join(facts.select("node"), "node", "left_semi")
-                   .groupBy("node").agg(F.first("text").alias("text")), "shared-texts")
     tried = stored(_candidates(shared.where("first < node").select(F.col("first").alias("a"), F.col("node").alias("b")),
                                facts, percent), "first-pairs")
     links = stored(verify_pairs(texts, tried, words, percent), "first-links")
@@ -365,8 +365,9 @@ def jaccard_components(docs: DataFrame, words: int = 5, percent: int = 80) -> Da
     link with nothing and are their own component.
     """
     with temporary_tables(docs.sparkSession):
-        table = segmented(docs, words, percent)
-        component = stored(similar_texts(docs, table, words, percent), "components")
+        texts = distinct_texts(docs)
+        table = segmented(texts, words, percent)
+        component = stored(similar_texts(texts, table, words, percent), "components")
         sizes = table.groupBy("node").agg(F.max("size").alias("n_shingles"))
         nodes = stored(docs.select("doc_id", F.when(F.col("text").isNotNull(), F.xxhash64("text")).alias("node"))
                        .join(sizes, "node", "left").join(component, "node", "left")

@@ -121,13 +121,28 @@ def test_sketches_never_hide_a_link_and_split_entries_keep_all_pairs(spark, monk
         apart = len(np.setxor1d(one, other))
         assert jaccard_join.may_link(jaccard_join.sketch(one), jaccard_join.sketch(other), apart)
     monkeypatch.setattr(jaccard_join, "BLOCK", 3)
-    grams = draw.integers(0, 2 ** 63, 50, dtype=np.uint64)
-    bits = bytearray(jaccard_join.sketch(grams))
-    entries = spark.createDataFrame([(7, n, n) for n in range(20)], "signature long, node long, component long")
-    sketches = spark.createDataFrame([(n, 50, bits, bits) for n in range(20)],
-                                     "node long, size long, sketch binary, short binary")
+    rows = []
+    for size in (50, 5000):  # the whole sketch of the larger set is longer than the short one
+        bits = jaccard_join.sketch(draw.integers(0, 2 ** 63, size, dtype=np.uint64))
+        short = jaccard_join.fold(bits, jaccard_join.SKETCH // 8).tobytes()
+        rows += [(len(rows) + n, size, bytearray(bits), bytearray(short)) for n in range(12)]
+    entries = spark.createDataFrame([(7, n, n) for n in range(24)], "signature long, node long, component long")
+    sketches = spark.createDataFrame(rows, "node long, size long, sketch binary, short binary")
     pairs = {(r.a, r.b) for r in jaccard_join.sketch_pairs(entries, sketches, 85).collect()}
-    assert pairs == {(a, b) for b in range(20) for a in range(b)}
+    assert pairs == {(a, b) for b in range(24) for a in range(b) if a // 12 == b // 12}
+
+
+def test_long_texts_that_only_the_whole_sketch_tells_apart(spark):
+    draw = np.random.default_rng(6)
+    one = draw.integers(0, 2 ** 63, 4000, dtype=np.uint64)
+    sets = [one, np.concatenate([one[:3900], draw.integers(0, 2 ** 63, 100, dtype=np.uint64)]),
+            draw.integers(0, 2 ** 63, 4000, dtype=np.uint64)]
+    drawn = [jaccard_join.sketch(s) for s in sets]
+    sketches = spark.createDataFrame(
+        [(i, 4000, bytearray(d), bytearray(jaccard_join.fold(d, jaccard_join.SKETCH // 8).tobytes()))
+         for i, d in enumerate(drawn)], "node long, size long, sketch binary, short binary")
+    entries = spark.createDataFrame([(7, n, n) for n in range(3)], "signature long, node long, component long")
+    assert [tuple(r) for r in jaccard_join.sketch_pairs(entries, sketches, 85).collect()] == [(0, 1)]
 
 
 def test_sets_crowded_into_few_segments_still_share_an_entry():
