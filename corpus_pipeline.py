@@ -34,8 +34,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Tokenize and pack into sequences of 1024 tokens: one row per piece, with its token ids."""
-    return packing.pack(packing.token_pieces(docs))
+    """Tokenize and pack into sequences of 1024 tokens, in the mixed order: one row per piece, with its token ids."""
+    return packing.pack(packing.token_pieces(docs, ordered=True), ordered=True)
 
 
 STAGES = [

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from gridlake.llm import language, packing, quality, secrets
 from gridlake.llm.common import table
 from tests.conftest import data
@@ -105,3 +106,22 @@ def test_packed_pieces_hold_every_token_once(spark):
             end += r.length
         assert end <= 1024
     assert packing.pack(packing.token_pieces(docs.limit(0))).count() == 0
+
+
+def test_sequences_follow_the_stored_order(spark, tmp_dir):
+    docs = spark.range(600).selectExpr("id as doc_id", "repeat('word ', cast(600 - id as int)) as text")
+    # Later files are larger, and Spark reads large files first.
+    files = [docs.where(f"doc_id >= {a} and doc_id < {b}").coalesce(1) for a, b in ((0, 20), (20, 150), (150, 600))]
+    files[0].union(files[1]).union(files[2]).write.parquet(f"{tmp_dir}/docs")
+    pieces = packing.token_pieces(spark.read.parquet(f"{tmp_dir}/docs"), ordered=True)
+    rows = packing.pack(pieces, group=50, ordered=True).orderBy("sequence_id").collect()
+    assert sorted(r.doc_id for r in rows) == list(range(600)) and "file" not in rows[0]
+    stretches = [[r.doc_id for r in rows if r.sequence_id >> 32 == n] for n in range(13)]
+    assert [sorted(s) for s in stretches] == [[i for i in range(600) if i * 13 // 600 == n] for n in range(13)]
+
+
+def test_pipeline_packs_in_the_mixed_order(spark, tmp_dir):
+    docs = spark.range(12000).selectExpr("id as doc_id", "'one word' as text")
+    docs.repartitionByRange(3, "doc_id").sortWithinPartitions("doc_id").write.parquet(f"{tmp_dir}/docs")
+    rows = corpus_pipeline.pack_sequences(spark, spark.read.parquet(f"{tmp_dir}/docs"), tmp_dir).collect()
+    assert len(rows) == 12000 and all(r.sequence_id >> 32 == r.doc_id // 4000 for r in rows)
