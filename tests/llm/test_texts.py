@@ -72,6 +72,21 @@ def test_secrets_in_made_up_credentials():
     assert secrets.find_secrets("password=token:abcdefgh", folder) == []
 
 
+def test_random_strings_joined_to_readable_words():
+    # All keys here are made up for the test.
+    folder = os.environ["TOKENIZER_DIR"]
+    keys = ["q7Zp4xK9vB2mW8sD5tR1", "qZpxKvBmWsDtRgHjLcNf", "q7Zp4xK9vB/2mW8sD5tR1"]
+    for key in keys:
+        for before, after in [("", ""), ("/account/settings/reset/", ""), ("authorization=", "/continue/reading/page"),
+                              ("0af1" * 6 + "/", "")]:
+            text = f"see {before}{key}{after} now"
+            found = [text[s:e] for s, e, kind in secrets.find_secrets(text, folder) if kind == "random"]
+            assert len(found) == 1 and key in found[0]
+    for text in ("/account/settings/reset/continue/reading/page", "=" * 40 + "title" + "=" * 40, "12345678901234567890123",
+                 "/account/settings/password/reset/users/profile/123E4567-E89B-12D3-A456-426614174000/continue/reading/page"):
+        assert secrets.find_secrets(text, folder) == []
+
+
 def test_redaction_keeps_all_rows(spark):
     docs = spark.createDataFrame([(1, "my secret=abcdefgh1 end", 23), (2, "clean", 5), (3, None, None)],
                                  "doc_id long, text string, n_chars long")  # made up for the test
