@@ -170,7 +170,12 @@ def test_exact_top_k_with_ties(spark):
     assert exact_search.exact_top_k(frame.limit(0), frame.limit(0)).count() == 0
 
 
-def test_near_duplicate_vectors_match_all_pairs(spark):
+@pytest.mark.parametrize("search_finds", [True, False])
+def test_near_duplicate_vectors_match_all_pairs(spark, monkeypatch, search_finds):
+    if not search_finds:
+        monkeypatch.setattr(embedding_dedup, "BLOCK", 50)
+        monkeypatch.setattr(embedding_dedup, "_link_cells", lambda cells, similarity: cells.select(
+            "row", F.lit(0).alias("links"), F.col("row").alias("root")).distinct())
     frame = spark.createDataFrame(VECTORS + BAD + [(600, [0.0] * 8)], "vec_id long, embedding array<double>")
     unit = {i: np.array(v) / np.linalg.norm(v) for i, v in VECTORS}
     low = _components(list(unit), lambda a, b: unit[a] @ unit[b] >= 0.9)
@@ -179,3 +184,15 @@ def test_near_duplicate_vectors_match_all_pairs(spark):
     want = {i: (links.get(i, 0), low.get(i, i), low.get(i, i) == i) for i in [*unit, 200, 300, 400, 500, 600]}
     assert {r.vec_id: (r.n_links, r.component_id, r.kept) for r in rows} == want
     assert embedding_dedup.near_duplicate_vectors(frame.limit(0)).count() == 0
+
+
+def test_a_large_group_does_not_hide_missed_pairs(spark):
+    draw = np.random.default_rng(8)
+    # 1000 copies of one vector, 200 pairs, and 600 vectors without a near duplicate.
+    vectors = [draw.normal(size=64)] * 1000 + [v for v in draw.normal(size=(200, 64)) for _ in "ab"] + list(draw.normal(size=(600, 64)))
+    rows = spark.createDataFrame([(i, bytearray((v / np.linalg.norm(v)).astype("<f8"))) for i, v in enumerate(vectors)],
+                                 "row long, unit binary")
+    audit = embedding_dedup.audit_links(rows, 2000)
+    assert all(r.true_links == (999 if r.row < 1000 else int(r.row < 1400)) for r in audit.collect())
+    found = rows.select("row", F.when(F.col("row") < 1000, 999).otherwise(0).alias("n_links"))
+    assert embedding_dedup.audit_recall(audit, found, 2000) == 0
