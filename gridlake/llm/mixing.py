@@ -9,80 +9,66 @@ its due share at every slot.
 
 from __future__ import annotations
 
+from heapq import heappop, heappush
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from gridlake.llm.common import stored, table
 
-SLOTS = 1000  # weights are rounded to shares of this many slots, after which the pattern repeats
-NAMED_SOURCES = 100
 BLOCK_CHARS = 100_000
 BUCKETS = 4096
 OTHERS = "(others)"
 
 
-def volume_weights(docs: DataFrame, exponent: float = 0.7, named: int = NAMED_SOURCES) -> dict[str, float]:
-    """Weights for the ``named`` largest sources: characters to the power ``exponent``, so small ones gain.
+def volume_weights(docs: DataFrame, exponent: float = 0.7) -> dict[str, float]:
+    """A weight for every source: characters to the power ``exponent``, so small ones gain.
 
-    Smaller sources, and rows without a source, are one further group,
-    ``(others)``, weighed by its total.  The driver receives ``named`` + 1 rows.
+    Rows without a source are one further group, ``(others)``.
     """
-    sizes = stored(docs.groupBy("source").agg(F.sum(_size()).alias("chars")), "source-sizes")
-    largest = sizes.where("source is not null").orderBy(F.desc("chars"), "source").limit(named).collect()
-    rest = (sizes.agg(F.sum("chars")).first()[0] or 0) - sum(chars for _, chars in largest)
-    weights = {source: chars ** exponent for source, chars in largest}
-    return weights | ({OTHERS: rest ** exponent} if rest > 0 else {})
+    sizes = docs.groupBy(F.coalesce("source", F.lit(OTHERS)).alias("source")).agg(F.sum(_size()).alias("chars"))
+    return {source: chars ** exponent for source, chars in sizes.orderBy("source").collect()}
 
 
 def _size() -> Column:
     return F.length(F.coalesce("text", F.lit(""))) + 1
 
 
-def shares(weights: dict[str, float], slots: int = SLOTS) -> dict[str, int]:
-    """Whole shares of ``slots`` by largest remainder, at least one for each source; they sum to ``slots``."""
-    names = sorted(name for name, weight in weights.items() if weight > 0)
-    if not names or len(names) > slots:
-        raise ValueError(f"between 1 and {slots} sources need a positive weight; got {len(names)}")
-    total = sum(weights[n] for n in names)
-    exact = {n: weights[n] / total * (slots - len(names)) for n in names}
-    whole = {n: int(exact[n]) for n in names}
-    for name in sorted(names, key=lambda n: whole[n] - exact[n])[:slots - len(names) - sum(whole.values())]:
-        whole[name] += 1
-    return {n: whole[n] + 1 for n in names}
-
-
-def block_pattern(spark: SparkSession, weights: dict[str, float], slots: int = SLOTS) -> DataFrame:
-    """One period of the schedule: ``mix, share, turn, slot, release, deadline``, a row per slot.
-
-    A fold over the slots keeps how many blocks each source has placed and
-    gives the slot to the released block with the earliest deadline, ties to
-    the first source by name.  The table has ``slots`` rows whatever the corpus.
+def schedule(weights: dict[str, float], blocks: dict[str, int]) -> list[tuple[str, int, int, int, int]]:
+    """Place every block: ``mix, block, slot, release, deadline``, for ``blocks`` blocks of each source.
+
+    A source whose blocks are used up keeps its slots, which stay empty.  Time
+    and memory grow with the number of slots.
     """
-    parts = shares(weights, slots)
-    sources = F.array(*[F.struct(F.lit(name).alias("mix"), F.lit(share).alias("share"), F.lit(i).alias("i"))
-                        for i, (name, share) in enumerate(parts.items())])
-
-    def place(state: Column, slot: Column) -> Column:
-        # A source's next block: released at floor(turn * slots / share), due before ceil((turn + 1) * slots / share).
-        ready = F.filter("sources", lambda s: F.floor(F.get(state["placed"], s["i"]) * slots / s["share"]) <= slot)
-        due = F.array_min(F.transform(ready, lambda s: F.struct(
-            F.ceil((F.get(state["placed"], s["i"]) + 1) * slots / s["share"]).alias("deadline"), s["i"].alias("i"))))
-        return F.struct(
-            F.transform(state["placed"], lambda n, i: F.when(i == due["i"], n + 1).otherwise(n)).alias("placed"),
-            F.concat(state["order"], F.array(due["i"])).alias("order"))
-
-    start = F.struct(F.array_repeat(F.lit(0), len(parts)).alias("placed"), F.expr("array()").cast("array<int>").alias("order"))
-    order = (spark.range(1).select(sources.alias("sources"))
-             .select("sources", F.aggregate(F.sequence(F.lit(0), F.lit(slots - 1)), start, place)["order"].alias("order"))
-             .select("sources", F.posexplode("order").alias("slot", "i"))
-             .select("slot", F.get("sources", F.col("i")).alias("s")).select("slot", "s.mix", "s.share"))
-    turn = F.row_number().over(Window.partitionBy("mix").orderBy("slot")) - 1
-    return order.select("mix", "share", turn.alias("turn"), "slot",
-                        F.floor(turn * slots / F.col("share")).alias("release"),
-                        F.ceil((turn + 1) * slots / F.col("share")).alias("deadline"))
-
-
-def place_documents(docs: DataFrame, weights: dict[str, float], block_chars: int = BLOCK_CHARS,
-                    slots: int = SLOTS) -> DataFrame:
+    names = sorted(name for name, weight in weights.items() if weight > 0)
+    # Weights as integers over one denominator, so that releases and deadlines are exact.
+    ratios = [float(weights[name]).as_integer_ratio() for name in names]
+    scale = max((below for _, below in ratios), default=1)  # all are powers of two
+    parts = [above * (scale // below) for above, below in ratios]
+    whole = sum(parts)
+    counts, placed = [blocks.get(name, 0) for name in names], [0] * len(names)
+    unfinished = sum(count > 0 for count in counts)
+    ready, later, rows, slot = [], [(0, i) for i in range(len(names))], [], 0
+    while unfinished > 1:
+        while later and later[0][0] <= slot:
+            i = heappop(later)[1]
+            heappush(ready, (-(-(placed[i] + 1) * whole // parts[i]), i))
+        deadline, i = heappop(ready)
+        if placed[i] < counts[i]:
+            rows.append((names[i], placed[i], slot, placed[i] * whole // parts[i], deadline))
+            unfinished -= placed[i] + 1 == counts[i]
+        placed[i] += 1
+        heappush(later, (placed[i] * whole // parts[i], i))
+        slot += 1
+    for i, name in enumerate(names):  # the last source takes each slot as it is released
+        for block in range(placed[i], counts[i]):
+            release = block * whole // parts[i]
+            slot = max(slot, release)
+            rows.append((name, block, slot, release, -(-(block + 1) * whole // parts[i])))
+            slot += 1
+    return rows
+
+
+def place_documents(docs: DataFrame, weights: dict[str, float], block_chars: int = BLOCK_CHARS) -> DataFrame:
     """Give every document its block and slot: ``doc_id, source, row_key, mix, share, block, slot, release,
     deadline, copies, first_char, chars``.
 
@@ -91,32 +77,34 @@ def place_documents(docs: DataFrame, weights: dict[str, float], block_chars: int
     order.  Their running volume is summed within small hash buckets and then
     over the buckets' totals, so no task holds a whole source.  Sources without
     a weight join ``(others)``, or the first weighted source if that has none.
+    ``share`` is the source's part of all slots.
     """
     spark = docs.sparkSession
     spare = OTHERS if weights.get(OTHERS, 0) > 0 else min(n for n, w in weights.items() if w > 0)
-    named = F.col("source").isin([n for n, w in weights.items() if w > 0 and n != OTHERS])
+    total = sum(w for w in weights.values() if w > 0)
+    shares = F.broadcast(spark.createDataFrame(  # the driver holds the weights anyway
+        [(n, w / total) for n, w in weights.items() if w > 0], "mix string, share double"))
+    named = shares.select(F.col("mix").alias("source"), "mix")
     keyed = stored(
-        docs.select("doc_id", "source", F.when(named, F.col("source")).otherwise(spare).alias("mix"),
-                    F.xxhash64("doc_id", "text").alias("row_key"), _size().alias("chars"))
+        docs.join(F.broadcast(named), "source", "left")
+        .select("doc_id", "source", F.coalesce("mix", F.lit(spare)).alias("mix"),
+                F.xxhash64("doc_id", "text").alias("row_key"), _size().alias("chars"))
         .groupBy("doc_id", "source", "mix", "row_key", "chars").agg(F.count("*").alias("copies"))
         .withColumn("bucket", F.shiftrightunsigned("row_key", 64 - BUCKETS.bit_length() + 1)), "volumes")
     volume = F.col("chars") * F.col("copies")
     before = Window.partitionBy("mix", "bucket").orderBy("row_key", "doc_id", "source").rowsBetween(
         Window.unboundedPreceding, -1)
+    chars = keyed.groupBy("mix").agg(F.sum(volume)).collect()
+    slots = stored(spark.createDataFrame(schedule(weights, {mix: (size - 1) // block_chars + 1 for mix, size in chars}),
+                                         "mix string, block long, slot long, release long, deadline long"), "schedule")
     totals = keyed.groupBy("mix", "bucket").agg(F.sum(volume).alias("total"))
     offsets = totals.select("mix", "bucket", F.coalesce(F.sum("total").over(
         Window.partitionBy("mix").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("base"))
     first = F.col("base") + F.coalesce("inner", F.lit(0))
     blocks = (keyed.withColumn("inner", F.sum(volume).over(before)).join(offsets, ["mix", "bucket"])
               .withColumn("first_char", first).withColumn("block", F.floor(first / block_chars)))
-    pattern = stored(block_pattern(spark, weights, slots), "pattern")
-    share = F.broadcast(pattern.select("mix", "share").distinct())  # at most a row per slot of the period
-    timed = (blocks.join(share, "mix").withColumn("turn", (F.col("block") % F.col("share")).cast("int"))
-             .join(F.broadcast(pattern.drop("share")), ["mix", "turn"]))
-    period = F.floor(F.col("block") / F.col("share")) * slots
-    return timed.select("doc_id", "source", "row_key", "mix", "share", "block",
-                        *[(period + F.col(c)).alias(c) for c in ("slot", "release", "deadline")],
-                        "copies", "first_char", "chars")
+    return blocks.join(slots, ["mix", "block"]).join(shares, "mix").select(
+        "doc_id", "source", "row_key", "mix", "share", "block", "slot", "release", "deadline", "copies", "first_char", "chars")
 
 
 def mix_sources(docs: DataFrame, weights: dict[str, float] | None = None, block_chars: int = BLOCK_CHARS) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 from collections import Counter
+from fractions import Fraction
 
 import numpy as np
 import pytest
@@ -61,15 +62,25 @@ def test_archive_conversion(spark):
         list(archives.arc_records(one[:-20]))
 
 
-def test_every_source_stays_within_a_block_of_its_share(spark):
-    weights = {"a": 5, "b": 3, "c": 1.5, "d": 0.01}
-    shares, placed = mixing.shares(weights), Counter()
-    rows = mixing.block_pattern(spark, weights).orderBy("slot").collect()
-    for slot, row in enumerate(rows):
-        placed[row.mix] += 1
-        assert row.release <= row.slot < row.deadline
-        assert all(abs(placed[s] - (slot + 1) * n / 1000) < 1 for s, n in shares.items())
-    assert len(rows) == 1000 and placed == shares
+@pytest.mark.parametrize("weights", [
+    {"a": 5, "b": 3, "c": 1.5, "d": 0.01}, {"a": 10} | {f"s{i}": 1 + i / 97 for i in range(19)},
+    {f"s{i}": 1 / (i + 1) for i in range(150)}])
+def test_every_source_stays_within_a_block_of_its_share(weights):
+    weights = {s: Fraction(w) for s, w in weights.items()}
+    total, placed = sum(weights.values()), Counter()
+    rows = mixing.schedule(weights, {s: int(5000 * w / total) + 2 for s, w in weights.items()})
+    for place, (mix, block, slot, release, deadline) in enumerate(rows):
+        assert block == placed[mix] and release <= slot < deadline
+        placed[mix] += 1
+        if place < 5000:
+            assert slot == place and all(abs(placed[s] * total - (slot + 1) * w) < total for s, w in weights.items())
+    assert placed == {s: int(5000 * w / total) + 2 for s, w in weights.items()}
+
+
+def test_every_source_has_a_weight_of_its_own(spark):
+    docs = spark.range(300).selectExpr("id as doc_id", "'text' as text", "concat('s', id % 150) as source")
+    placed = mixing.place_documents(docs, mixing.volume_weights(docs), block_chars=5).collect()
+    assert len(placed) == 300 == len({r.slot for r in placed}) and all(r.mix == r.source for r in placed)
 
 
 def test_mixing_keeps_every_row(spark):
