@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from functools import lru_cache
 
 import ahocorasick
@@ -23,8 +24,10 @@ from gridlake.llm.common import table
 from gridlake.llm.vocabulary import tokenizer_folder
 
 SPACE = "▁"        # stands for a space within pieces
-REMEMBERED = 1 << 18    # words and pairs of pieces whose result a process keeps
+WORDS_KEPT = 1 << 17    # words whose ids a process remembers
+PAIRS_KEPT = 1 << 19    # pairs of pieces whose comparison it remembers
 LONGEST_WORD = 64       # characters of a word that is remembered
+NOTHING = -1            # instead of a piece
 # Ways to cut a text into words, finest first: at spaces and between letters and other characters, at spaces, nowhere.
 WORDS = (rf"{SPACE}*[^\W\d_²³¹]+|{SPACE}*(?:(?!{SPACE})[\W\d_²³¹])+|{SPACE}+", f"{SPACE}*[^{SPACE}]+|{SPACE}+", "(?s:.+)")
 
@@ -38,57 +41,68 @@ class PieceEncoder:
     def __init__(self, path: str) -> None:
         self.model = SentencePieceProcessor(model_file=path)
         special = (self.model.is_control, self.model.is_unknown, self.model.is_unused, self.model.is_byte)
-        self._ids = {self.model.id_to_piece(i): i for i in range(self.model.get_piece_size())
-                     if not any(kind(i) for kind in special)}
-        self._order = {piece: -self.model.get_score(i) for piece, i in self._ids.items()}
+        self._pieces = [self.model.id_to_piece(i) for i in range(self.model.get_piece_size())]
+        ids = [i for i in range(len(self._pieces)) if not any(kind(i) for kind in special)]
+        self._order = {self._pieces[i]: -self.model.get_score(i) for i in ids}
         self._bytes = [self.model.piece_to_id(f"<0x{byte:02X}>") for byte in range(256)]
         if self.model.unk_id() in self._bytes:
             raise ValueError(f"{path} has no pieces for single bytes")
         self._matches = ahocorasick.Automaton()
-        for piece in self._ids:
-            self._matches.add_word(piece, piece)
+        self._lengths = [len(piece.encode()) for piece in self._pieces]
+        for i in ids:
+            self._matches.add_word(self._pieces[i].encode().decode("latin-1"), (i, self._lengths[i] - 1))
         self._matches.make_automaton()
         # Words are encoded one by one, so no piece may reach from one into the next.
-        self._words = next(re.compile(words) for words in WORDS if all(re.match(words, p)[0] == p for p in self._ids))
-        self._stay_apart = lru_cache(REMEMBERED)(self._merging_keeps)
-        self._word_ids = lru_cache(REMEMBERED)(self._encode_word)
+        self._words = next(re.compile(words) for words in WORDS if all(re.match(words, p)[0] == p for p in self._order))
+        self._word_ids = lru_cache(WORDS_KEPT)(self._encode_word)
+        self._apart: dict[int, bool] = {}  # by both ids in one number
 
-    def _merging_keeps(self, left: str, right: str) -> bool:
-        """Whether merging the characters of both strings ends with just these two pieces (``left`` may be empty).
+    def _stay_apart(self, left: int, right: int) -> bool:
+        """Whether merging the characters of two pieces ends with just these two; ``left`` may be ``NOTHING``.
 
         The neighbours whose union comes first in the model are merged first, the leftmost of equal ones.
         """
-        parts, order = [*left, *right], self._order.get
+        pieces = [self._pieces[i] for i in (left, right) if i != NOTHING]
+        parts, order = [*"".join(pieces)], self._order.get
         orders = [order(a + b, np.inf) for a, b in zip(parts, parts[1:])]
         while orders and (first := min(orders)) < np.inf:
             at = orders.index(first)
             parts[at:at + 2] = [parts[at] + parts[at + 1]]
             around = parts[max(at - 1, 0):at + 2]
             orders[max(at - 1, 0):at + 2] = [order(a + b, np.inf) for a, b in zip(around, around[1:])]
-        return parts == ([left, right] if left else [right])
-
-    def _encode_word(self, word: str) -> tuple[int, ...]:
-        last = ["", *word]  # per prefix; characters outside the vocabulary stay alone
-        settled = -1
-        for end, piece in self._matches.iter(word):  # of matches with one end, the longest comes first
-            if end != settled and self._stay_apart(last[end + 1 - len(piece)], piece):
-                last[end + 1] = piece
-                settled = end
-        backwards: list[int] = []
-        end = len(word)
+        if len(self._apart) >= PAIRS_KEPT:
+            self._apart.clear()
+        self._apart[left << 32 | right] = parts == pieces
+        return parts == pieces
+
+    def _encode_word(self, word: str) -> bytes:
+        letters = word.encode().decode("latin-1")  # one per byte, which keeps the automaton's nodes small
+        last = [NOTHING] * (len(letters) + 1)  # per prefix; characters outside the vocabulary never merge
+        known, settled = self._apart, -1
+        for end, (piece, before) in self._matches.iter(letters):  # of matches with one end, the longest comes first
+            if end != settled:
+                pair = last[end - before] << 32 | piece
+                if known[pair] if pair in known else self._stay_apart(last[end - before], piece):
+                    last[end + 1] = piece
+                    settled = end
+        backwards, end = array("i"), len(letters)
         while end:
             piece = last[end]
-            backwards += [self._ids[piece]] if piece in self._ids else [self._bytes[b] for b in reversed(piece.encode())]
-            end -= len(piece)
-        return tuple(reversed(backwards))
+            backwards.append(self._bytes[ord(letters[end - 1])] if piece == NOTHING else piece)
+            end -= 1 if piece == NOTHING else self._lengths[piece]
+        return backwards[::-1].tobytes()
 
-    def encode(self, text: str | None) -> list[int]:
+    def encode(self, text: str | None) -> np.ndarray:
         """The ids of a whole text, followed by the end id; a null text is an empty one."""
-        ids: list[int] = []
-        for word in self._words.findall(self.model.normalize(text or "")):
-            ids += self._word_ids(word) if len(word) <= LONGEST_WORD else self._encode_word(word)
-        ids.append(self.model.eos_id())
-        return ids
+        words = self._words.findall(self.model.normalize(text or ""))
+        ids = [self._word_ids(word) if len(word) <= LONGEST_WORD else self._encode_word(word) for word in words]
+        return np.append(np.frombuffer(b"".join(ids), np.int32), np.int32(self.model.eos_id()))
+
+
+@lru_cache(maxsize=4)
+def load_decoder(path: str) -> SentencePieceProcessor:
+    """The public library's model, which is all that decoding needs."""
+    return SentencePieceProcessor(model_file=path)
 
 
 @lru_cache(maxsize=4)
@@ -103,16 +117,18 @@ def default_model() -> str:
 
 
 def encode_pieces(text: Column, model: str | None = None) -> Column:
-    """Piece ids of whole texts, each list closed by the end id.
+    """A struct of whole texts' piece ``ids``, closed by the end id, and the text these decode to.
 
-    Null and empty texts give the end id alone.  ``model`` is a file that every executor can read.
+    ``decoded`` differs from the text where the model's normalization changes it.  Null and
+    empty texts give the end id alone.  ``model`` is a file that every executor can read.
     """
     path = model or default_model()
 
-    @F.pandas_udf("array<int>")
-    def encode(texts: pd.Series) -> pd.Series:
+    @F.pandas_udf("ids array<int>, decoded string")
+    def encode(texts: pd.Series) -> pd.DataFrame:
         encoder = load_encoder(path)
-        return pd.Series([np.array(encoder.encode(text), np.int32) for text in texts], dtype=object)
+        ids = [encoder.encode(text) for text in texts]
+        return pd.DataFrame({"ids": ids, "decoded": [encoder.model.decode(one.tolist()) for one in ids]})
 
     return encode(text.cast("string"))
 
@@ -123,7 +139,7 @@ def decode_pieces(ids: Column, model: str | None = None) -> Column:
 
     @F.pandas_udf("string")
     def decode(lists: pd.Series) -> pd.Series:
-        decoder = load_encoder(path).model
+        decoder = load_decoder(path)
         return pd.Series([None if one is None else decoder.decode(one.tolist()) for one in lists], dtype=object)
 
     return decode(ids)
@@ -131,8 +147,8 @@ def decode_pieces(ids: Column, model: str | None = None) -> Column:
 
 def encoded_documents(spark: SparkSession, root: str) -> DataFrame:
     """Encode every document and decode it again: the number of ids, and digests of the ids and of the decoded text."""
-    ids = table(spark, root, "documents").select("doc_id", encode_pieces(F.col("text")).alias("ids"))
-    return ids.withColumn("decoded", decode_pieces(F.col("ids"))).select(
-        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.concat_ws(" ", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"))
+    found = table(spark, root, "documents").select("doc_id", encode_pieces(F.col("text")).alias("found"))
+    return found.select(
+        "doc_id", F.size("found.ids").cast("long").alias("n_tokens"),
+        F.sha2(F.concat_ws(" ", F.col("found.ids").cast("array<string>")), 256).alias("ids_sha256"),
+        F.sha2("found.decoded", 256).alias("decoded_sha256"))

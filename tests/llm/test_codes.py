@@ -35,22 +35,22 @@ def odd_texts() -> list[str]:
 def test_pieces_equal_those_of_the_public_library():
     encoder = pieces.load_encoder(pieces.default_model())
     for text in odd_texts():
-        assert encoder.encode(text) == encoder.model.encode(text, add_eos=True), text
+        assert encoder.encode(text).tolist() == encoder.model.encode(text, add_eos=True), text
 
 
 def test_pieces_without_cuts_between_words():
     encoder = pieces.PieceEncoder(pieces.default_model())
     encoder._words = pieces.re.compile(pieces.WORDS[-1])
     for text in ("Wo  es\n\nregnet, (dort) ist's 12.5 nass.   ", "  a" * 50):
-        assert encoder.encode(text) == encoder.model.encode(text, add_eos=True)
+        assert encoder.encode(text).tolist() == encoder.model.encode(text, add_eos=True)
 
 
 def test_encoded_columns_decode_to_the_text(spark):
     docs = spark.createDataFrame(ODD_ROWS, SCHEMA)
     rows = (docs.withColumn("found", pieces.encode_pieces(F.col("text")))
-            .withColumn("back", pieces.decode_pieces(F.col("found"))).collect())
-    assert [r.back for r in rows] == [r[1] or "" for r in ODD_ROWS[:5]] + ["Wörter 𐌰  "]  # the mark for a space becomes one
-    assert [r.found for r in rows[:2]] == [[2], [2]] and [r.ids for r in rows] == [r[2] for r in ODD_ROWS]
+            .withColumn("back", pieces.decode_pieces(F.col("found.ids"))).collect())
+    assert [r.back for r in rows] == [r.found.decoded for r in rows] == [r[1] or "" for r in ODD_ROWS[:5]] + ["Wörter 𐌰  "]  # the mark for a space becomes one
+    assert [r.found.ids for r in rows[:2]] == [[2], [2]] and [r.ids for r in rows] == [r[2] for r in ODD_ROWS]
     assert docs.limit(0).select(pieces.encode_pieces(F.col("text"))).count() == 0
 
 
