@@ -12,6 +12,7 @@ from __future__ import annotations
 import os
 import re
 from array import array
+from collections.abc import Iterator
 from functools import lru_cache
 
 import ahocorasick
@@ -27,6 +28,7 @@ SPACE = "▁"        # stands for a space within pieces
 WORDS_KEPT = 1 << 17    # words whose ids a process remembers
 PAIRS_KEPT = 1 << 19    # pairs of pieces whose comparison it remembers
 LONGEST_WORD = 64       # characters of a word that is remembered
+BATCH = 1 << 20         # characters encoded before results are handed on
 NOTHING = -1            # instead of a piece
 # Ways to cut a text into words, finest first: at spaces and between letters and other characters, at spaces, nowhere.
 WORDS = (rf"{SPACE}*[^\W\d_²³¹]+|{SPACE}*(?:(?!{SPACE})[\W\d_²³¹])+|{SPACE}+", f"{SPACE}*[^{SPACE}]+|{SPACE}+", "(?s:.+)")
@@ -116,21 +118,27 @@ def default_model() -> str:
     return os.path.join(tokenizer_folder(), "piece_bpe_32k.model")
 
 
-def encode_pieces(text: Column, model: str | None = None) -> Column:
-    """A struct of whole texts' piece ``ids``, closed by the end id, and the text these decode to.
+def encode_pieces(docs: DataFrame, model: str | None = None) -> DataFrame:
+    """``doc_id, ids, decoded`` for every row of ``docs`` (``doc_id``, ``text``): piece ids and the text they stand for.
 
-    ``decoded`` differs from the text where the model's normalization changes it.  Null and
-    empty texts give the end id alone.  ``model`` is a file that every executor can read.
+    Whole texts are encoded, and the end id closes each list.  ``decoded`` differs from the
+    text where the model's normalization changes it.  Null and empty texts give the end id alone.
+    ``model`` is a file that every executor can read.  Results leave a task in batches of about
+    ``BATCH`` characters, so that its memory does not depend on how many rows it reads.
     """
     path = model or default_model()
 
-    @F.pandas_udf("ids array<int>, decoded string")
-    def encode(texts: pd.Series) -> pd.DataFrame:
+    def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encoder = load_encoder(path)
-        ids = [encoder.encode(text) for text in texts]
-        return pd.DataFrame({"ids": ids, "decoded": [encoder.model.decode(one.tolist()) for one in ids]})
+        for batch in batches:
+            for _, rows in batch.groupby(batch["text"].str.len().fillna(0).cumsum() // BATCH):
+                ids = [encoder.encode(text) for text in rows["text"]]
+                yield pd.DataFrame({"doc_id": rows["doc_id"].to_numpy(), "ids": ids,
+                                    "decoded": [encoder.model.decode(one.tolist()) for one in ids]})
 
-    return encode(text.cast("string"))
+    return (docs.select(F.col("doc_id").cast("string"), F.col("text").cast("string"))  # exact also beside null ids
+            .mapInPandas(encode, "doc_id string, ids array<int>, decoded string")
+            .withColumn("doc_id", F.col("doc_id").cast(docs.schema["doc_id"].dataType)))
 
 
 def decode_pieces(ids: Column, model: str | None = None) -> Column:
@@ -147,8 +155,7 @@ def decode_pieces(ids: Column, model: str | None = None) -> Column:
 
 def encoded_documents(spark: SparkSession, root: str) -> DataFrame:
     """Encode every document and decode it again: the number of ids, and digests of the ids and of the decoded text."""
-    found = table(spark, root, "documents").select("doc_id", encode_pieces(F.col("text")).alias("found"))
-    return found.select(
-        "doc_id", F.size("found.ids").cast("long").alias("n_tokens"),
-        F.sha2(F.concat_ws(" ", F.col("found.ids").cast("array<string>")), 256).alias("ids_sha256"),
-        F.sha2("found.decoded", 256).alias("decoded_sha256"))
+    return encode_pieces(table(spark, root, "documents")).select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.concat_ws(" ", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"))

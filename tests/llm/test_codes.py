@@ -45,13 +45,13 @@ def test_pieces_without_cuts_between_words():
         assert encoder.encode(text).tolist() == encoder.model.encode(text, add_eos=True)
 
 
-def test_encoded_columns_decode_to_the_text(spark):
+def test_encoded_rows_decode_to_the_text(spark):
     docs = spark.createDataFrame(ODD_ROWS, SCHEMA)
-    rows = (docs.withColumn("found", pieces.encode_pieces(F.col("text")))
-            .withColumn("back", pieces.decode_pieces(F.col("found.ids"))).collect())
-    assert [r.back for r in rows] == [r.found.decoded for r in rows] == [r[1] or "" for r in ODD_ROWS[:5]] + ["Wörter 𐌰  "]  # the mark for a space becomes one
-    assert [r.found.ids for r in rows[:2]] == [[2], [2]] and [r.ids for r in rows] == [r[2] for r in ODD_ROWS]
-    assert docs.limit(0).select(pieces.encode_pieces(F.col("text"))).count() == 0
+    rows = pieces.encode_pieces(docs).withColumn("back", pieces.decode_pieces(F.col("ids"))).collect()
+    assert [r.doc_id for r in rows] == [1, 2, 3, 4, 4, None] and [r.ids for r in rows[:2]] == [[2], [2]]
+    # A written mark for a space becomes a space.
+    assert [r.back for r in rows] == [r.decoded for r in rows] == [r[1] or "" for r in ODD_ROWS[:5]] + ["Wörter 𐌰  "]
+    assert pieces.encode_pieces(docs.limit(0)).count() == 0
 
 
 def test_encoded_documents_have_the_library_digests(spark, tmp_dir):
