@@ -46,6 +46,13 @@ class Model:
             self._weather_current = revisions.weather_revisions(self.t.weather_readings)
         return self._weather_current
 
+    @classmethod
+    def of_values(cls, spark: SparkSession, root: str, market: DataFrame, weather: DataFrame) -> "Model":
+        """The same graph over current values that are already resolved, such as a stored lake's."""
+        m = cls(spark, root)
+        m._current, m._weather_current, m._current_kept = market, weather, True
+        return m
+
     def keep_current(self) -> "Model":
         """Compute the current values once for jobs that read them many
         times (model training); persisted with spill to disk."""
@@ -125,6 +132,12 @@ class Model:
     def daily_summary(self) -> DataFrame:
         return analytics.daily_summary(self.fct_energy_generation, self.prices, self.t.market_areas)
 
+    def mart_tables(self) -> dict[str, DataFrame]:
+        """The published staging tables and facts, without the calendar."""
+        return {name: getattr(self, name) for name in (
+            "stg_generation", "stg_prices", "stg_neighbour_prices", "stg_weather", "fct_energy_generation",
+            "fct_market_prices", "fct_price_spreads", "fct_weather_features", "fct_ml_features")}
+
     def dim_date(self) -> DataFrame:
         lo, hi = self.t.market_readings.agg(
             F.min(F.to_date("timestamp")), F.max(F.to_date("timestamp"))).first()
@@ -871,49 +884,114 @@ def marts_build(spark, root, warehouse: str | None = None) -> DataFrame:
     from gridlake.plans import marts_build as mb
     m = Model(spark, root).keep_current()
     warehouse = warehouse or session.work_dir(spark, "warehouse")
-    tables = {
-        "stg_generation": m.stg_generation, "stg_prices": m.stg_prices,
-        "stg_neighbour_prices": m.stg_neighbour_prices, "stg_weather": m.stg_weather,
-        "dim_date": m.dim_date(), "fct_energy_generation": m.fct_energy_generation,
-        "fct_market_prices": m.fct_market_prices, "fct_price_spreads": m.fct_price_spreads,
-        "fct_weather_features": m.fct_weather_features, "fct_ml_features": m.fct_ml_features,
-    }
+    tables = m.mart_tables() | {"dim_date": m.dim_date()}
     report = mb.publish(spark, tables, warehouse)
     mb.check_published(spark, warehouse, list(tables)).write.mode("overwrite").parquet(f"{warehouse}/_checks")
     return report
 
 
-def nightly_refresh(spark, root, work: str | None = None) -> DataFrame:
-    """Upsert the stored payloads into copies of both lakes, report the
-    changed keys per (dataset, region, day), rebuild the touched days' facts
-    and check freshness and uniqueness.  A rerun with the same ``work``
-    folder finds no new payloads and reports nothing."""
-    from gridlake.plans import nightly
-    from gridlake.sources.tables import table_path
-    from gridlake.streaming import upsert
-    m = Model(spark, root)
-    work = work or session.work_dir(spark, "nightly")
-    market_before = upsert.current_market(spark, f"{work}/market_lake") if _has(spark, f"{work}/market_lake") \
-        else m.current
-    weather_before = upsert.current_weather(spark, f"{work}/weather_lake") if _has(spark, f"{work}/weather_lake") \
-        else m.weather_current
-    market_before = _materialize(spark, market_before, f"{work}/before/market")
-    weather_before = _materialize(spark, weather_before, f"{work}/before/weather")
-    market_after = upsert.market_incremental_upsert(
-        spark, table_path(root, "market_chunks"), m.t.signal_catalog, f"{work}/market_lake",
-        f"{work}/market_checkpoint", errors_root=f"{work}/errors/market", stored=m.t.market_readings)
-    weather_after = upsert.weather_incremental_upsert(
-        spark, table_path(root, "weather_responses"), f"{work}/weather_lake", f"{work}/weather_checkpoint",
-        errors_root=f"{work}/errors/weather", stored=m.t.weather_readings)
-    report = nightly.changed_days(market_before, market_after, ["timestamp", "signal", "region"], "market") \
-        .unionByName(nightly.changed_days(weather_before, weather_after, ["timestamp", "region", "signal_type"],
-                                          "weather"))
-    report = _materialize(spark, report, f"{work}/report")
-    nightly.rebuild_touched(spark, report, market_after, weather_after, m.t.weather_sites, f"{work}/warehouse")
-    nightly.post_checks(market_after, weather_after, run_time(m), f"{work}/checks")
+class Refresh:
+    """One run of the daily refresh in a ``work`` folder, which holds both lakes, the saved tables and what was applied.
+
+    The first run builds the lakes and tables from the landed rows.  Then all payloads
+    not yet seen are upserted.  What they changed counts as new until ``finish``,
+    so a run that was stopped is caught up by the next."""
+
+    def __init__(self, spark: SparkSession, root: str, work: str):
+        from gridlake.sources import lake
+        from gridlake.sources.tables import table_path
+        from gridlake.streaming import upsert
+        self.spark, self.root, self.work, self.lands = spark, root, work, Model(spark, root)
+        t = self.lands.t
+        self.applied = (-1, -1)
+        if session.path_exists(spark, f"{work}/applied"):
+            self.applied = tuple(spark.read.parquet(f"{work}/applied").agg(F.max("market"), F.max("weather")).first())
+        else:
+            upsert.init_lake(upsert.stored_market_rows(t.market_readings), revisions.MARKET_KEY, f"{work}/market_lake")
+            upsert.init_lake(upsert.stored_weather_rows(t.weather_readings), revisions.WEATHER_KEY, f"{work}/weather_lake")
+            self._build_tables()
+            self.finish(self.applied)
+        upsert.market_incremental_upsert(spark, table_path(root, "market_chunks"), t.signal_catalog, f"{work}/market_lake",
+                                         f"{work}/market", errors_root=f"{work}/errors/market")
+        upsert.weather_incremental_upsert(spark, table_path(root, "weather_responses"), f"{work}/weather_lake",
+                                          f"{work}/weather", errors_root=f"{work}/errors/weather")
+        self.batches = (upsert.last_batch(spark, f"{work}/market"), upsert.last_batch(spark, f"{work}/weather"))
+        self.changed_market = _materialize(spark, upsert.changed_since(
+            spark, self.market, f"{work}/market", revisions.MARKET_KEY, self.applied[0]), f"{work}/changed/market")
+        self.changed_weather = _materialize(spark, upsert.changed_since(
+            spark, self.weather, f"{work}/weather", revisions.WEATHER_KEY, self.applied[1]), f"{work}/changed/weather")
+
+    def market(self, days=None) -> DataFrame:
+        from gridlake.streaming import upsert
+        return upsert.current_market(self.spark, f"{self.work}/market_lake", days)
+
+    def weather(self, days=None) -> DataFrame:
+        from gridlake.streaming import upsert
+        return upsert.current_weather(self.spark, f"{self.work}/weather_lake", days)
+
+    def finish(self, batches: tuple[int, int]) -> None:
+        """Note that the changes of all batches up to these are in the saved tables."""
+        self.spark.createDataFrame([batches], "market long, weather long").coalesce(1).write.mode("append").parquet(
+            f"{self.work}/applied")
+
+    def calendar(self) -> DataFrame:
+        first, last = self.market().agg(F.min(F.to_date("timestamp")), F.max(F.to_date("timestamp"))).first()
+        return cal.dim_date(self.spark, first, last)
+
+    def _build_tables(self) -> None:
+        from gridlake.plans import marts_refresh
+        m = Model.of_values(self.spark, self.root, self.market(), self.weather()).share_facts()
+        for name, table in (m.mart_tables() | {"dim_date": self.calendar()}).items():
+            marts_refresh.save_days(table, name, f"{self.work}/warehouse")
+
+    @staticmethod
+    def days_of(changed: DataFrame) -> set:
+        return {r[0] for r in changed.select(F.to_date("timestamp")).distinct().collect()}
+
+    def refresh_tables(self) -> DataFrame:
+        """Bring the saved tables up to date and report what changed in them."""
+        import datetime as dt
+        from gridlake.plans import marts_refresh as mr
+        spark, warehouse = self.spark, f"{self.work}/warehouse"
+        market, weather = self.days_of(self.changed_market), self.days_of(self.changed_weather)
+        if not market and not weather:
+            return spark.createDataFrame([], mr.REPORT)
+        saved = mr.read_table(spark, warehouse, "fct_energy_generation").select("region", "timestamp")
+        landed = self.market(market).where(F.col("signal").isin(catalog.GENERATION_SOURCES)).select("region", "timestamp")
+        spans = mr.region_spans(saved.union(landed))
+        days = mr.affected_days(market, weather, mr.gained_days(mr.region_spans(saved), spans))
+        reached = set().union(*days.values())
+        read = reached | {day - dt.timedelta(days=n) for day in reached for n in range(1, 8)}
+        m = Model.of_values(spark, self.root, self.market(read), self.weather(read)).share_facts()
+        features = marts.fct_ml_features(m.fct_energy_generation, m.lag_features, m.prices, m.fct_weather_features,
+                                         m.t.market_areas, mr.hours_on(spans, days["fct_ml_features"]))
+        tables = m.mart_tables() | {"fct_ml_features": features, "dim_date": self.calendar()}
+        return mr.refresh(spark, tables, days, warehouse, f"{self.work}/refresh/{self.batches[0]}-{self.batches[1]}")
+
+
+def marts_refresh(spark, root, work: str | None = None) -> DataFrame:
+    """Upsert new payloads and bring the ten saved tables up to date for the days they touch.
+
+    Returns the changed rows per table and day.  A further run with the same
+    ``work`` folder and no new payloads rewrites nothing and returns no rows."""
+    run = Refresh(spark, root, work or session.work_dir(spark, "marts-refresh"))
+    report = run.refresh_tables()
+    run.finish(run.batches)
     return report
 
 
-def _has(spark, path: str) -> bool:
-    from gridlake.sources import lake
-    return lake.exists(spark, path)
+def nightly_refresh(spark, root, work: str | None = None) -> DataFrame:
+    """Upsert new payloads, refresh the saved tables for the days they touch and check both lakes.
+
+    Returns the changed keys per (dataset, region, day).  A rerun with the same
+    ``work`` folder finds no new payloads and reports nothing."""
+    from gridlake.plans import nightly
+    run = Refresh(spark, root, work or session.work_dir(spark, "nightly"))
+    report = _materialize(spark, nightly.changed_region_days(
+        run.changed_market, run.market(run.days_of(run.changed_market)), "market").unionByName(
+        nightly.changed_region_days(run.changed_weather, run.weather(run.days_of(run.changed_weather)), "weather")),
+        f"{run.work}/reports/{run.batches[0]}-{run.batches[1]}-{run.applied[0]}-{run.applied[1]}")
+    run.refresh_tables()
+    nightly.post_checks(run.market(), run.weather(), run_time(run.lands), f"{run.work}/checks")
+    run.finish(run.batches)
+    return report

@@ -117,8 +117,8 @@ def fct_weather_features(stg_weather: DataFrame, sites: DataFrame) -> DataFrame:
 
 
 def area_zones(areas: DataFrame) -> DataFrame:
-    """(region, price_zone) for every market area."""
-    return areas.select(F.col("area_code").alias("region"), "price_zone")
+    """(region, price_zone) for every market area; of a repeated code the area with the smallest id counts."""
+    return areas.groupBy(F.col("area_code").alias("region")).agg(F.min_by("price_zone", "area_id").alias("price_zone"))
 
 
 def _shifted(df: DataFrame, keys: list[str], cols: dict[str, str]) -> DataFrame:
@@ -182,9 +182,11 @@ def hourly_spine(fct_gen: DataFrame) -> DataFrame:
 
 
 def fct_ml_features(fct_gen: DataFrame, lags: DataFrame, prices: DataFrame,
-                    weather_features: DataFrame, areas: DataFrame) -> DataFrame:
-    """Hourly feature table per area: calendar, lags, trailing price, weather, targets."""
-    spine = hourly_spine(fct_gen).join(area_zones(areas), "region", "left")
+                    weather_features: DataFrame, areas: DataFrame, hours: DataFrame | None = None) -> DataFrame:
+    """Hourly feature table per area: calendar, lags, trailing price, weather, targets.
+
+    ``hours`` (region, timestamp) replaces the hours between each region's first and last generation."""
+    spine = (hourly_spine(fct_gen) if hours is None else hours).join(area_zones(areas), "region", "left")
     spine = spine.withColumn("day", F.to_date("timestamp"))
     bounds = spine.agg(F.min("day").alias("lo"), F.max("day").alias("hi"))
     days = bounds.select(F.explode(F.sequence("lo", "hi")).alias("day"))

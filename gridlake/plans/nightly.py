@@ -1,51 +1,21 @@
-"""The nightly refresh: upsert new market and weather payloads, report the
-changed keys per (dataset, region, day) and rebuild the facts of the
-touched days only."""
+"""Reports of the nightly run: which region-days changed, and checks of the refreshed lakes."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridlake.operators import marts, quality, staging
-from gridlake.sources import lake
+from gridlake.operators import quality
 
 
-def changed_days(before: DataFrame, after: DataFrame, key: list[str], dataset: str) -> DataFrame:
-    """(dataset, region, day, changed_keys, keys) for days holding a changed key.
+def changed_region_days(changed: DataFrame, current: DataFrame, dataset: str) -> DataFrame:
+    """(dataset, region, day, changed_keys, keys) for the region-days that hold a changed key.
 
-    A key is changed when it is new or its value differs (null counts as a
-    value).  Upserts never remove keys, so a left join from after suffices."""
-    b = before.select(*key, F.col("value").alias("before"), F.lit(True).alias("seen"))
-    j = after.select(*key, "value").join(b, key, "left")
-    changed = j["seen"].isNull() | ~F.col("value").eqNullSafe(F.col("before"))
-    g = j.groupBy("region", F.to_date("timestamp").alias("day")).agg(
-        F.count_if(changed).alias("changed_keys"), F.count(F.lit(1)).alias("keys"))
-    return g.where(F.col("changed_keys") > 0).select(F.lit(dataset).alias("dataset"), "region", "day",
-                                                     "changed_keys", "keys")
-
-
-def _days_of(report: DataFrame, dataset: str) -> list:
-    # One row per touched day reaches the driver: bounded by the days a run covers.
-    return [r[0] for r in report.where(F.col("dataset") == dataset).select("day").distinct().collect()]
-
-
-def _only_days(df: DataFrame, days: list) -> DataFrame:
-    return df.where(F.to_date("timestamp").isin(days)) if days else df.limit(0)
-
-
-def rebuild_touched(spark: SparkSession, report: DataFrame, market_after: DataFrame, weather_after: DataFrame,
-                    sites: DataFrame, warehouse: str) -> None:
-    """Recompute the hourly facts of the touched days and overwrite only
-    those day partitions of the published facts."""
-    m_days, w_days = _days_of(report, "market"), _days_of(report, "weather")
-    if m_days:
-        gen = marts.fct_energy_generation(staging.stg_generation(_only_days(market_after, m_days)))
-        lake.write_days(gen, f"{warehouse}/fct_energy_generation", mode="overwrite")
-    if w_days:
-        wf = marts.fct_weather_features(staging.stg_weather(_only_days(weather_after, w_days)), sites)
-        lake.write_days(wf.withColumnRenamed("area_code", "region"), f"{warehouse}/fct_weather_features",
-                        mode="overwrite")
+    ``changed`` has the changed keys, ``current`` the lake's values at least on their days."""
+    by = ["region", F.to_date("timestamp").alias("day")]
+    keys = current.groupBy(*by).agg(F.count("*").alias("keys"))
+    return changed.groupBy(*by).agg(F.count("*").alias("changed_keys")).join(keys, ["region", "day"]).select(
+        F.lit(dataset).alias("dataset"), "region", "day", "changed_keys", "keys")
 
 
 def post_checks(market_after: DataFrame, weather_after: DataFrame, as_of, report_root: str) -> None:

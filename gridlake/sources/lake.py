@@ -68,9 +68,14 @@ def read_days(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame
     return spark.read.schema(full).parquet(root)
 
 
+def partition_day():
+    """The day a row is stored under, from the partition columns alone, so that filters on it prune folders."""
+    return F.to_date(F.concat_ws("-", "year", "month", "day"))
+
+
 def day_filter(first_day, last_day):
     """Predicate on the partition columns only, so Spark prunes whole days; a bound of None is open."""
-    d = F.to_date(F.concat_ws("-", "year", "month", "day"))
+    d = partition_day()
     after = d >= F.lit(first_day).cast("date") if first_day is not None else F.lit(True)
     return after & (d <= F.lit(last_day).cast("date")) if last_day is not None else after
 
