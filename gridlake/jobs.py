@@ -149,12 +149,21 @@ class Model:
 
 # --- revisions and staging -------------------------------------------------
 
-def upsert_revisions(spark, root) -> DataFrame:
-    return Model(spark, root).current
+def _stored_values(spark, values: DataFrame, lake_root: str | None, name: str) -> DataFrame:
+    from gridlake.sources import lake
+    lake_root = lake_root or session.work_dir(spark, name)
+    lake.write_changed_days(values, lake_root)
+    return lake.read_current(spark, lake_root, values.schema)
+
 
+def upsert_revisions(spark, root, lake_root: str | None = None) -> DataFrame:
+    """Current market values, stored by day in ``lake_root``; only days whose values changed are rewritten."""
+    return _stored_values(spark, Model(spark, root).current, lake_root, "current-market")
 
-def weather_revisions(spark, root) -> DataFrame:
-    return Model(spark, root).weather_current
+
+def weather_revisions(spark, root, lake_root: str | None = None) -> DataFrame:
+    """Current weather values, stored like those of ``upsert_revisions``."""
+    return _stored_values(spark, Model(spark, root).weather_current, lake_root, "current-weather")
 
 
 def stg_generation(spark, root) -> DataFrame:
@@ -380,27 +389,39 @@ def model_history(spark, root) -> DataFrame:
     return quality.model_history(Model(spark, root).t.training_runs)
 
 
-def _separated(spark, valid: DataFrame, bad: DataFrame, quarantine_root, valid_root, name: str) -> DataFrame:
-    """Write the valid rows and the quarantine table, and return the latter."""
-    work = session.work_dir(spark, name)
-    _materialize(spark, valid, valid_root or f"{work}/valid")
-    return _materialize(spark, bad, quarantine_root or f"{work}/quarantine")
+def validate_market_rows(spark, root, checked_root: str | None = None) -> DataFrame:
+    """Store valid and bad market rows apart under ``checked_root`` and return the quarantine table."""
+    from gridlake.operators import validation
+    from gridlake.plans import curated_lake
+    t = Model(spark, root).t
+    flagged = validation.flag_market_rows(t.market_readings, t.signal_catalog, t.market_areas)
+    checked_root = checked_root or session.work_dir(spark, "checked-market")
+    return validation.quarantine(curated_lake.separate(spark, flagged, checked_root)[1])
 
 
-def validate_market_rows(spark, root, quarantine_root: str | None = None, valid_root: str | None = None) -> DataFrame:
-    """Pass valid market rows on to ``valid_root``; return the quarantine table written beside them."""
+def validate_weather_rows(spark, root, checked_root: str | None = None) -> DataFrame:
+    """Store valid and bad weather rows apart under ``checked_root`` and return the quarantine table."""
     from gridlake.operators import validation
-    m = Model(spark, root)
-    valid, bad = validation.validate_market_rows(m.t.market_readings, m.t.signal_catalog, m.t.market_areas)
-    return _separated(spark, valid, bad, quarantine_root, valid_root, "market-validation")
+    from gridlake.plans import curated_lake
+    t = Model(spark, root).t
+    flagged = validation.flag_weather_rows(t.weather_readings, t.weather_sites)
+    checked_root = checked_root or session.work_dir(spark, "checked-weather")
+    return validation.quarantine(curated_lake.separate(spark, flagged, checked_root)[1])
+
 
+def curated_lake_build(spark, root, lake_root: str | None = None) -> DataFrame:
+    """Build the clean lakes ``market`` and ``weather`` under ``lake_root``, with quarantine tables beside them.
 
-def validate_weather_rows(spark, root, quarantine_root: str | None = None, valid_root: str | None = None) -> DataFrame:
-    """Pass valid weather rows on to ``valid_root``; return the quarantine table written beside them."""
+    Returns per (dataset, region, day) how many landed rows were quarantined, superseded and kept."""
     from gridlake.operators import validation
-    m = Model(spark, root)
-    valid, bad = validation.validate_weather_rows(m.t.weather_readings, m.t.weather_sites)
-    return _separated(spark, valid, bad, quarantine_root, valid_root, "weather-validation")
+    from gridlake.plans import curated_lake
+    t, lake_root = Model(spark, root).t, lake_root or session.work_dir(spark, "clean")
+    work = session.work_dir(spark, "checked")
+    market = validation.flag_market_rows(t.market_readings, t.signal_catalog, t.market_areas)
+    weather = validation.flag_weather_rows(t.weather_readings, t.weather_sites)
+    return curated_lake.build(spark, "market", market, revisions.upsert_revisions, f"{lake_root}/market",
+                              f"{work}/market").unionByName(
+        curated_lake.build(spark, "weather", weather, revisions.weather_revisions, f"{lake_root}/weather", f"{work}/weather"))
 
 
 def ingest_errors(spark, root) -> DataFrame:

@@ -12,15 +12,25 @@ from pyspark.sql import functions as F
 from gridlake import catalog
 
 
-def _split(rows: DataFrame, checks: list[tuple[str, object]], out_cols: list[str]):
+def _flagged(rows: DataFrame, columns: list[str], checks: list[tuple[str, object]]) -> DataFrame:
     reasons = F.filter(F.array(*[F.when(cond, F.lit(name)) for name, cond in checks]), lambda r: r.isNotNull())
-    flagged = rows.withColumn("__reasons", reasons)
-    quarantine = flagged.select(*out_cols, F.explode("__reasons").alias("reason"))
-    return flagged, quarantine
+    return rows.select(*columns, reasons.alias("reasons"))
 
 
-def validate_market_rows(readings: DataFrame, signal_catalog: DataFrame, areas: DataFrame):
-    """(valid rows, quarantine rows) of market_readings.
+def quarantine(flagged: DataFrame) -> DataFrame:
+    """One row per stored row and broken rule."""
+    signal = "signal" if "signal" in flagged.columns else "signal_type"
+    order = ["timestamp", "signal", "region"] if signal == "signal" else ["timestamp", "region", "signal_type"]
+    return flagged.select(*order, "ingest_seq", "value", F.explode("reasons").alias("reason"))
+
+
+def valid(flagged: DataFrame) -> DataFrame:
+    """The rows that break no rule, unchanged."""
+    return flagged.where(F.size("reasons") == 0).drop("reasons")
+
+
+def flag_market_rows(readings: DataFrame, signal_catalog: DataFrame, areas: DataFrame) -> DataFrame:
+    """market_readings with the ``reasons`` why a row is bad, none for a valid one.
 
     Rules: nan_value, off_hour, unknown_signal, unit_mismatch, bad_region,
     negative_value (generation and total consumption)."""
@@ -41,13 +51,11 @@ def validate_market_rows(readings: DataFrame, signal_catalog: DataFrame, areas:
         ("negative_value", (F.col("value") < 0) & ~F.isnan("value")
          & ((F.col("__kind") == "generation") | (F.col("signal") == "TOTAL_CONSUMPTION"))),
     ]
-    flagged, quarantine = _split(rows, checks, ["timestamp", "signal", "region", "ingest_seq", "value"])
-    valid = flagged.where(F.size("__reasons") == 0).select(*readings.columns)
-    return valid, quarantine
+    return _flagged(rows, readings.columns, checks)
 
 
-def validate_weather_rows(readings: DataFrame, sites: DataFrame):
-    """(valid rows, quarantine rows) of weather_readings.
+def flag_weather_rows(readings: DataFrame, sites: DataFrame) -> DataFrame:
+    """weather_readings with the ``reasons`` why a row is bad, none for a valid one.
 
     Rules: nan_value, unknown_location, unknown_variable, missing_unit,
     unit_mismatch, out_of_range (physical ranges per variable)."""
@@ -76,6 +84,4 @@ def validate_weather_rows(readings: DataFrame, sites: DataFrame):
          & (F.col("unit") != expected_unit)),
         ("out_of_range", real & out_of_range),
     ]
-    flagged, quarantine = _split(rows, checks, ["timestamp", "region", "signal_type", "ingest_seq", "value"])
-    valid = flagged.where(F.size("__reasons") == 0).select(*readings.columns)
-    return valid, quarantine
+    return _flagged(rows, readings.columns, checks)

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from gridlake.operators.planning import to_utc
+from gridlake.session import path_exists, work_dir
 
 PARTITIONS = ["year", "month", "day"]
 PARTITION_FIELDS = [T.StructField(p, T.StringType()) for p in PARTITIONS]
@@ -46,6 +47,54 @@ def write_days(df: DataFrame, root: str, mode: str = "overwrite") -> None:
      .partitionBy(*PARTITIONS).parquet(root))
 
 
+DIGESTS = "day date, rows long, digest decimal(38,0), version long"
+
+
+def day_digests(rows: DataFrame) -> DataFrame:
+    """(day, rows, digest) per UTC day; equal rows in any order and any number of files give an equal digest."""
+    return rows.groupBy(F.to_date("timestamp").alias("day")).agg(
+        F.count("*").alias("rows"), F.sum(F.xxhash64(*sorted(rows.columns)).cast("decimal(38,0)")).alias("digest"))
+
+
+def stored_digests(spark: SparkSession, root: str) -> DataFrame:
+    """The latest digest of every day that ``write_changed_days`` keeps in the lake."""
+    if not path_exists(spark, f"{root}/_digests"):
+        return spark.createDataFrame([], DIGESTS)
+    latest = spark.read.schema(DIGESTS).parquet(f"{root}/_digests").groupBy("day").agg(
+        F.max_by(F.struct("rows", "digest", "version"), "version").alias("d")).select("day", "d.*")
+    return latest.where("rows > 0")
+
+
+def write_changed_days(df: DataFrame, root: str) -> DataFrame:
+    """Make the lake hold exactly the rows of ``df``, rewriting only the days whose rows differ.
+
+    Returns (day, rows) of the days written, with 0 rows for days that ``df`` no longer has; their
+    files stay, but ``read_current`` leaves them out.  Digests are noted after the
+    rows, so after a crash the next run writes the same days again."""
+    spark = df.sparkSession
+    staged = work_dir(spark, "changed-days")
+    df.write.mode("overwrite").parquet(staged)
+    df = spark.read.schema(df.schema).parquet(staged)
+    before = stored_digests(spark, root)
+    versions = before.agg(F.max("version")).first()[0]
+    new = day_digests(df).alias("new").join(before.alias("old"), "day", "full").where(
+        ~F.col("new.digest").eqNullSafe(F.col("old.digest")) | ~F.col("new.rows").eqNullSafe(F.col("old.rows")))
+    changed = new.select("day", F.coalesce("new.rows", F.lit(0)).alias("rows"), "new.digest").collect()  # a row per day
+    if changed:
+        days = [r.day for r in changed if r.rows]
+        if days:
+            write_days(df if versions is None else df.where(F.to_date("timestamp").isin(days)), root)
+        noted = [(r.day, r.rows, r.digest, 0 if versions is None else versions + 1) for r in changed]
+        spark.createDataFrame(noted, DIGESTS).coalesce(1).write.mode("append").parquet(f"{root}/_digests")
+    return spark.createDataFrame([(r.day, r.rows) for r in changed], "day date, rows long")
+
+
+def read_current(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
+    """The rows that ``write_changed_days`` last stored."""
+    days = [r.day for r in stored_digests(spark, root).select("day").collect()]
+    return read_days(spark, root, schema).where(partition_day().isin(days)).select(*schema.fieldNames())
+
+
 def exists(spark: SparkSession, root: str) -> bool:
     """Whether a lake root holds data.  Only a missing path means 'not stored'."""
     if "://" not in root or root.startswith("file:"):

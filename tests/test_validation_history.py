@@ -26,11 +26,11 @@ def test_market_rules(spark):
         (T, -20.0, "DE_LU", "EUR_MWH", "DE-LU", 6, T),                      # negative price is allowed
         (T, None, "DE_LU", "EUR_MWH", "A", 7, T),                           # bad_region (price outside DE-LU)
     ], schemas.MARKET_READINGS)
-    valid, bad = validation.validate_market_rows(rows, cat, areas)
-    got = sorted((r.ingest_seq, r.reason) for r in bad.collect())
+    flagged = validation.flag_market_rows(rows, cat, areas)
+    got = sorted((r.ingest_seq, r.reason) for r in validation.quarantine(flagged).collect())
     assert got == [(2, "nan_value"), (3, "negative_value"), (3, "off_hour"), (4, "unknown_signal"),
                    (5, "bad_region"), (5, "unit_mismatch"), (7, "bad_region")]
-    assert sorted(r.ingest_seq for r in valid.collect()) == [1, 6]
+    assert sorted(r.ingest_seq for r in validation.valid(flagged).collect()) == [1, 6]
 
 
 def test_weather_rules(spark):
@@ -43,7 +43,7 @@ def test_weather_rules(spark):
         (T, "s2", "extra", None, "x", 5, T),
         (T, "s1", "shortwave_radiation", float("nan"), "W/m²", 6, T),
     ], schemas.WEATHER_READINGS)
-    _, bad = validation.validate_weather_rows(rows, sites)
+    bad = validation.quarantine(validation.flag_weather_rows(rows, sites))
     got = sorted((r.ingest_seq, r.reason) for r in bad.collect())
     assert got == [(2, "out_of_range"), (3, "missing_unit"), (4, "unit_mismatch"), (5, "unknown_location"),
                    (5, "unknown_variable"), (6, "nan_value")]
