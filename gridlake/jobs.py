@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from gridlake import catalog, session
 from gridlake.functions import calendar as cal
-from gridlake.operators import analytics, decode, marts, revisions, staging
+from gridlake.operators import analytics, decode, history, marts, revisions, sales, staging
 from gridlake.sources.tables import Tables
 
 
@@ -300,6 +300,50 @@ def consumption_profile(spark, root) -> DataFrame:
     return analytics.consumption_profile(Model(spark, root).current)
 
 
+def capture_prices(spark, root) -> DataFrame:
+    m = Model(spark, root)
+    return sales.capture_prices(m.stg_generation, m.prices, m.t.market_areas)
+
+
+def area_energy_balance(spark, root) -> DataFrame:
+    m = Model(spark, root)
+    return sales.area_energy_balance(m.fct_energy_generation, m.current)
+
+
+def price_drivers(spark, root) -> DataFrame:
+    m = Model(spark, root)
+    return sales.price_drivers(m.fct_energy_generation, m.current, m.prices, m.t.market_areas)
+
+
+# --- published values and forecasts over time --------------------------------
+
+def revision_profile(spark, root) -> DataFrame:
+    t = Model(spark, root).t
+    return history.revision_profile(decode.series_decode(t.market_chunks), t.signal_catalog)
+
+
+def value_versions(spark, root, versions_root: str | None = None) -> DataFrame:
+    """Save every version of every published value as a table and return it."""
+    t = Model(spark, root).t
+    versions = history.value_versions(decode.series_decode(t.market_chunks), t.signal_catalog)
+    return _materialize(spark, versions, versions_root or session.work_dir(spark, "value-versions"))
+
+
+def weather_forecast_skill(spark, root) -> DataFrame:
+    return history.weather_forecast_skill(decode.weather_rows(Model(spark, root).t.weather_responses))
+
+
+def price_forecast_history(spark, root, scored_root: str | None = None) -> DataFrame:
+    """Save every scored price forecast and return the errors by model and age."""
+    from gridlake import schemas
+    from gridlake.sources.tables import table_path
+    m = Model(spark, root)
+    forecasts = spark.read.schema(schemas.PRICE_FORECASTS).parquet(table_path(root, "price_forecasts"))
+    scored = history.scored_price_forecasts(forecasts, m.t.training_runs, m.stg_prices)
+    return history.price_forecast_history(
+        _materialize(spark, scored, scored_root or session.work_dir(spark, "scored-price-forecasts")))
+
+
 # --- decoding --------------------------------------------------------------
 
 def chunk_index_scan(spark, root) -> DataFrame:

@@ -7,7 +7,7 @@ the operators they check; this module only gathers them by query name.
 
 from __future__ import annotations
 
-from gridlake.operators import analytics, forecast, marts, quality, revisions, staging
+from gridlake.operators import analytics, forecast, history, marts, quality, revisions, sales, staging
 
 ORACLES: dict[str, str] = {
     "upsert_revisions": revisions.UPSERT_REVISIONS_SQL,
@@ -38,5 +38,9 @@ ORACLES: dict[str, str] = {
     "series_gaps": quality.SERIES_GAPS_SQL,
     "check_freshness": quality.CHECK_FRESHNESS_SQL,
     "model_history": quality.MODEL_HISTORY_SQL,
+    "price_forecast_history": history.PRICE_FORECAST_HISTORY_SQL,
+    "capture_prices": sales.CAPTURE_PRICES_SQL,
+    "area_energy_balance": sales.AREA_ENERGY_BALANCE_SQL,
+    "price_drivers": sales.PRICE_DRIVERS_SQL,
     "forecast_metrics": forecast.FORECAST_METRICS_SQL,
 }

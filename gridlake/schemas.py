@@ -100,6 +100,14 @@ TRAINING_RUNS = T.StructType([
     T.StructField("status", T.StringType()),
 ])
 
+PRICE_FORECASTS = T.StructType([
+    T.StructField("forecast_id", T.LongType()),
+    T.StructField("run_id", T.LongType()),
+    T.StructField("target_day", T.DateType()),
+    T.StructField("forecast_at", T.TimestampType()),
+    T.StructField("predicted_price", T.DoubleType()),
+])
+
 TABLES = {
     "signal_catalog": SIGNAL_CATALOG,
     "market_areas": MARKET_AREAS,

@@ -79,7 +79,7 @@ def duck(root: str) -> duckdb.DuckDBPyConnection:
     """DuckDB connection with one view per table of a folder."""
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for name in schemas.TABLES:
+    for name in (*schemas.TABLES, "price_forecasts"):
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{root}/{name}.parquet')")
     return con
 
