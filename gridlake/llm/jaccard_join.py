@@ -148,58 +148,51 @@ def distinct_texts(docs: DataFrame) -> DataFrame:
                     .groupBy("node").agg(F.first("text").alias("text")), "texts", "node")
 
 
-def segmented(texts: DataFrame, words: int, percent: int) -> DataFrame:
-    """Store ``node, size, needed, share, signatures`` per text and size band.
+def text_facts(texts: DataFrame, words: int, percent: int) -> tuple[DataFrame, np.ndarray]:
+    """``node, size, share`` per text, and how common segments are in ``COUNTERS`` counters over all texts.
 
-    A text without words has one row without signatures.
+    ``share`` is the least number of index entries that a similar text shares, 0 for a text without
+    words.  Both come from one pass.  Signatures are not stored, as they take more room than the texts and are quickly
+    derived again.  Spark's driver receives the counters of common segments.
     """
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        counts = np.zeros(COUNTERS, np.int64)
         for batch in batches:
             rows = []
             for node, text in zip(batch["node"], batch["text"]):
-                grams = shingles(text, words)
-                rows += [(node, len(grams), needed, share, found.tobytes())
-                         for found, needed, share in segments(grams, percent)] or [(node, 0, 0, 0, b"")]
-            yield pd.DataFrame(rows, columns=["node", "size", "needed", "share", "signatures"])
-
-    schema = "node long, size long, needed int, share int, signatures binary"
-    return stored(texts.mapInPandas(cut, schema), "segments")
-
-
-def segment_frequencies(table: DataFrame) -> np.ndarray:
-    """How common segments are, in ``COUNTERS`` counters over all texts; the driver receives the common ones."""
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts = np.zeros(COUNTERS, np.int64)
-        for batch in batches:
-            found = np.frombuffer(b"".join(batch["signatures"]), np.uint64)
-            counts += np.bincount(_counter(found), minlength=COUNTERS)
+                grams, shares = shingles(text, words), []
+                for found, _, share in segments(grams, percent):
+                    np.add.at(counts, _counter(found), 1)
+                    shares.append(share)
+                rows.append((node, len(grams), min(shares, default=0)))
+            yield pd.DataFrame(rows, columns=["node", "size", "share"]).assign(counter=None, n=None)
         common = np.flatnonzero(counts >= COMMON + 2 * counts.mean())
-        yield pd.DataFrame({"counter": common, "n": counts[common]})
+        yield pd.DataFrame({"node": None, "size": None, "share": None, "counter": common, "n": counts[common]})
 
-    rows = (table.select("signatures").mapInPandas(count, "counter long, n long")
-            .groupBy("counter").agg(F.sum("n").alias("n")).toPandas())
+    found = stored(texts.mapInPandas(cut, "node long, size long, share int, counter long, n long"), "facts")
+    rows = found.where("counter IS NOT NULL").groupBy("counter").agg(F.sum("n").alias("n")).toPandas()
     counts = np.zeros(COUNTERS, np.int64)
     counts[rows["counter"].astype(int)] = rows["n"]
-    return counts
+    return found.where("node IS NOT NULL").select("node", "size", "share"), counts
 
 
-def index_entries(table: DataFrame, frequencies: np.ndarray) -> DataFrame:
+def index_entries(texts: DataFrame, frequencies: np.ndarray, words: int, percent: int) -> DataFrame:
     """``signature, node`` for the cheapest segments of each text that its band needs."""
-    shared = table.sparkSession.sparkContext.broadcast(frequencies)  # COUNTERS numbers
+    shared = texts.sparkSession.sparkContext.broadcast(frequencies)  # COUNTERS numbers
 
     def index(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             nodes, signatures = [], []
-            for node, needed, found in zip(batch["node"], batch["needed"], batch["signatures"]):
-                found = np.frombuffer(found, np.uint64)
-                if len(found) > needed:
-                    found = found[np.lexsort((found, shared.value[_counter(found)]))[:needed]]
-                nodes.append(np.full(len(found), node, np.int64))
-                signatures.append(found.view(np.int64))
+            for node, text in zip(batch["node"], batch["text"]):
+                for found, needed, _ in segments(shingles(text, words), percent):
+                    if len(found) > needed:
+                        found = found[np.lexsort((found, shared.value[_counter(found)]))[:needed]]
+                    nodes.append(np.full(len(found), node, np.int64))
+                    signatures.append(found.view(np.int64))
             if nodes:
                 yield pd.DataFrame({"signature": np.concatenate(signatures), "node": np.concatenate(nodes)})
 
-    return table.select("node", "needed", "signatures").mapInPandas(index, "signature long, node long")
+    return texts.mapInPandas(index, "signature long, node long")
 
 
 def verify_pairs(texts: DataFrame, pairs: DataFrame, words: int, percent: int) -> DataFrame:
@@ -249,47 +242,40 @@ def _still_open(entries: DataFrame, component: DataFrame) -> DataFrame:
     return stored(placed.join(apart, "signature"), "open-entries")
 
 
-def sketch(grams: np.ndarray) -> bytes:
-    """For each class of n-grams, whether the set has an odd number of them; about a bit per n-gram.
+def sketch(grams: np.ndarray) -> np.ndarray:
+    """For each of ``SKETCH`` classes of n-grams, whether the set has an odd number of them, as packed bits.
 
     Two sketches differ in no more bits than their sets differ in n-grams.
     """
-    classes = max(SKETCH, 1 << len(grams).bit_length())
-    return np.packbits(np.bincount((grams % np.uint64(classes)).astype(np.int64), minlength=classes) & 1).tobytes()
-
-
-def fold(sketch: bytes, size: int) -> np.ndarray:
-    """The sketch of the same set with ``size`` bytes."""
-    return np.bitwise_xor.reduce(np.frombuffer(sketch, np.uint8).reshape(-1, size), axis=0)
-
-
-def may_link(one: bytes, other: bytes, most: int) -> bool:
-    """False if the sketches prove that the sets differ in more than ``most`` n-grams."""
-    size = min(len(one), len(other))
-    return int(np.bitwise_count(fold(one, size) ^ fold(other, size)).sum(dtype=np.int64)) <= most
+    odd = np.bincount((grams % np.uint64(SKETCH)).astype(np.int64), minlength=SKETCH) & 1
+    return np.packbits(odd).view(np.uint64)
 
 
 def _sketched(texts: DataFrame, words: int) -> DataFrame:
-    """``node, size, sketch, short`` for ``node, text``; ``short`` is the sketch folded to ``SKETCH`` bits."""
+    """``node, size, sketch`` for ``node, text``."""
     def draw(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            rows = []
-            for node, text in zip(batch["node"], batch["text"]):
-                grams = shingles(text, words)
-                drawn = sketch(grams)
-                rows.append((node, len(grams), drawn, fold(drawn, SKETCH // 8).tobytes()))
-            yield pd.DataFrame(rows, columns=["node", "size", "sketch", "short"])
+            sets = [shingles(text, words) for text in batch["text"]]
+            yield pd.DataFrame({"node": batch["node"], "size": [len(grams) for grams in sets],
+                                "sketch": [sketch(grams).tobytes() for grams in sets]})
+
+    return texts.mapInPandas(draw, "node long, size long, sketch binary")
 
-    return texts.mapInPandas(draw, "node long, size long, sketch binary, short binary")
 
+def _may_link(bits: np.ndarray, sizes: np.ndarray, a: np.ndarray, b: np.ndarray, percent: int) -> np.ndarray:
+    """Whether sizes and sketches allow a link between the sets ``a`` and ``b``."""
+    fits = 100 * np.minimum(sizes[a], sizes[b]) >= percent * np.maximum(sizes[a], sizes[b])
+    apart = np.bitwise_count(bits[a] ^ bits[b]).sum(axis=-1, dtype=np.int64)
+    return fits & (apart <= difference(sizes[a], sizes[b], percent))
 
-def sketch_pairs(entries: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
-    """Distinct pairs ``a, b`` that share an entry, are in different components and may be linked by their sketches.
 
-    The texts of an entry are compared by their short sketches inside a task, and only
-    pairs that pass become rows.  Where both texts are longer than a short sketch can tell apart, the whole sketches
-    then thin these out.  An entry of more than ``BLOCK`` texts is split
-    into blocks, and every two blocks are compared in a cell of their own.
+def near_groups(entries: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
+    """``group, node, component``: texts that may be linked across components, directly or through others of their group.
+
+    The texts of an entry are compared by sketches inside a task, which returns a row per text
+    however many partners it has.  A group is named after its texts, so one that
+    several entries find is returned once.  An entry of more than ``BLOCK`` texts is
+    split into blocks, and every two blocks are compared in a cell of their own.
     """
     blocks = entries.groupBy("signature").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
     block = F.pmod(F.xxhash64("node"), F.col("blocks"))
@@ -302,58 +288,93 @@ def sketch_pairs(entries: DataFrame, sketches: DataFrame, percent: int) -> DataF
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values("cell")
         cell, node, component, size = (rows[c].to_numpy() for c in ("cell", "node", "component", "size"))
-        bits = np.frombuffer(b"".join(rows["short"]), np.uint64).reshape(len(rows), -1)
-        one, step, found = np.arange(len(rows)), 1, [np.empty((0, 3), np.int64)]
+        bits = np.frombuffer(b"".join(rows["sketch"]), np.uint64).reshape(len(rows), -1)
+        one, step, found = np.arange(len(rows)), 1, [np.empty((2, 0), np.int64)]
         while len(one):
             one = one[one + step < len(rows)]
             one = one[cell[one] == cell[one + step]]
             a = one[component[one] != component[one + step]]
-            b = a + step
-            fits = 100 * np.minimum(size[a], size[b]) >= percent * np.maximum(size[a], size[b])
-            a, b = a[fits], b[fits]
-            apart = np.bitwise_count(bits[a] ^ bits[b]).sum(axis=1, dtype=np.int64)
-            near = apart <= difference(size[a], size[b], percent)
-            a, b = a[near], b[near]
-            found.append(np.stack([np.minimum(node[a], node[b]), np.maximum(node[a], node[b]),
-                                   np.minimum(size[a], size[b]) >= SKETCH], axis=1))
+            a = a[_may_link(bits, size, a, a + step, percent)]
+            found.append(np.stack([a, a + step]))
             step += 1
-        pairs = np.unique(np.concatenate(found), axis=0)
-        return pd.DataFrame({"a": pairs[:, 0], "b": pairs[:, 1], "long": pairs[:, 2] == 1})
-
-    @F.pandas_udf("boolean")
-    def close(one: pd.Series, size_one: pd.Series, other: pd.Series, size_other: pd.Series) -> pd.Series:
-        most = difference(size_one, size_other, percent)
-        return pd.Series([may_link(*pair) for pair in zip(one, other, most)], dtype=bool)
-
-    pairs = stored(cells.join(sketches.drop("sketch"), "node").withColumn("task", F.pmod("cell", F.lit(tasks)))
-                   .groupBy("task").applyInPandas(compare, "a long, b long, long boolean").distinct(), "near-pairs")
-    of_a, of_b = (sketches.select(F.col("node").alias(side), F.struct("sketch", "size").alias(f"of_{side}")) for side in "ab")
-    thinned = (pairs.where("long").join(of_a, "a").join(of_b, "b")
-               .where(close("of_a.sketch", "of_a.size", "of_b.sketch", "of_b.size")))
-    return pairs.where("not long").select("a", "b").union(thinned.select("a", "b"))
-
-
-def similar_texts(texts: DataFrame, table: DataFrame, words: int, percent: int) -> DataFrame:
-    """``node, component`` for all texts (``node, text``) that are linked with another; ``table`` is that of ``segmented``.
+        a, b = np.concatenate(found, axis=1)
+        group = np.arange(len(rows))
+        while (group[a] != group[b]).any():
+            low = np.minimum(group[a], group[b])
+            np.minimum.at(group, a, low)
+            np.minimum.at(group, b, low)
+        members = np.unique(np.concatenate([a, b]))
+        names = np.zeros(len(rows), np.uint64)
+        np.add.at(names, group[members], _mix(node[members].view(np.uint64)))
+        return pd.DataFrame({"group": names[group[members]].view(np.int64), "node": node[members],
+                             "component": component[members]})
+
+    return (cells.join(sketches, "node").withColumn("task", F.pmod("cell", F.lit(tasks))).groupBy("task")
+            .applyInPandas(compare, "group long, node long, component long").distinct())
+
+
+def links_in_groups(texts: DataFrame, groups: DataFrame, words: int, percent: int) -> DataFrame:
+    """Links ``a, b`` that join all similar texts of each group; pairs that are joined already are not compared.
+
+    The n-grams of a group's texts meet in one task, so a group returns fewer links than it has texts.
+    """
+    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            yield batch.assign(grams=[shingles(text, words).tobytes() for text in batch["text"]]).drop(columns="text")
+
+    def verify(rows: pd.DataFrame) -> pd.DataFrame:
+        node, component = rows["node"].to_numpy(), rows["component"].to_numpy().copy()
+        sets = [np.frombuffer(grams, np.uint64) for grams in rows["grams"]]
+        sizes, bits = np.array([len(grams) for grams in sets]), np.stack([sketch(grams) for grams in sets])
+        links = []
+        for a in range(len(rows)):
+            rest = np.arange(a + 1, len(rows))
+            for b in rest[_may_link(bits, sizes, np.full(len(rest), a), rest, percent)]:
+                if component[a] != component[b]:
+                    both = len(np.intersect1d(sets[a], sets[b], assume_unique=True))
+                    if both and 100 * both >= percent * (sizes[a] + sizes[b] - both):
+                        links.append((node[a], node[b]))
+                        component[component == component[b]] = component[a]
+        return pd.DataFrame(links, columns=["a", "b"], dtype=np.int64)
+
+    grams = "group long, node long, component long, grams binary"
+    return (texts.join(groups, "node").select("group", "node", "component", "text").mapInPandas(cut, grams)
+            .groupBy("group").applyInPandas(verify, "a long, b long"))
+
+
+def similar_texts(texts: DataFrame, facts: DataFrame, frequencies: np.ndarray, words: int, percent: int) -> DataFrame:
+    """``node, component`` for all texts (``node, text``) that are linked with another; the rest is from ``text_facts``.
 
     Every text is first compared with one other of each index entry, which joins
     most groups of near copies.  Texts that share entries but are still in
     different components are then compared by sketches, and those that pass in full.
     """
-    entries = index_entries(table, segment_frequencies(table))
+    entries = index_entries(texts, frequencies, words, percent)
     first = stored(entries.groupBy("signature").agg(F.min("node").alias("first"), F.max("node").alias("last"))
                    .where("first < last").select("signature", "first"), "signatures")
     shared = stored(entries.join(first, "signature").distinct(), "shared-entries")
-    facts = stored(table.join(shared.select("node").distinct(), "node", "left_semi").groupBy("node")
-                   .agg(F.max("size").alias("size"), F.min("share").alias("share")), "facts")
+    found = stored(facts.join(shared.select("node").distinct(), "node", "left_semi"), "shared-facts")
     tried = stored(_candidates(shared.where("first < node").select(F.col("first").alias("a"), F.col("node").alias("b")),
-                               facts, percent), "first-pairs")
+                               found, percent), "first-pairs")
     links = stored(verify_pairs(texts, tried, words, percent), "first-links")
     unsettled = _still_open(shared, connected_components(links))
     sketches = stored(_sketched(
         texts.join(unsettled.select("node").distinct(), "node", "left_semi"), words), "sketches")
-    rest = stored(sketch_pairs(unsettled, sketches, percent).join(tried, ["a", "b"], "left_anti"), "other-pairs")
-    return connected_components(links.union(stored(verify_pairs(texts, rest, words, percent), "other-links")))
+    groups = stored(near_groups(unsettled, sketches, percent), "near-groups")
+    return connected_components(links.union(stored(links_in_groups(texts, groups, words, percent), "other-links")))
+
+
+def text_components(docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """Store ``doc_id, node, n_shingles, component`` for every row of ``docs``; the last is a text's own hash if it is alone."""
+    with temporary_tables(docs.sparkSession):
+        texts = distinct_texts(docs)
+        facts, frequencies = text_facts(texts, words, percent)
+        component = stored(similar_texts(texts, facts, frequencies, words, percent), "components")
+        return stored(docs.select("doc_id", F.when(F.col("text").isNotNull(), F.xxhash64("text")).alias("node"))
+                      .join(facts.select("node", F.col("size").alias("n_shingles")), "node", "left")
+                      .join(component, "node", "left")
+                      .select("doc_id", "node", F.coalesce("n_shingles", F.lit(0)).alias("n_shingles"),
+                              F.coalesce("component", "node").alias("component")), "nodes", keep=True)
 
 
 def jaccard_components(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -364,15 +385,7 @@ def jaccard_components(docs: DataFrame, words: int = 5, percent: int = 80) -> Da
     ``doc_id`` reachable by links.  Documents that are null, empty or without words
     link with nothing and are their own component.
     """
-    with temporary_tables(docs.sparkSession):
-        texts = distinct_texts(docs)
-        table = segmented(texts, words, percent)
-        component = stored(similar_texts(texts, table, words, percent), "components")
-        sizes = table.groupBy("node").agg(F.max("size").alias("n_shingles"))
-        nodes = stored(docs.select("doc_id", F.when(F.col("text").isNotNull(), F.xxhash64("text")).alias("node"))
-                       .join(sizes, "node", "left").join(component, "node", "left")
-                       .select("doc_id", F.coalesce("n_shingles", F.lit(0)).alias("n_shingles"),
-                               F.coalesce("component", "node").alias("component")), "nodes", keep=True)
+    nodes = text_components(docs, words, percent)
     linked = nodes.where("n_shingles > 0")
     smallest = linked.groupBy("component").agg(F.min("doc_id").alias("component_id"))
     alone = nodes.where("n_shingles = 0").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"))
@@ -380,14 +393,17 @@ def jaccard_components(docs: DataFrame, words: int = 5, percent: int = 80) -> Da
 
 
 def keep_one(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
-    """``docs`` with one row of each component: that of its smallest ``doc_id``; columns stay.
+    """``docs`` with one row of each component: that of its smallest ``doc_id``, then text hash; columns stay.
 
-    Of repeated ids and rows one stays.  Rows without words or with a null id are all kept.
+    An id that repeats with texts that are not alike keeps a row for each; of rows with equal id
+    and text one stays.  Rows without words or with a null id are all kept.
     """
-    chosen = (jaccard_components(docs.select("doc_id", "text"), words, percent)
-              .where("doc_id <> component_id").select("doc_id").distinct())
-    known = docs.where("doc_id is not null").join(chosen, "doc_id", "left_anti").dropDuplicates(["doc_id"])
-    return known.select(*docs.columns).union(docs.where("doc_id is null"))
+    nodes = text_components(docs.select("doc_id", "text"), words, percent).where("n_shingles > 0 AND doc_id IS NOT NULL")
+    kept = nodes.groupBy("component").agg(F.min(F.struct("doc_id", F.col("node").alias("_node"))).alias("kept")).select("kept.*")
+    once = (docs.withColumn("_node", F.xxhash64("text")).join(kept, ["doc_id", "_node"], "left_semi")
+            .dropDuplicates(["doc_id", "_node"]).select(*docs.columns))
+    has_words = F.coalesce(F.col("text"), F.lit("")).rlike("[^ \\t-\\r]")
+    return once.union(docs.where(F.col("doc_id").isNull() | ~has_words))
 
 
 def similar_documents(spark: SparkSession, root: str) -> DataFrame:

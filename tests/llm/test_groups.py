@@ -124,36 +124,39 @@ def test_jaccard_components_match_all_pairs(spark, words, percent):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in rows} == {i: (len(sets[i]), want[i]) for i in texts}
 
 
-def test_sketches_never_hide_a_link_and_split_entries_keep_all_pairs(spark, monkeypatch):
+def test_sketches_never_hide_a_link():
     draw = np.random.default_rng(4)
     for size in (1, 40, 3000):
         one = np.unique(draw.integers(0, 2 ** 63, size, dtype=np.uint64))
         other = np.unique(np.concatenate([one[size // 9:], draw.integers(0, 2 ** 63, size // 5, dtype=np.uint64)]))
-        apart = len(np.setxor1d(one, other))
-        assert jaccard_join.may_link(jaccard_join.sketch(one), jaccard_join.sketch(other), apart)
+        bits = np.bitwise_count(jaccard_join.sketch(one) ^ jaccard_join.sketch(other)).sum(dtype=int)
+        assert bits <= len(np.setxor1d(one, other))
+
+
+def test_texts_of_a_split_entry_are_linked_in_groups(spark, monkeypatch):
     monkeypatch.setattr(jaccard_join, "BLOCK", 3)
-    rows = []
-    for size in (50, 5000):  # the whole sketch of the larger set is longer than the short one
-        bits = jaccard_join.sketch(draw.integers(0, 2 ** 63, size, dtype=np.uint64))
-        short = jaccard_join.fold(bits, jaccard_join.SKETCH // 8).tobytes()
-        rows += [(len(rows) + n, size, bytearray(bits), bytearray(short)) for n in range(12)]
-    entries = spark.createDataFrame([(7, n, n) for n in range(24)], "signature long, node long, component long")
-    sketches = spark.createDataFrame(rows, "node long, size long, sketch binary, short binary")
-    pairs = {(r.a, r.b) for r in jaccard_join.sketch_pairs(entries, sketches, 85).collect()}
-    assert pairs == {(a, b) for b in range(24) for a in range(b) if a // 12 == b // 12}
-
-
-def test_long_texts_that_only_the_whole_sketch_tells_apart(spark):
-    draw = np.random.default_rng(6)
-    one = draw.integers(0, 2 ** 63, 4000, dtype=np.uint64)
-    sets = [one, np.concatenate([one[:3900], draw.integers(0, 2 ** 63, 100, dtype=np.uint64)]),
-            draw.integers(0, 2 ** 63, 4000, dtype=np.uint64)]
-    drawn = [jaccard_join.sketch(s) for s in sets]
-    sketches = spark.createDataFrame(
-        [(i, 4000, bytearray(d), bytearray(jaccard_join.fold(d, jaccard_join.SKETCH // 8).tobytes()))
-         for i, d in enumerate(drawn)], "node long, size long, sketch binary, short binary")
-    entries = spark.createDataFrame([(7, n, n) for n in range(3)], "signature long, node long, component long")
-    assert [tuple(r) for r in jaccard_join.sketch_pairs(entries, sketches, 85).collect()] == [(0, 1)]
+    draw = random.Random(5)
+    texts = []
+    for kind in range(3):  # 12 texts alike, 12 others alike, 12 that share half of their words
+        base = [f"w{draw.randrange(10 ** 6)}" for _ in range(200)]
+        texts += [" ".join(base[:190 if kind < 2 else 100] + [f"n{draw.randrange(10 ** 6)}" for _ in range(10 if kind < 2 else 100)])
+                  for _ in range(12)]
+    frame = spark.createDataFrame(list(enumerate(texts)), "node long, text string")
+    entries = spark.createDataFrame([(e, n, n) for n in range(36) for e in (7, 8)], "signature long, node long, component long")
+    groups = jaccard_join.near_groups(entries, jaccard_join._sketched(frame, 1), 85).persist()
+    assert {r.node for r in groups.collect()} == set(range(24))
+    links = jaccard_join.links_in_groups(frame, groups, 1, 85)
+    assert links.count() < groups.count()
+    found = {r.node: r.component for r in jaccard_join.connected_components(links).collect()}
+    assert found == {n: n // 12 * 12 for n in range(24)}
+
+
+def test_keep_one_of_rows_with_repeated_ids(spark):
+    text = " ".join(f"w{n}" for n in range(60))
+    rows = [(1, text, "a"), (1, "quite another text", "b"), (2, text + " end", "c"), (2, "a third text", "d"),
+            (3, "a third text", "e"), (4, "alone", "f"), (4, "alone", "f"), (5, None, "g"), (5, " ", "h"), (None, text, "i")]
+    kept = jaccard_join.keep_one(spark.createDataFrame(rows, "doc_id long, text string, component string")).collect()
+    assert sorted(r.component for r in kept) == ["a", "b", "d", "f", "g", "h", "i"]
 
 
 def test_sets_crowded_into_few_segments_still_share_an_entry():
