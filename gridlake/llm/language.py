@@ -25,7 +25,7 @@ BATCH = 256
 
 @lru_cache(maxsize=1)
 def _letter_codes() -> np.ndarray:
-    """The letter code of each code point below 65536; letters beyond count as other letters."""
+    """The letter code of each code point below 65536."""
     codes = np.zeros(65536, np.uint16)
     for point in range(65536):
         letter = chr(point).lower()[:1]
@@ -46,6 +46,8 @@ def trigrams(text: str | None) -> tuple[np.ndarray, np.ndarray]:
     """Distinct trigram codes of a text and their counts; empty for a text without letters."""
     points = np.frombuffer((text or "").encode("utf-32-le", "surrogatepass"), np.uint32)
     codes = _letter_codes()[np.minimum(points, 65535)]
+    for place in np.flatnonzero(points > 65535):  # rare scripts: letters there count as other letters too
+        codes[place] = 27 + points[place] % 13 if chr(points[place]).isalpha() else 0
     codes = np.concatenate([[0], codes, [0]]).astype(np.int32)
     codes = codes[np.concatenate([[True], (codes[1:] > 0) | (codes[:-1] > 0)])]
     if len(codes) < 3:

@@ -23,7 +23,7 @@ OTHERS = "(others)"
 def volume_weights(docs: DataFrame, exponent: float = 0.7) -> dict[str, float]:
     """A weight for every source: characters to the power ``exponent``, so small ones gain.
 
-    Rows without a source are one further group, ``(others)``.
+    Rows without a source are one further group, ``(others)``.  An empty table has no weights.
     """
     sizes = docs.groupBy(F.coalesce("source", F.lit(OTHERS)).alias("source")).agg(F.sum(_size()).alias("chars"))
     return {source: chars ** exponent for source, chars in sizes.orderBy("source").collect()}
@@ -77,16 +77,17 @@ def place_documents(docs: DataFrame, weights: dict[str, float], block_chars: int
     order.  Their running volume is summed within small hash buckets and then
     over the buckets' totals, so no task holds a whole source.  Sources without
     a weight join ``(others)``, or the first weighted source if that has none.
-    ``share`` is the source's part of all slots.
+    ``share`` is the source's part of all slots.  An empty table gives no rows.
     """
     spark = docs.sparkSession
+    weights = weights or {OTHERS: 1.0}
     spare = OTHERS if weights.get(OTHERS, 0) > 0 else min(n for n, w in weights.items() if w > 0)
     total = sum(w for w in weights.values() if w > 0)
     shares = F.broadcast(spark.createDataFrame(  # the driver holds the weights anyway
         [(n, w / total) for n, w in weights.items() if w > 0], "mix string, share double"))
     named = shares.select(F.col("mix").alias("source"), "mix")
     keyed = stored(
-        docs.join(F.broadcast(named), "source", "left")
+        docs.select("doc_id", "source", "text").join(F.broadcast(named), "source", "left")
         .select("doc_id", "source", F.coalesce("mix", F.lit(spare)).alias("mix"),
                 F.xxhash64("doc_id", "text").alias("row_key"), _size().alias("chars"))
         .groupBy("doc_id", "source", "mix", "row_key", "chars").agg(F.count("*").alias("copies"))

@@ -9,7 +9,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from gridlake.llm.common import stored, table
-from gridlake.llm.vocabulary import END_OF_TEXT, load_encoding, tokenizer_folder
+from gridlake.llm.vocabulary import token_ids, tokenizer_folder
 
 SEQUENCE = 1024
 GROUP = 4096
@@ -22,18 +22,17 @@ def token_pieces(docs: DataFrame, vocabulary: str | None = None, sequence: int =
 
     ``token_ids`` holds a piece's ids as little-endian unsigned 32-bit numbers,
     ``start`` the number of its document's tokens before it.  A null or empty
-    text is the single token 0.  With ``ordered``, ``file`` and ``row`` say where
+    text is the single token 0; very long texts are encoded whole.  With ``ordered``, ``file`` and ``row`` say where
     the document stands in the files that ``docs`` is read from.
     """
     folder = vocabulary or tokenizer_folder()
     place = {"file": "_metadata.file_name", "row": "_metadata.row_index"} if ordered else {}
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoding = load_encoding(folder)
         for batch in batches:
             rows = []
             for doc_id, text, *at in zip(*[batch[c] for c in batch]):
-                ids = np.append(encoding.encode_to_numpy(text or "", allowed_special={END_OF_TEXT}), 0).astype("<u4")
+                ids = np.append(token_ids(text or "", folder), 0).astype("<u4")
                 rows += [(doc_id, start, min(sequence, len(ids) - start), len(ids),
                           ids[start:start + sequence].tobytes(), *at) for start in range(0, len(ids), sequence)]
             out = pd.DataFrame(rows, columns=["doc_id", "start", "length", "doc_tokens", "token_ids", *place])

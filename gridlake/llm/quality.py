@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from gridlake.llm.common import held_out, table
 
 TRAINING_DOCUMENTS = 2500
-TRAINING_LINES = 40  # per document
+CHAIN = 40  # lines that training keeps in one chain; longer documents are several
 ACCEPT = 0.7
 LINE_FEATURES = 12
 
@@ -147,10 +147,10 @@ def fit_lines(examples: list[tuple[np.ndarray, np.ndarray, int]], steps: int = 2
                          np.zeros((2, 2)), (1.0, 0.0))
     lines = np.vstack([f for f, _, _ in examples])
     mean, scale = lines.mean(axis=0), lines.std(axis=0) + 1e-3
-    count = np.array([len(f) for f, _, _ in examples])
-    labels = np.array([q for _, _, q in examples])
-    padded = np.zeros((count.max(), len(examples), width + 1))
-    for row, (features, _, _) in enumerate(examples):
+    chains = [(f[start:start + CHAIN], q) for f, _, q in examples for start in range(0, len(f), CHAIN)]
+    count, labels = np.array([len(f) for f, _ in chains]), np.array([q for _, q in chains])
+    padded = np.zeros((count.max(), len(chains), width + 1))
+    for row, (features, _) in enumerate(chains):
         padded[:len(features), row, :-1] = (features - mean) / scale
         padded[:len(features), row, -1] = 1
     inside = np.arange(count.max())[:, None] < count[None, :]
@@ -165,6 +165,7 @@ def fit_lines(examples: list[tuple[np.ndarray, np.ndarray, int]], steps: int = 2
         change = _adam(change, states[1], (pairs - seen) / total + 1e-2 * change, step, 0.05)
     model = LineModel(mean, scale, weights, change, (1.0, 0.0))
     shares = _logit(np.array([_weighted(f, n, model) for f, n, _ in examples]))
+    labels = np.array([q for _, _, q in examples])
     slope, shift, states = np.array(1.0), np.array(0.0), [[0.0, 0.0], [0.0, 0.0]]
     for step in range(1, 1001):
         error = 1 / (1 + np.exp(-np.clip(slope * shares + shift, -500, 500))) - labels
@@ -177,8 +178,8 @@ def learn_quality(docs: DataFrame, labels: DataFrame, documents: int = TRAINING_
     """Fit the model on at most ``documents`` labelled documents, chosen by a hash of their id.
 
     ``labels`` has ``doc_id`` and ``quality`` (1 good, 0 bad); ids with
-    contradicting labels are left out.  Features are computed on the executors, for
-    at most ``TRAINING_LINES`` lines a document, and the driver fits the weights.
+    contradicting labels are left out.  Features of all their lines are computed on
+    the executors, and the driver fits the weights.
     """
     chosen = (labels.dropna(subset=["doc_id", "quality"]).groupBy("doc_id")
               .agg(F.min("quality").alias("quality"), F.max("quality").alias("_other"))
@@ -189,8 +190,7 @@ def learn_quality(docs: DataFrame, labels: DataFrame, documents: int = TRAINING_
             rows = []
             for text, quality in zip(batch["text"], batch["quality"]):
                 found, lengths = line_features(text)
-                rows.append((quality, found[:TRAINING_LINES].astype("<f4").tobytes(),
-                             lengths[:TRAINING_LINES].astype("<i8").tobytes()))
+                rows.append((quality, found.astype("<f4").tobytes(), lengths.astype("<i8").tobytes()))
             yield pd.DataFrame(rows, columns=["quality", "features", "lengths"])
 
     texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").dropDuplicates(["doc_id"])

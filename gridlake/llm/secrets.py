@@ -7,7 +7,8 @@ random key has no such words, so it takes a token for every character or two.
 from __future__ import annotations
 
 import re
-from itertools import accumulate, islice, takewhile
+from bisect import bisect_left
+from itertools import accumulate
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, functions as F
@@ -104,7 +105,8 @@ def find_secrets(text: str | None, vocabulary: str, chars_per_token: float = CHA
     for match in CANDIDATE.finditer(text):
         while place < len(patterns) and patterns[place][1] <= match.start():
             place += 1
-        taken = list(takewhile(lambda span: span[0] < match.end(), islice(patterns, place, None)))
+        last = bisect_left(patterns, (match.end(),), place)
+        taken = patterns[place:last]
         for start, end in _outside(*match.span(), taken):
             if re.search("[A-Za-z]", text[start:end]):
                 spans += [(start + s, start + e, "random") for s, e in _random_spans(text[start:end], vocabulary, chars_per_token)]

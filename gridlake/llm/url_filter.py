@@ -39,17 +39,24 @@ def address(url: Column) -> Column:
 
 
 def page_links(pages: DataFrame) -> DataFrame:
-    """``source_url, target_url`` of the canonical links and immediate redirects in the pages' HTML.
+    """``source_url, target_url`` of the canonical links and page redirects in the pages' HTML.
 
-    Absolute and root-relative targets are read; pages without such a tag, or
-    with null HTML or url, give no rows.
+    Targets may be absolute or relative to the page's scheme (``//host/path``), site or folder;
+    ``..`` is not resolved.  Fragments and other schemes such as ``mailto:`` lead to
+    no page.  Pages without such a tag, or with null HTML or url, give no rows.
     """
     tag = F.explode(F.regexp_extract_all("html", F.lit(r"(?i)<(?:link|meta)\b[^>]*>"), F.lit(0)))
     tags = pages.select("url", tag.alias("tag")).where(
         F.col("tag").rlike(r"""(?i)\b(rel\s*=\s*["']?canonical\b|http-equiv\s*=\s*["']?refresh\b)"""))
     target = F.trim(F.regexp_extract("tag", r"""(?i)\b(?:href\s*=\s*["']?|url\s*=\s*'?)([^"'>\s]+)""", 1))
     site = F.regexp_extract("url", r"^([^:/?#]*://[^/?#]*)", 1)
-    full = F.when(target.contains("://"), target).when(target.startswith("/"), F.concat(site, target))
+    path = url_path(F.col("url"))
+    folder = F.concat(site, F.when(path == "", "/").otherwise(F.regexp_replace(path, "[^/]*$", "")))
+    full = (F.when(target.rlike("^[^:/?#]+://"), target)
+            .when(target.startswith("//"), F.concat(F.regexp_extract("url", "^([^:/?#]*:)//", 1), target))
+            .when(target.startswith("/"), F.concat(site, target))
+            .when(target.startswith("?"), F.concat(site, path, target))
+            .when(~target.rlike("^(#|$|[A-Za-z][A-Za-z0-9+.-]*:)"), F.concat(folder, F.regexp_replace(target, r"^(\./)+", ""))))
     return tags.select(F.col("url").alias("source_url"), full.alias("target_url")).dropna()
 
 
