@@ -243,23 +243,31 @@ def _still_open(entries: DataFrame, component: DataFrame) -> DataFrame:
 
 
 def sketch(grams: np.ndarray) -> np.ndarray:
-    """For each of ``SKETCH`` classes of n-grams, whether the set has an odd number of them, as packed bits.
+    """For each class of n-grams, whether the set has an odd number of them, as packed bits; about a bit per n-gram.
 
     Two sketches differ in no more bits than their sets differ in n-grams.
     """
-    odd = np.bincount((grams % np.uint64(SKETCH)).astype(np.int64), minlength=SKETCH) & 1
+    classes = max(SKETCH, 1 << len(grams).bit_length())
+    odd = np.bincount((grams % np.uint64(classes)).astype(np.int64), minlength=classes) & 1
     return np.packbits(odd).view(np.uint64)
 
 
+def fold(sketch: np.ndarray, length: int) -> np.ndarray:
+    """The sketch of the same set in ``length`` numbers of 64 bits."""
+    return np.bitwise_xor.reduce(sketch.reshape(-1, length), axis=0)
+
+
 def _sketched(texts: DataFrame, words: int) -> DataFrame:
-    """``node, size, sketch`` for ``node, text``."""
+    """``node, size, whole, short`` for ``node, text``: the sketch, and the same folded to ``SKETCH`` bits."""
     def draw(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             sets = [shingles(text, words) for text in batch["text"]]
+            drawn = [sketch(grams) for grams in sets]
             yield pd.DataFrame({"node": batch["node"], "size": [len(grams) for grams in sets],
-                                "sketch": [sketch(grams).tobytes() for grams in sets]})
+                                "whole": [bits.tobytes() for bits in drawn],
+                                "short": [fold(bits, SKETCH // 64).tobytes() for bits in drawn]})
 
-    return texts.mapInPandas(draw, "node long, size long, sketch binary")
+    return texts.mapInPandas(draw, "node long, size long, whole binary, short binary")
 
 
 def _may_link(bits: np.ndarray, sizes: np.ndarray, a: np.ndarray, b: np.ndarray, percent: int) -> np.ndarray:
@@ -269,6 +277,23 @@ def _may_link(bits: np.ndarray, sizes: np.ndarray, a: np.ndarray, b: np.ndarray,
     return fits & (apart <= difference(sizes[a], sizes[b], percent))
 
 
+GROUPED = "group long, node long, component long"
+
+
+def _name_groups(rows: pd.DataFrame, a: np.ndarray, b: np.ndarray) -> pd.DataFrame:
+    """The rows that are in pairs ``a, b``, with a name for each group of rows that pairs connect, made from its nodes."""
+    group, node = np.arange(len(rows)), rows["node"].to_numpy()
+    while (group[a] != group[b]).any():
+        low = np.minimum(group[a], group[b])
+        np.minimum.at(group, a, low)
+        np.minimum.at(group, b, low)
+    members = np.unique(np.concatenate([a, b]))
+    names = np.zeros(len(rows), np.uint64)
+    np.add.at(names, group[members], _mix(node[members].view(np.uint64)))
+    return pd.DataFrame({"group": names[group[members]].view(np.int64), "node": node[members],
+                         "component": rows["component"].to_numpy()[members]})
+
+
 def near_groups(entries: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
     """``group, node, component``: texts that may be linked across components, directly or through others of their group.
 
@@ -287,8 +312,8 @@ def near_groups(entries: DataFrame, sketches: DataFrame, percent: int) -> DataFr
 
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values("cell")
-        cell, node, component, size = (rows[c].to_numpy() for c in ("cell", "node", "component", "size"))
-        bits = np.frombuffer(b"".join(rows["sketch"]), np.uint64).reshape(len(rows), -1)
+        cell, component, size = (rows[c].to_numpy() for c in ("cell", "component", "size"))
+        bits = np.frombuffer(b"".join(rows["short"]), np.uint64).reshape(len(rows), -1)
         one, step, found = np.arange(len(rows)), 1, [np.empty((2, 0), np.int64)]
         while len(one):
             one = one[one + step < len(rows)]
@@ -297,20 +322,31 @@ def near_groups(entries: DataFrame, sketches: DataFrame, percent: int) -> DataFr
             a = a[_may_link(bits, size, a, a + step, percent)]
             found.append(np.stack([a, a + step]))
             step += 1
-        a, b = np.concatenate(found, axis=1)
-        group = np.arange(len(rows))
-        while (group[a] != group[b]).any():
-            low = np.minimum(group[a], group[b])
-            np.minimum.at(group, a, low)
-            np.minimum.at(group, b, low)
-        members = np.unique(np.concatenate([a, b]))
-        names = np.zeros(len(rows), np.uint64)
-        np.add.at(names, group[members], _mix(node[members].view(np.uint64)))
-        return pd.DataFrame({"group": names[group[members]].view(np.int64), "node": node[members],
-                             "component": component[members]})
-
-    return (cells.join(sketches, "node").withColumn("task", F.pmod("cell", F.lit(tasks))).groupBy("task")
-            .applyInPandas(compare, "group long, node long, component long").distinct())
+        return _name_groups(rows, *np.concatenate(found, axis=1))
+
+    return (cells.join(sketches.drop("whole"), "node").withColumn("task", F.pmod("cell", F.lit(tasks))).groupBy("task")
+            .applyInPandas(compare, GROUPED).distinct())
+
+
+def thin_groups(groups: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
+    """The same as ``near_groups`` by whole sketches, which also tell long texts apart."""
+    def compare(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values("size")
+        component, size = rows["component"].to_numpy(), rows["size"].to_numpy()
+        drawn = [np.frombuffer(whole, np.uint64) for whole in rows["whole"]]
+        lengths = np.array([len(bits) for bits in drawn])
+        found = [np.empty((2, 0), np.int64)]
+        for length in np.unique(lengths):  # that of the smaller set of a pair
+            at = np.flatnonzero(lengths >= length)
+            bits = np.stack([fold(drawn[i], length) for i in at])
+            for place in np.flatnonzero(lengths[at] == length):
+                rest = np.arange(place + 1, len(at))
+                rest = rest[component[at[rest]] != component[at[place]]]
+                rest = rest[_may_link(bits, size[at], np.full(len(rest), place), rest, percent)]
+                found.append(np.stack([np.full(len(rest), at[place]), at[rest]]))
+        return _name_groups(rows, *np.concatenate(found, axis=1))
+
+    return groups.join(sketches.drop("short"), "node").groupBy("group").applyInPandas(compare, GROUPED).distinct()
 
 
 def links_in_groups(texts: DataFrame, groups: DataFrame, words: int, percent: int) -> DataFrame:
@@ -325,7 +361,8 @@ def links_in_groups(texts: DataFrame, groups: DataFrame, words: int, percent: in
     def verify(rows: pd.DataFrame) -> pd.DataFrame:
         node, component = rows["node"].to_numpy(), rows["component"].to_numpy().copy()
         sets = [np.frombuffer(grams, np.uint64) for grams in rows["grams"]]
-        sizes, bits = np.array([len(grams) for grams in sets]), np.stack([sketch(grams) for grams in sets])
+        sizes = np.array([len(grams) for grams in sets])
+        bits = np.stack([fold(sketch(grams), SKETCH // 64) for grams in sets])
         links = []
         for a in range(len(rows)):
             rest = np.arange(a + 1, len(rows))
@@ -337,8 +374,8 @@ def links_in_groups(texts: DataFrame, groups: DataFrame, words: int, percent: in
                         component[component == component[b]] = component[a]
         return pd.DataFrame(links, columns=["a", "b"], dtype=np.int64)
 
-    grams = "group long, node long, component long, grams binary"
-    return (texts.join(groups, "node").select("group", "node", "component", "text").mapInPandas(cut, grams)
+    return (texts.join(groups, "node").select("group", "node", "component", "text")
+            .mapInPandas(cut, f"{GROUPED}, grams binary")
             .groupBy("group").applyInPandas(verify, "a long, b long"))
 
 
@@ -360,7 +397,7 @@ def similar_texts(texts: DataFrame, facts: DataFrame, frequencies: np.ndarray, w
     unsettled = _still_open(shared, connected_components(links))
     sketches = stored(_sketched(
         texts.join(unsettled.select("node").distinct(), "node", "left_semi"), words), "sketches")
-    groups = stored(near_groups(unsettled, sketches, percent), "near-groups")
+    groups = stored(thin_groups(near_groups(unsettled, sketches, percent), sketches, percent), "near-groups")
     return connected_components(links.union(stored(links_in_groups(texts, groups, words, percent), "other-links")))
 
 

@@ -129,8 +129,10 @@ def test_sketches_never_hide_a_link():
     for size in (1, 40, 3000):
         one = np.unique(draw.integers(0, 2 ** 63, size, dtype=np.uint64))
         other = np.unique(np.concatenate([one[size // 9:], draw.integers(0, 2 ** 63, size // 5, dtype=np.uint64)]))
-        bits = np.bitwise_count(jaccard_join.sketch(one) ^ jaccard_join.sketch(other)).sum(dtype=int)
-        assert bits <= len(np.setxor1d(one, other))
+        drawn = [jaccard_join.sketch(grams) for grams in (one, other)]
+        for length in {jaccard_join.SKETCH // 64, min(map(len, drawn))}:
+            bits = np.bitwise_count(np.bitwise_xor(*[jaccard_join.fold(d, length) for d in drawn])).sum(dtype=int)
+            assert bits <= len(np.setxor1d(one, other))
 
 
 def test_texts_of_a_split_entry_are_linked_in_groups(spark, monkeypatch):
@@ -143,7 +145,8 @@ def test_texts_of_a_split_entry_are_linked_in_groups(spark, monkeypatch):
                   for _ in range(12)]
     frame = spark.createDataFrame(list(enumerate(texts)), "node long, text string")
     entries = spark.createDataFrame([(e, n, n) for n in range(36) for e in (7, 8)], "signature long, node long, component long")
-    groups = jaccard_join.near_groups(entries, jaccard_join._sketched(frame, 1), 85).persist()
+    sketches = jaccard_join._sketched(frame, 1)
+    groups = jaccard_join.thin_groups(jaccard_join.near_groups(entries, sketches, 85), sketches, 85).persist()
     assert {r.node for r in groups.collect()} == set(range(24))
     links = jaccard_join.links_in_groups(frame, groups, 1, 85)
     assert links.count() < groups.count()
@@ -151,6 +154,17 @@ def test_texts_of_a_split_entry_are_linked_in_groups(spark, monkeypatch):
     assert found == {n: n // 12 * 12 for n in range(24)}
 
 
+def test_whole_sketches_tell_long_texts_apart(spark):
+    draw = random.Random(6)
+    base = [f"w{n}" for n in range(4000)]
+    texts = [" ".join(base), " ".join(base[:3900] + ["new"]), *[" ".join(f"x{draw.randrange(10 ** 9)}" for _ in base) for _ in range(3)]]
+    sketches = jaccard_join._sketched(spark.createDataFrame(list(enumerate(texts)), "node long, text string"), 1)
+    entries = spark.createDataFrame([(7, n, n) for n in range(5)], "signature long, node long, component long")
+    near = jaccard_join.near_groups(entries, sketches, 85)
+    assert near.count() == 5
+    assert {r.node for r in jaccard_join.thin_groups(near, sketches, 85).collect()} == {0, 1}
+
+
 def test_keep_one_of_rows_with_repeated_ids(spark):
     text = " ".join(f"w{n}" for n in range(60))
     rows = [(1, text, "a"), (1, "quite another text", "b"), (2, text + " end", "c"), (2, "a third text", "d"),
