@@ -349,6 +349,17 @@ def thin_groups(groups: DataFrame, sketches: DataFrame, percent: int) -> DataFra
     return groups.join(sketches.drop("short"), "node").groupBy("group").applyInPandas(compare, GROUPED).distinct()
 
 
+def merge_groups(groups: DataFrame) -> DataFrame:
+    """The same rows with groups that share texts made one, so that each text is sent once; very large ones stay apart."""
+    first = groups.groupBy("group").agg(F.min("node").alias("b"))
+    cluster = stored(connected_components(groups.join(first, "group").select(F.col("node").alias("a"), "b")), "clusters")
+    small = (cluster.groupBy("component").agg(F.count("*").alias("texts")).where(F.col("texts") <= 2 * BLOCK)
+             .select("component"))
+    merged = cluster.join(small, "component").select("node", F.col("component").alias("merged"))
+    return groups.join(merged, "node", "left").select(
+        F.coalesce("merged", "group").alias("group"), "node", "component").distinct()
+
+
 def links_in_groups(texts: DataFrame, groups: DataFrame, words: int, percent: int) -> DataFrame:
     """Links ``a, b`` that join all similar texts of each group; pairs that are joined already are not compared.
 
@@ -397,7 +408,8 @@ def similar_texts(texts: DataFrame, facts: DataFrame, frequencies: np.ndarray, w
     unsettled = _still_open(shared, connected_components(links))
     sketches = stored(_sketched(
         texts.join(unsettled.select("node").distinct(), "node", "left_semi"), words), "sketches")
-    groups = stored(thin_groups(near_groups(unsettled, sketches, percent), sketches, percent), "near-groups")
+    near = stored(thin_groups(near_groups(unsettled, sketches, percent), sketches, percent), "near-groups")
+    groups = stored(merge_groups(near), "merged-groups")
     return connected_components(links.union(stored(links_in_groups(texts, groups, words, percent), "other-links")))
 
 

@@ -148,10 +148,14 @@ def test_texts_of_a_split_entry_are_linked_in_groups(spark, monkeypatch):
     sketches = jaccard_join._sketched(frame, 1)
     groups = jaccard_join.thin_groups(jaccard_join.near_groups(entries, sketches, 85), sketches, 85).persist()
     assert {r.node for r in groups.collect()} == set(range(24))
-    links = jaccard_join.links_in_groups(frame, groups, 1, 85)
-    assert links.count() < groups.count()
-    found = {r.node: r.component for r in jaccard_join.connected_components(links).collect()}
-    assert found == {n: n // 12 * 12 for n in range(24)}
+    def linked(groups):
+        links = jaccard_join.links_in_groups(frame, groups, 1, 85)
+        assert links.count() < groups.count()
+        return {r.node: r.component for r in jaccard_join.connected_components(links).collect()}
+    assert linked(jaccard_join.merge_groups(groups)) == linked(groups) == {n: n // 12 * 12 for n in range(24)}
+    monkeypatch.setattr(jaccard_join, "BLOCK", 24)
+    merged = jaccard_join.merge_groups(groups)
+    assert merged.count() == 24 and linked(merged) == linked(groups)
 
 
 def test_whole_sketches_tell_long_texts_apart(spark):
