@@ -24,21 +24,23 @@ def _chunks(spark, bodies):
 
 
 def test_chunk_index_scan_lists_each_start(spark):
-    df = _indexes(spark, [(200, '{"timestamps": [1704067200000, 1704672000000]}'), (200, "{}"),
+    # Summer weeks start on Sunday at 22:00 UTC; the list is not in order.
+    weeks = [dt.datetime(2023, 7, 9, 22), dt.datetime(2023, 6, 25, 22), dt.datetime(2023, 7, 2, 22)]
+    listed = [int(w.replace(tzinfo=dt.timezone.utc).timestamp() * 1000) for w in weeks]
+    df = _indexes(spark, [(200, json.dumps({"timestamps": listed})), (200, "{}"),
                           (404, None), (200, "not json"), (200, '{"timestamps": []}')])
     rows = decode.chunk_index_scan(df).orderBy("chunk_ms").collect()
-    assert [r.chunk_ms for r in rows] == [1704067200000, 1704672000000]
-    assert rows[0].chunk_start == dt.datetime(2024, 1, 1) and rows[1].chunk_start == dt.datetime(2024, 1, 8)
+    assert [r.chunk_ms for r in rows] == sorted(listed) and [r.chunk_start for r in rows] == sorted(weeks)
 
 
 def test_series_decode_tolerates_bad_cells(spark):
     # Made-up payload cells: numbers, numeric text, junk text, NaN and null.
-    body = json.dumps({"series": [[1704067200000, 100.0], [1704070800000, "12.5"], [1704074400000, "x"],
+    body = json.dumps({"series": [[1704067200000, -31.75], [1704070800000, "12.5"], [1704074400000, "x"],
                                   [1704078000000, "NaN"], [1704081600000, None], [1704085200000, "-"],
                                   [1704088800000, 7]]})
     df = _chunks(spark, [(200, body), (200, "{}"), (500, None), (200, '{"series": []}')])
     rows = decode.series_decode(df).orderBy("timestamp").collect()
-    assert [r.value for r in rows] == [100.0, 12.5, None, None, None, None, 7.0]
+    assert [r.value for r in rows] == [-31.75, 12.5, None, None, None, None, 7.0]
     assert rows[0].timestamp == dt.datetime(2024, 1, 1, 0) and rows[1].timestamp == dt.datetime(2024, 1, 1, 1)
 
 
