@@ -10,10 +10,11 @@ from __future__ import annotations
 
 from functools import cached_property
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridlake import catalog, session
+from gridlake import catalog, schemas, session
 from gridlake.functions import calendar as cal
 from gridlake.operators import analytics, decode, history, marts, revisions, sales, staging
 from gridlake.sources.tables import Tables
@@ -61,6 +62,11 @@ class Model:
         self._weather_current = revisions.weather_revisions(self.t.weather_readings).persist()
         return self
 
+    def release(self) -> None:
+        """Free the kept current values, once what was built from them is stored."""
+        self._current.unpersist()
+        self._weather_current.unpersist()
+
     def share_facts(self) -> "Model":
         """Write the hourly price and generation facts once to the shared
         checkpoint folder, for jobs that read them in many branches.
@@ -688,18 +694,25 @@ def train_price_model(spark, root, cutoff=None, models_root: str | None = None)
 
 def _train_price(spark, root, cutoff, models_root):
     from gridlake.plans import retrain
-    m = Model(spark, root).keep_current()
+    m = Model(spark, root)
     cutoff = cutoff or default_cutoff(m)
     models_root = _models_root(spark, models_root)
-    examples = _materialize(spark, _price_examples(m), f"{models_root}/examples/price")
-    fit = retrain.fit_price_model(examples, cutoff)
-    holdout = _materialize(spark, fit.holdout, f"{models_root}/holdout/price") if fit.holdout is not None else None
+    holdout = metrics = None
+    try:
+        m.keep_current()
+        examples = _materialize(spark, _price_examples(m), f"{models_root}/examples/price")
+        m.release()
+        fit = retrain.fit_price_model(examples, cutoff)
+        if fit.holdout is not None:
+            holdout = _materialize(spark, fit.holdout, f"{models_root}/holdout/price")
+            metrics = _price_metrics(holdout, examples)
+    except AnalysisException as error:  # an input table is missing
+        fit = retrain.Fit("price_forecast", catalog.HOME_ZONE, None, None, None, None, 0, str(error))
     artifact = retrain.save_fit(fit, models_root, cutoff)
-    _log_fits(spark, m, models_root, [(fit, artifact, _price_metrics(holdout, examples) if holdout else None)],
-              cutoff)
+    _log_price(spark, m, models_root, fit, artifact, metrics, cutoff)
     if holdout is None:
         raise RuntimeError(f"price model not trained: {fit.error}")
-    return holdout, fit, artifact, models_root
+    return holdout, models_root
 
 
 def _materialize(spark, df: DataFrame, path: str) -> DataFrame:
@@ -718,69 +731,57 @@ def _price_metrics(holdout: DataFrame, examples: DataFrame):
     return forecast.error_metrics(rows, ["g"]).first()
 
 
-def _generation_metrics(holdout: DataFrame, features: DataFrame):
-    from gridlake.operators import forecast
-    src = features.select(F.col("area_code").alias("region"), "timestamp", "wind_mw", "solar_mw")
-    prev = src.select("region", (F.col("timestamp") + F.expr("INTERVAL 1 HOUR")).alias("timestamp"),
-                      F.col("wind_mw").alias("prev_wind"), F.col("solar_mw").alias("prev_solar"))
-    rows = holdout.join(prev, ["region", "timestamp"], "left").withColumn(
-        "prev", F.when(F.col("target") == "wind", F.col("prev_wind")).otherwise(F.col("prev_solar")))
-    return {(r["target"], r["region"]): r for r in forecast.error_metrics(rows, ["target", "region"]).collect()}
-
-
-def _log_fits(spark, m: Model, models_root: str, items, cutoff) -> list[dict]:
-    """Append one training-log row per fitted (or failed) model."""
+def _log_price(spark, m: Model, models_root: str, fit, artifact, metrics, cutoff) -> None:
+    """Append the price model's run, fitted or failed, to the training log."""
     import datetime as dt
     from gridlake.plans import retrain
-    base = (m.t.training_runs.agg(F.max("run_id")).first()[0] or 0) + 1
     log_root = f"{models_root}/training_runs"
-    if session.path_exists(spark, log_root):
-        logged = spark.read.parquet(log_root).agg(F.max("run_id")).first()[0]
-        base = max(base, (logged or 0) + 1)
-    now = dt.datetime.now(dt.timezone.utc).replace(microsecond=0)
-    rows = []
-    for i, (fit, artifact, metrics) in enumerate(items):
-        ok = fit.model is not None and artifact is not None
-        mt = None
-        if ok and metrics is not None:
-            mt = {k: (float(metrics[k]) if metrics[k] is not None else None)
-                  for k in ["mae", "rmse", "mape", "r2", "directional_accuracy"]}
-        train_to = fit.train_to or (retrain.split_days(cutoff)[0] - dt.timedelta(days=1))
-        rows.append({
-            "run_id": base + i, "model": fit.model_name, "scope": fit.scope, "trained_at": now,
-            "train_from": fit.train_from or train_to, "train_to": train_to,
-            "rows_used": fit.rows_used if ok else None, "metrics": mt, "artifact": artifact if ok else None,
-            "status": "succeeded" if ok else "failed",
-        })
-    retrain.append_runs(spark, log_root, rows)
-    return rows
+    measures = metrics and {k: (float(metrics[k]) if metrics[k] is not None else None)
+                            for k in ["mae", "rmse", "mape", "r2", "directional_accuracy"]}
+    train_to = fit.train_to or (retrain.split_days(cutoff)[0] - dt.timedelta(days=1))
+    retrain.append_runs(spark, log_root, [{
+        "run_id": retrain.next_run(spark, m.t.training_runs, log_root), "model": fit.model_name, "scope": fit.scope,
+        "trained_at": dt.datetime.now(dt.timezone.utc).replace(microsecond=0),
+        "train_from": fit.train_from or train_to, "train_to": train_to, "rows_used": fit.rows_used if artifact else None,
+        "metrics": measures, "artifact": artifact, "status": "succeeded" if artifact else "failed"}])
+
+
+def _log_series(spark, m: Model, models_root: str, scopes: DataFrame, saved: DataFrame, metrics: DataFrame, before):
+    """Append one run per (model, scope), fitted or failed, to the training log."""
+    from gridlake.plans import retrain
+    log_root = f"{models_root}/training_runs"
+    retrain.series_runs(scopes, saved, metrics, before, retrain.next_run(spark, m.t.training_runs, log_root)).write.mode(
+        "append").parquet(log_root)
 
 
 def _train_generation(spark, root, cutoff, models_root):
+    """Train the wind and solar models of all areas in one job; return the scored holdout and the models' folder."""
+    from gridlake.operators import series_models
     from gridlake.plans import retrain
-    m = Model(spark, root).keep_current()
+    m = Model(spark, root)
     cutoff = cutoff or default_cutoff(m)
+    hold_from, hold_to = retrain.split_days(cutoff)
     models_root = _models_root(spark, models_root)
-    features = _materialize(spark, m.fct_ml_features, f"{models_root}/features")
-    fits = retrain.fit_generation_models(features, cutoff)
-    good = [f for f in fits if f.holdout is not None]
-    holdouts = [f.holdout for f in good]
-    if holdouts:
-        from functools import reduce
-        holdout = _materialize(spark, reduce(DataFrame.unionByName, holdouts), f"{models_root}/holdout/generation")
-        metrics = _generation_metrics(holdout, features)
-    else:
-        holdout, metrics = None, {}
-    target_of = {v["model"]: k for k, v in retrain.GENERATION.items()}
-    items = []
-    for f in fits:
-        artifact = retrain.save_fit(f, models_root, cutoff)
-        items.append((f, artifact, metrics.get((target_of[f.model_name], f.scope))))
-    rows = _log_fits(spark, m, models_root, items, cutoff)
-    if holdout is None:
-        holdout = spark.createDataFrame([], "target string, region string, timestamp timestamp, "
-                                            "actual double, predicted double")
-    return holdout, fits, rows, models_root
+    try:
+        m.keep_current()
+        examples = retrain.generation_examples(_materialize(spark, m.fct_ml_features, f"{models_root}/features")).where(
+            "label IS NOT NULL")
+        m.release()
+    except AnalysisException as error:  # an input table is missing: log every area's models as failed
+        scopes = m.t.market_areas.select(F.col("area_code").alias("scope")).distinct().select(
+            F.explode(F.array(*map(F.lit, retrain.GENERATION.values()))).alias("model"), "scope")
+        none = spark.createDataFrame([], series_models.MODELS + ", artifact string")
+        unmeasured = scopes.select("model", "scope", *[F.lit(None).alias(f.name) for f in schemas.METRICS.fields])
+        _log_series(spark, m, models_root, scopes, none, unmeasured, hold_from)
+        raise RuntimeError(f"generation models not trained: {error}") from error
+    saved = retrain.save_series_models(series_models.train(examples, hold_from, lowest=0.0), models_root, cutoff)
+    held_out = examples.where((F.col("day") >= F.lit(hold_from)) & (F.col("day") < F.lit(hold_to)))
+    scored = _materialize(spark, series_models.score(held_out, saved, lowest=0.0).drop("features"),
+                          f"{models_root}/holdout/generation")
+    _log_series(spark, m, models_root, examples.select("model", "scope").distinct(), saved,
+                retrain.series_metrics(scored, examples), hold_from)
+    return scored.select("target", F.col("scope").alias("region"), "timestamp", F.col("label").alias("actual"),
+                         F.col("forecast").alias("predicted")), models_root
 
 
 def train_generation_models(spark, root, cutoff=None, models_root: str | None = None) -> DataFrame:
@@ -824,7 +825,7 @@ def predict_price(spark, root, first_day=None, last_day=None, models_root: str |
     from gridlake.plans import retrain
     m = Model(spark, root)
     if models_root is None:
-        models_root = _train_price(spark, root, None, None)[3]
+        models_root = _train_price(spark, root, None, None)[1]
     first_day, last_day = _target_days(m, first_day, last_day)
     log = retrain.training_log(spark, m.t.training_runs, f"{models_root}/training_runs")
     latest = retrain.latest_model(log, "price_forecast", catalog_home()).first()
@@ -848,53 +849,64 @@ def predict_generation(spark, root, first_day=None, last_day=None, models_root:
 
     An area whose model is missing is reported in the error table (and
     skipped); the others are scored."""
-    from functools import reduce
+    from gridlake.operators import series_models
     from gridlake.plans import retrain
     m = Model(spark, root)
     if models_root is None:
-        models_root = _train_generation(spark, root, None, None)[3]
+        models_root = _train_generation(spark, root, None, None)[1]
     first_day, last_day = _target_days(m, first_day, last_day)
-    log = retrain.training_log(spark, m.t.training_runs, f"{models_root}/training_runs")
-    wf = marts.fct_weather_features(forecast_weather(m), m.t.weather_sites).where(
-        (F.to_date("timestamp") >= F.lit(first_day)) & (F.to_date("timestamp") <= F.lit(last_day)))
+    weather = forecast_weather(m).where(F.to_date("timestamp").between(F.lit(first_day), F.lit(last_day)))
     fct = marts.fct_energy_generation(staging.stg_generation(current_with_payloads(m)))
-    lags = fct.select("region", (F.col("timestamp") + marts.one_day()).alias("timestamp"),
+    lags = fct.select(F.col("region").alias("area_code"), (F.col("timestamp") + marts.one_day()).alias("timestamp"),
                       F.col("wind_mw").alias("prev_day_wind"), F.col("solar_mw").alias("prev_day_solar"))
-    rows = wf.withColumnRenamed("area_code", "region").join(lags, ["region", "timestamp"], "left").select(
-        "region", "timestamp", F.to_date("timestamp").alias("day"),
-        F.hour("timestamp").cast("double").alias("hour_d"), F.month("timestamp").cast("double").alias("month_d"),
-        cal.season(F.to_date("timestamp")).alias("season"),
-        *[F.col(c).cast("double").alias(c) for c in
-          ["wind_speed_100m", "wind_direction_100m", "shortwave_radiation", "cloud_cover",
-           "prev_day_wind", "prev_day_solar"]]).persist()
+    unknown = F.lit(None).cast("double")
+    hours = marts.fct_weather_features(weather, m.t.weather_sites).join(lags, ["area_code", "timestamp"], "left").withColumns(
+        {"wind_mw": unknown, "solar_mw": unknown})
     # Hours with forecast weather at the sites of a purpose, whatever its values; missing ones are imputed.
-    served = forecast_weather(m).withColumnRenamed("region", "location").join(
-        m.t.weather_sites.select("location", F.col("area_code").alias("region"), "purpose"), "location").select(
-        "region", "timestamp", "purpose").distinct()
-    outputs, failures = [], []
-    for target, spec in retrain.GENERATION.items():
-        for r in retrain.latest_model(log, spec["model"]).collect():
-            try:
-                model = retrain.load_model(r["artifact"], spec["model"], r["scope"])
-            except retrain.ModelMissing as e:
-                failures.append((spec["model"], r["scope"], str(e)))
-                continue
-            hours = served.where((F.col("region") == r["scope"]) & (F.col("purpose") == target))
-            scored = model.transform(rows.join(hours, ["region", "timestamp"], "left_semi"))
-            outputs.append(scored.select("region", "timestamp", F.lit(target).alias("target"),
-                                         F.col("forecast").alias("predicted_mw")))
-    errors_root = errors_root or f"{models_root}/prediction_errors"
-    spark.createDataFrame(failures, "model string, scope string, error string").write.mode("append").parquet(
-        errors_root)
-    if not outputs:
-        return spark.createDataFrame([], "region string, timestamp timestamp, target string, predicted_mw double")
-    return _materialize(spark, reduce(DataFrame.unionByName, outputs), f"{models_root}/predictions/generation")
+    served = weather.withColumnRenamed("region", "location").join(
+        m.t.weather_sites.select("location", F.col("area_code").alias("scope"), F.col("purpose").alias("target")),
+        "location").select("scope", "timestamp", "target")
+    rows = retrain.generation_examples(hours).join(served, ["scope", "timestamp", "target"], "left_semi")
+    models = retrain.latest_series_models(spark, models_root)
+    trained = retrain.training_log(spark, m.t.training_runs, f"{models_root}/training_runs").where(
+        (F.col("status") == "succeeded") & F.col("model").isin(list(retrain.GENERATION.values()))).select(
+        "model", "scope").distinct()
+    trained.join(models, ["model", "scope"], "left_anti").select(
+        "model", "scope", F.format_string("no saved %s model for %s", "model", "scope").alias("error")).write.mode(
+        "append").parquet(errors_root or f"{models_root}/prediction_errors")
+    return series_models.score(rows, models.join(trained, ["model", "scope"], "left_semi"), lowest=0.0).select(
+        F.col("scope").alias("region"), "timestamp", "target", F.col("forecast").alias("predicted_mw"))
+
+
+def hourly_price_forecast(spark, root, first_day=None, last_day=None, models_root: str | None = None) -> DataFrame:
+    """Forecast the home zone's price for each hour of the target days and rank each day's hours, dearest first.
+
+    The last days before the target days test the model: their prices are forecast too, by a
+    model trained on the days before them, and its errors are logged with the run."""
+    from gridlake.operators import series_models
+    from gridlake.plans import price_hours, retrain
+    m = Model(spark, root)
+    first_day, last_day = _target_days(m, first_day, last_day)
+    models_root = _models_root(spark, models_root)
+    weather = price_hours.hourly_weather(m.stg_weather.where(F.to_date("timestamp") < F.lit(first_day)).unionByName(
+        forecast_weather(m).where(F.to_date("timestamp") >= F.lit(first_day))))
+    examples = _materialize(spark, price_hours.examples(
+        staging.stg_prices(current_with_payloads(m)), weather, first_day, last_day), f"{models_root}/examples/price_hours")
+    known = examples.where((F.col("day") < F.lit(first_day)) & F.col("label").isNotNull())
+    test_from = price_hours.first_test_day(known, first_day)
+    tested = _materialize(spark, series_models.score(
+        known.where(F.col("day") >= F.lit(test_from)), series_models.train(known, test_from)), f"{models_root}/tested/price_hours")
+    saved = retrain.save_series_models(series_models.train(known, first_day), models_root, first_day)
+    _log_series(spark, m, models_root, known.select("model", "scope").distinct(), saved,
+                retrain.series_metrics(tested, known), first_day)
+    ahead = series_models.score(examples.where(F.col("day") >= F.lit(first_day)), saved)
+    return price_hours.ranked(tested.unionByName(ahead))
 
 
 def forecast_band(spark, root, models_root: str | None = None) -> DataFrame:
     """Price forecast with the 10th-90th percentile band of holdout residuals."""
     from gridlake.operators import forecast
-    holdout, _, _, models_root = _train_price(spark, root, None, models_root)
+    holdout, models_root = _train_price(spark, root, None, models_root)
     preds = predict_price(spark, root, models_root=models_root)
     return forecast.forecast_band(holdout, preds)
 
@@ -921,8 +933,11 @@ def weekly_retrain(spark, root, cutoff=None, models_root: str | None = None) ->
     try:
         _train_price(spark, root, cutoff, models_root)
     except RuntimeError:
-        pass  # logged as a failed run; the generation models go on
-    _train_generation(spark, root, cutoff, models_root)
+        pass  # logged as a failed run; the others go on
+    try:
+        _train_generation(spark, root, cutoff, models_root)
+    except RuntimeError:
+        pass
     log = spark.read.parquet(f"{models_root}/training_runs").where(
         (F.col("status") == "succeeded") & (F.col("trained_at") >= F.lit(started)))
     return log.select("model", "scope", "train_to", F.col("metrics.mae").alias("mae"),

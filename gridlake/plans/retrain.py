@@ -1,44 +1,32 @@
 """Forecast models: the daily home-zone price model and hourly wind and
-solar models per area, with holdout evaluation, saving, a training log and
-batch scoring.
+solar models per area, with holdout evaluation, saving and a training log.
 
-Models are MLlib pipelines (indexing, one-hot encoding, imputation fitted on
-training rows only, scaling, gradient-boosted trees), so fitting and
-scoring run on the cluster.  Per-area models are fitted concurrently from a
-thread pool: the loop is over model specifications, never over data.
+The price model is one MLlib pipeline (indexing, one-hot encoding, imputation
+fitted on training rows only, scaling, gradient-boosted trees).  The models of
+all areas are trained together, in one job grouped by model and area.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import logging
-from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import (Imputer, OneHotEncoder, SQLTransformer, StandardScaler, StringIndexer,
                                 VectorAssembler)
 from pyspark.ml.regression import GBTRegressor
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gridlake import catalog, schemas
 from gridlake.functions import calendar as cal
-from gridlake.operators import forecast, marts, staging
-from gridlake.session import path_exists
-
-LOG = logging.getLogger(__name__)
+from gridlake.operators import forecast, marts, series_models, staging
+from gridlake.session import checkpoint_root, path_exists
 
 HOLDOUT_DAYS = 28
 PRICE_NUMERIC = ["prev_price", "week_price", "prev_consumption", "prev_spread_fr", "prev_spread_pl",
                  "wind_speed", "radiation", "temperature"]
 PRICE_CATEGORICAL = ["iso_weekday", "month", "season_idx", "holiday_idx"]
-GENERATION = {
-    "wind": {"model": "wind_generation", "target": "wind_mw", "lag": "prev_day_wind",
-             "weather": ["wind_speed_100m", "wind_direction_100m"], "purpose": "wind", "loss": "absolute"},
-    "solar": {"model": "solar_generation", "target": "solar_mw", "lag": "prev_day_solar",
-              "weather": ["shortwave_radiation", "cloud_cover"], "purpose": "solar", "loss": "squared"},
-}
-MAX_PARALLEL_FITS = 8
+GENERATION = {"wind": "wind_generation", "solar": "solar_generation"}
 
 
 class ModelMissing(RuntimeError):
@@ -180,19 +168,6 @@ def price_pipeline(numeric: list[str], weight: float | None = None) -> Pipeline:
     ] + ([blend_stage("prev_price", weight)] if weight is not None else []))
 
 
-def generation_pipeline(numeric: list[str], target: str, weight: float | None = None) -> Pipeline:
-    """Hourly generation pipeline; with ``weight`` it ends in the blend with
-    the value 24 hours earlier."""
-    spec = GENERATION[target]
-    imputed = [f"{c}_imp" for c in numeric]
-    return Pipeline(stages=[
-        StringIndexer(inputCol="season", outputCol="season_idx", handleInvalid="keep"),
-        Imputer(inputCols=numeric, outputCols=imputed, strategy="mean"),
-        VectorAssembler(inputCols=["hour_d", "month_d", "season_idx"] + imputed, outputCol="features"),
-        _gbt(lossType=spec["loss"]),
-    ] + ([blend_stage(spec["lag"], weight)] if weight is not None else []))
-
-
 # --- fitting ------------------------------------------------------------------
 
 class Fit:
@@ -225,69 +200,18 @@ def fit_price_model(examples: DataFrame, cutoff) -> Fit:
     return Fit("price_forecast", catalog.HOME_ZONE, model, pred, first, hold_from - dt.timedelta(days=1), n)
 
 
-def generation_examples(features: DataFrame, target: str) -> DataFrame:
-    """Model rows of one target from the hourly feature table."""
-    spec = GENERATION[target]
-    return features.select(
-        F.col("area_code").alias("region"), "timestamp", F.to_date("timestamp").alias("day"),
-        F.col("hour").cast("double").alias("hour_d"), F.col("month").cast("double").alias("month_d"), "season",
-        *[F.col(c).cast("double").alias(c) for c in spec["weather"] + [spec["lag"]]],
-        F.col(spec["target"]).alias("label"))
+def generation_examples(features: DataFrame) -> DataFrame:
+    """Rows of the wind and solar models of every area, from the hourly feature table.
 
+    The naive forecast is the value 24 hours earlier."""
+    def row(target: str, inputs):
+        return F.struct(F.lit(target).alias("target"), F.lit(GENERATION[target]).alias("model"),
+                        inputs.alias("features"), F.col(f"prev_day_{target}").alias("naive"),
+                        F.col(f"{target}_mw").alias("label"))
 
-def fit_generation_model(examples: DataFrame, target: str, region: str, cutoff) -> Fit:
-    spec = GENERATION[target]
-    hold_from, hold_to = split_days(cutoff)
-    rows = examples.where((F.col("region") == region) & F.col("label").isNotNull())
-    train = compact(rows.where(F.col("day") < F.lit(hold_from))).persist()
-    n = train.count()
-    if n == 0:
-        return Fit(spec["model"], region, None, None, None, None, 0, "no training rows")
-    numeric = _usable(train, spec["weather"] + [spec["lag"]])
-    if spec["lag"] not in numeric:
-        return Fit(spec["model"], region, None, None, None, None, n, "no previous-day values")
-    weight = choose_blend(lambda: generation_pipeline(numeric, target), train, spec["lag"])
-    model = generation_pipeline(numeric, target, weight).fit(train)
-    holdout = rows.where((F.col("day") >= F.lit(hold_from)) & (F.col("day") < F.lit(hold_to)))
-    pred = model.transform(holdout).select(
-        F.lit(target).alias("target"), "region", "timestamp", F.col("label").alias("actual"),
-        F.col("forecast").alias("predicted"))
-    first = train.agg(F.min("day")).first()[0]
-    train.unpersist()
-    return Fit(spec["model"], region, model, pred, first, hold_from - dt.timedelta(days=1), n)
-
-
-def generation_scopes(features: DataFrame) -> list[tuple[str, str]]:
-    """(target, area) pairs with any non-null target value: one row per area
-    reaches the driver."""
-    rows = features.groupBy("area_code").agg(
-        F.count("wind_mw").alias("w"), F.count("solar_mw").alias("s")).collect()
-    out = []
-    for r in sorted(rows, key=lambda r: r["area_code"]):
-        if r["w"] > 0:
-            out.append(("wind", r["area_code"]))
-        if r["s"] > 0:
-            out.append(("solar", r["area_code"]))
-    return out
-
-
-def fit_generation_models(features: DataFrame, cutoff) -> list[Fit]:
-    """One model per (target, area), fitted concurrently."""
-    scopes = generation_scopes(features)
-    examples = {t: generation_examples(features, t) for t in GENERATION}
-    for e in examples.values():
-        e.persist()
-
-    def one(spec):
-        target, region = spec
-        try:
-            return fit_generation_model(examples[target], target, region, cutoff)
-        except Exception as e:  # a failed fit leaves that model failed; the others go on
-            LOG.exception("no %s model for %s", target, region)
-            return Fit(GENERATION[target]["model"], region, None, None, None, None, 0, str(e))
-
-    with ThreadPoolExecutor(max_workers=max(1, min(MAX_PARALLEL_FITS, len(scopes)))) as pool:
-        return list(pool.map(one, scopes))
+    return features.select(
+        F.col("area_code").alias("scope"), "timestamp", F.to_date("timestamp").alias("day"),
+        F.inline(F.array(row("wind", series_models.wind_features()), row("solar", series_models.solar_features()))))
 
 
 # --- saving and the training log ------------------------------------------------
@@ -306,6 +230,60 @@ def save_fit(fit: Fit, models_root: str, run_day) -> str | None:
     return dated
 
 
+def series_path(models_root: str, label: str) -> str:
+    """Folder of all series models saved under a label (a day or ``latest``), one subfolder per model and scope."""
+    return f"{models_root.rstrip('/')}/series_models/{label}"
+
+
+def save_series_models(models: DataFrame, models_root: str, run_day) -> DataFrame:
+    """Save a dated and a latest copy of each model and return the saved rows with their ``artifact``.
+
+    Only the folders of these models are replaced, so a scope that fails keeps its last good model."""
+    spark, dated = models.sparkSession, series_path(models_root, str(_date(run_day)))
+    checkpoint_root(spark)
+    kept = models.checkpoint()
+    for path in (dated, series_path(models_root, "latest")):
+        kept.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+            "model", "scope").parquet(path)
+    return kept.withColumn("artifact", F.format_string("%s/model=%s/scope=%s", F.lit(dated), "model", "scope"))
+
+
+def latest_series_models(spark: SparkSession, models_root: str) -> DataFrame:
+    path = series_path(models_root, "latest")
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], series_models.MODELS)
+    return spark.read.schema(series_models.MODELS).parquet(path)
+
+
+def series_metrics(scored: DataFrame, examples: DataFrame) -> DataFrame:
+    """Error measures per (model, scope) of scored examples; the direction is taken from the hour before."""
+    before = examples.select("model", "scope", (F.col("timestamp") + F.expr("INTERVAL 1 HOUR")).alias("timestamp"),
+                             F.col("label").alias("prev"))
+    pairs = scored.select("model", "scope", "timestamp", F.col("label").alias("actual"),
+                          F.col("forecast").alias("predicted"))
+    return forecast.error_metrics(pairs.join(before, ["model", "scope", "timestamp"], "left"), ["model", "scope"])
+
+
+def series_runs(scopes: DataFrame, models: DataFrame, metrics: DataFrame, before, first_run: int) -> DataFrame:
+    """Training-log rows of all ``scopes`` (model, scope); those without a model failed."""
+    key, ok = ["model", "scope"], F.col("artifact").isNotNull()
+    measures = F.struct(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schemas.METRICS.fields])
+    last = F.date_sub(F.lit(before), 1)
+    # One row per model: few enough to number in one task.
+    number = F.row_number().over(Window.orderBy("model", "scope"))
+    return scopes.join(models, key, "left").join(metrics, key, "left").select(
+        (F.lit(first_run) - 1 + number).cast("long").alias("run_id"), "model", "scope",
+        F.date_trunc("second", F.current_timestamp()).alias("trained_at"),
+        F.coalesce(F.date_sub(last, F.col("oldest")), last).alias("train_from"), last.alias("train_to"), "rows_used",
+        F.when(ok & F.col("mae").isNotNull(), measures).alias("metrics"), "artifact",
+        F.when(ok, "succeeded").otherwise("failed").alias("status"))
+
+
+def next_run(spark: SparkSession, runs: DataFrame, log_root: str) -> int:
+    """The first run number that neither the stored runs nor this library's log use."""
+    return (training_log(spark, runs, log_root).agg(F.max("run_id")).first()[0] or 0) + 1
+
+
 def append_runs(spark: SparkSession, log_root: str, rows: list[dict]) -> None:
     """Append run records (the training_runs layout) to the training log."""
     if rows:
