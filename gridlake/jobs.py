@@ -281,6 +281,9 @@ def market_monitor(spark, root, as_of=None, days: int = 30) -> DataFrame:
     m = Model(spark, root)
     if as_of is None:
         as_of = m.last_market_day()
+    # The week before the first day feeds its seven-day price; older rows are not read.
+    first = F.date_sub(F.lit(as_of).cast("date"), days + 6)
+    m = Model.of_values(spark, root, m.current.where(analytics.day_range("timestamp", first, as_of)), m.weather_current)
     mix = analytics.energy_mix(m.stg_generation, "day")
     return analytics.market_monitor(mix, m.fct_market_prices, m.t.market_areas, as_of, days)
 
@@ -532,7 +535,8 @@ def missing_days(spark, root, first_day=None, last_day=None) -> DataFrame:
     """Days still to load per dataset and region (default: the landed span)."""
     from gridlake.operators import planning, quality
     m = Model(spark, root)
-    landed = quality.landed_days(m.t.market_readings, m.t.weather_readings)
+    asked = analytics.day_range("timestamp", first_day, last_day)
+    landed = quality.landed_days(m.t.market_readings.where(asked), m.t.weather_readings.where(asked))
     if first_day is None or last_day is None:
         lo, hi = _span(landed, "day")
         first_day = first_day if first_day is not None else lo

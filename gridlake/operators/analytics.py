@@ -19,7 +19,7 @@ def _check_period(period: str) -> None:
         raise ValueError(f"period must be one of {PERIODS}, got {period!r}")
 
 
-def _ts_day_range(col: str, first_day, last_day):
+def day_range(col: str, first_day, last_day):
     """Day bounds as instant bounds on the raw column, so the predicate is
     pushed to the Parquet scan and prunes day partitions."""
     cond = F.lit(True)
@@ -33,7 +33,7 @@ def _ts_day_range(col: str, first_day, last_day):
 def generation_history(stg_gen: DataFrame, first_day=None, last_day=None, source: str | None = None) -> DataFrame:
     """Generation rows on the given UTC days, optionally of one source (case
     and surrounding spaces ignored), ordered by timestamp, region, source."""
-    df = stg_gen.where(_ts_day_range("timestamp", first_day, last_day))
+    df = stg_gen.where(day_range("timestamp", first_day, last_day))
     if source is not None:
         df = df.where(F.col("source") == F.lit(source.strip().upper()))
     return df.select("timestamp", "region", "source", "generation_mw").orderBy("timestamp", "region", "source")
@@ -41,7 +41,7 @@ def generation_history(stg_gen: DataFrame, first_day=None, last_day=None, source
 
 def price_history(stg_prices: DataFrame, first_day=None, last_day=None) -> DataFrame:
     """Home-zone prices on the given UTC days, ordered by timestamp."""
-    return (stg_prices.where(_ts_day_range("timestamp", first_day, last_day))
+    return (stg_prices.where(day_range("timestamp", first_day, last_day))
             .select("timestamp", "price_eur_mwh").orderBy("timestamp"))
 
 
@@ -57,7 +57,7 @@ def daily_summary(fct_gen: DataFrame, prices: DataFrame, areas: DataFrame, day=N
     join, so the join carries one row per area-day."""
     g = fct_gen
     if day is not None:
-        g = g.where(_ts_day_range("timestamp", day, day))
+        g = g.where(day_range("timestamp", day, day))
     fossil_terms = [source_column(s) for s in catalog.FOSSIL_SOURCES]
     fossil_hour = F.when(
         F.greatest(*[F.col(c).isNotNull() for c in fossil_terms]),
@@ -101,9 +101,9 @@ def yearly_trend(fct_gen: DataFrame, prices: DataFrame, areas: DataFrame) -> Dat
     and the yearly rows are computed once rather than joined to themselves."""
     yearly = fct_gen.groupBy("region", F.year("timestamp").alias("year")).agg(
         safe_ratio(F.sum("renewable_mw"), F.sum("total_mw")).alias("renewable_share"))
-    yp = (_region_day_prices(prices, areas)
-          .groupBy("region", F.year("day").alias("year"))
-          .agg(safe_ratio(F.sum("price_sum"), F.sum("price_hours")).alias("avg_price")))
+    zone_years = prices.groupBy(F.col("zone").alias("price_zone"), F.year("timestamp").alias("year")).agg(
+        F.avg("price_eur_mwh").alias("avg_price"))
+    yp = area_zones(areas).join(zone_years, "price_zone").drop("price_zone")
     cur = yearly.join(yp, ["region", "year"], "left")
     prev_year = Window.partitionBy("region").orderBy("year").rangeBetween(-1, -1)
     return cur.select(

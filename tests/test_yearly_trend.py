@@ -66,7 +66,8 @@ def brute(gen, prices, areas):
 def test_yearly_trend_changes_against_plain_python(spark):
     gen = spark.createDataFrame(GEN, "region string, timestamp timestamp, renewable_mw double, total_mw double")
     prices = spark.createDataFrame(PRICES, "zone string, timestamp timestamp, price_eur_mwh double")
-    areas = spark.createDataFrame(AREAS, "area_code string, price_zone string")
+    areas = spark.createDataFrame([(i, *area) for i, area in enumerate(AREAS)],
+                                  "area_id long, area_code string, price_zone string")
     got = spark_rows(analytics.yearly_trend(gen, prices, areas))
     want = sorted(brute(GEN, PRICES, AREAS), key=lambda r: (r[0], r[1]))
     assert diff(sorted(got, key=lambda r: (r[0], r[1])), want) == []
