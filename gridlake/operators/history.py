@@ -60,7 +60,10 @@ def weather_forecast_skill(rows: DataFrame) -> DataFrame:
 
     ``rows`` are decoded responses.  The latest archive response with a value counts, and every
     forecast of an hour is compared with it.  Differences of direction are taken
-    the shorter way round the circle."""
+    the shorter way round the circle.
+
+    Payload files are far smaller than the hours they hold, so Spark would take the archive for
+    small enough to collect and broadcast; both sides are shuffled by hour instead."""
     hour = ["location", "signal_type", "timestamp"]
     real = rows.where("value IS NOT NULL")
     archive = real.where("endpoint = 'archive'").groupBy(*hour).agg(
@@ -69,7 +72,7 @@ def weather_forecast_skill(rows: DataFrame) -> DataFrame:
     turned = F.pmod(difference, F.lit(360.0))
     error = F.when(F.col("signal_type") != DIRECTION, difference).otherwise(F.when(turned > 180, turned - 360).otherwise(turned))
     lead = F.floor((F.unix_micros("timestamp") - F.unix_micros("requested_at")) / 3_600_000_000).cast("int")
-    compared = real.where("endpoint = 'forecast'").join(archive, hour).select(
+    compared = real.where("endpoint = 'forecast'").join(archive.hint("merge"), hour).select(
         "signal_type", lead.alias("lead_hours"), error.alias("error"))
     return compared.groupBy("signal_type", "lead_hours").agg(
         F.count("*").alias("n_values"), F.avg(F.abs("error")).alias("mae"), F.sqrt(F.avg(F.col("error") ** 2)).alias("rmse"),

@@ -105,3 +105,8 @@ def test_forecast_errors_match_a_plain_version(spark, folder):
         r = found[key]
         want = (len(own), sum(map(abs, own)) / len(own), math.sqrt(sum(e * e for e in own) / len(own)), sum(own) / len(own))
         assert all(math.isclose(a, b, rel_tol=1e-6, abs_tol=1e-6) for a, b in zip(tuple(r)[2:], want))
+
+
+def test_forecast_skill_shuffles_the_archive_by_hour(spark):
+    plan = jobs.weather_forecast_skill(spark, data("sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
