@@ -64,7 +64,8 @@ def exact_top_k(vectors: DataFrame, queries: DataFrame, k: int = 10) -> DataFram
     Vectors and queries are stored in cells of bounded size, and each pairing of
     a query cell with a vector cell is one row of work.  A cell sends at most
     ``k`` histogram bins and ``2 k`` results per query: bins below its own ``k``
-    best cannot hold the k-th best of all.
+    best cannot hold the k-th best of all.  Cells are joined by shuffles, since packed
+    vectors are far larger in memory than in files and would fill Spark's driver as broadcasts.
     """
     asked = queries.where("id is not null").groupBy("id").agg(F.min("vector").alias("vector"))
     right = _cells(vectors.where("id is not null").select("id", "vector"), ROWS_PER_CELL, "vector-cells")
@@ -73,8 +74,10 @@ def exact_top_k(vectors: DataFrame, queries: DataFrame, k: int = 10) -> DataFram
     last = right.agg(F.max("cell")).first()[0]
     if last is None:
         return _empty(vectors.sparkSession)
-    paired = left.withColumn("cell", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(last))))
-    work = right.join(paired.repartition("cell"), "cell")
+
+    def pairings(asked: DataFrame) -> DataFrame:
+        paired = asked.withColumn("cell", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(last))))
+        return right.hint("merge").join(paired.repartition("cell"), "cell")
 
     def bounds(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -82,7 +85,7 @@ def exact_top_k(vectors: DataFrame, queries: DataFrame, k: int = 10) -> DataFram
                 _, _, scores = _scores(row)
                 yield pd.DataFrame({"low": [scores.min()], "high": [scores.max()]})
 
-    low, high = work.mapInPandas(bounds, "low long, high long").agg(F.min("low"), F.max("high")).first()
+    low, high = pairings(left).mapInPandas(bounds, "low long, high long").agg(F.min("low"), F.max("high")).first()
     if low is None:
         return _empty(vectors.sparkSession)
     # Where the k-th best score of each query lies: from ``low`` on, over ``width`` scores, with ``above`` better ones.
@@ -91,18 +94,18 @@ def exact_top_k(vectors: DataFrame, queries: DataFrame, k: int = 10) -> DataFram
         width *= BINS
     place = left.select("query_cell", F.lit(None).cast("binary").alias("lows"), F.lit(None).cast("binary").alias("aboves"))
     while True:
-        place = _narrow(work, place, int(low), width, k)
+        place = _narrow(pairings(left.join(place.hint("merge"), "query_cell")), int(low), width, k)
         if width == 1:
             break
         width //= BINS
-    return _select(work, place, k)
+    return _select(pairings(left.join(place.hint("merge"), "query_cell")), k)
 
 
 def _empty(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame([], "query_id long, rank int, vec_id long, score long")
 
 
-def _narrow(work: DataFrame, place: DataFrame, low: int, width: int, k: int) -> DataFrame:
+def _narrow(work: DataFrame, low: int, width: int, k: int) -> DataFrame:
     """Count scores in bins of ``width`` within each query's current range and keep the bin of the k-th best."""
     def histogram(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -124,7 +127,7 @@ def _narrow(work: DataFrame, place: DataFrame, low: int, width: int, k: int) ->
                                                "n": counts[filled], "low": lows[at], "above": aboves[at]}))
                 yield pd.concat(found)
 
-    counted = (work.join(place, "query_cell").mapInPandas(
+    counted = (work.mapInPandas(
         histogram, "query_cell long, at int, bin int, n long, low long, above long")
         .groupBy("query_cell", "at", "bin", "low", "above").agg(F.sum("n").alias("n")))
     better = F.coalesce(F.sum("n").over(Window.partitionBy("query_cell", "at").orderBy(F.desc("bin"))
@@ -142,7 +145,7 @@ def _narrow(work: DataFrame, place: DataFrame, low: int, width: int, k: int) ->
                   .applyInPandas(gather, "query_cell long, lows binary, aboves binary"), "kth-scores")
 
 
-def _select(work: DataFrame, place: DataFrame, k: int) -> DataFrame:
+def _select(work: DataFrame, k: int) -> DataFrame:
     """Write scores above the k-th best, and of those equal to it the smallest ids, then rank them."""
     def reach(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -158,7 +161,7 @@ def _select(work: DataFrame, place: DataFrame, k: int) -> DataFrame:
                 yield pd.concat(found)
 
     ranked = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return (work.join(place, "query_cell").mapInPandas(reach, "query_id long, vec_id long, score long")
+    return (work.mapInPandas(reach, "query_id long, vec_id long, score long")
             .withColumn("rank", F.row_number().over(ranked)).where(F.col("rank") <= k)
             .select("query_id", "rank", "vec_id", "score"))
 

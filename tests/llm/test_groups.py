@@ -228,3 +228,10 @@ def test_a_large_group_does_not_hide_missed_pairs(spark):
     assert all(r.true_links == (999 if r.row < 1000 else int(r.row < 1400)) for r in audit.collect())
     found = rows.select("row", F.when(F.col("row") < 1000, 999).otherwise(0).alias("n_links"))
     assert embedding_dedup.audit_recall(audit, found, 2000) == 0
+
+
+def test_exact_top_k_sends_no_vectors_through_the_driver(spark):
+    rows = spark.createDataFrame([(i, [i, 1]) for i in range(20)], "id long, vector array<long>")
+    found = exact_search.exact_top_k(rows, rows.where("id = 0"), 2)
+    assert found.count() == 2
+    assert "BroadcastHashJoin" not in found._jdf.queryExecution().executedPlan().toString()
