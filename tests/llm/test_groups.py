@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
 from collections import Counter
 from fractions import Fraction
 
@@ -235,3 +236,14 @@ def test_exact_top_k_sends_no_vectors_through_the_driver(spark):
     found = exact_search.exact_top_k(rows, rows.where("id = 0"), 2)
     assert found.count() == 2
     assert "BroadcastHashJoin" not in found._jdf.queryExecution().executedPlan().toString()
+
+
+def test_memory_of_a_graph_grows_with_its_vectors_not_with_their_pairs():
+    vectors = np.random.default_rng(1).normal(size=(3000, 16))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    tracemalloc.start()
+    graph = embedding_dedup.pruned_graph(vectors)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert graph.shape == (3000, embedding_dedup.DEGREE) and (graph[:, 0] >= 0).all()
+    assert peak < 3000 * 3000 * 4  # one table of all pairs in single precision
