@@ -133,3 +133,28 @@ def test_stream_upsert_resumes_and_replays(spark, tmp_dir):
     # Replaying every payload from a new checkpoint changes nothing.
     third = upsert.market_incremental_upsert(spark, payloads, _catalog(spark), lake_root, os.path.join(tmp_dir, "c2"))
     assert sorted(tuple(r) for r in third.collect()) == second
+
+
+def _plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_a_day_is_one_file_however_many_regions(spark, tmp_dir):
+    rows = [(dt.datetime(2024, 1, 15), 1.0, "SOLAR", "MW", f"A{i}", 1, dt.datetime(2024, 1, 15)) for i in range(20)]
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "false")
+    try:
+        lake.write_days(_market(spark, rows), os.path.join(tmp_dir, "lake"))
+    finally:
+        spark.conf.set(setting, before)
+    day = os.path.join(tmp_dir, "lake", "year=2024", "month=01", "day=15")
+    assert len([name for name in os.listdir(day) if name.endswith(".parquet")]) == 1
+
+
+def test_revisions_shuffle_one_record_per_key(spark):
+    assert _plan(revisions.upsert_revisions(_solar(spark))).count("partial_max") == 2  # the value, and its source
+    ranked = upsert.stored_market_rows(_solar(spark))
+    assert _plan(upsert.resolve(ranked, revisions.MARKET_KEY)).count("partial_max") == 1
+    weather = spark.createDataFrame([], schemas.WEATHER_READINGS).repartition(2)
+    assert _plan(revisions.weather_revisions(weather)).count("partial_max") <= 1
