@@ -5,8 +5,11 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+from pyspark.sql import DataFrameWriter
+
 from gridlake import jobs, schemas
 from gridlake.operators import validation
+from gridlake.plans import curated_lake
 from gridlake.sources import lake
 from tests.conftest import data
 
@@ -62,3 +65,28 @@ def test_generation_history_from_lake_reads_only_its_days(spark, tmp_dir):
     assert jobs.generation_history(spark, root, day, day, "no_such_source").count() == 0
     assert lake.read_days(spark, lake_root, schemas.MARKET_READINGS).count() == \
         spark.read.parquet(f"{root}/market_readings.parquet").count()
+
+
+def test_repeated_keys_are_found_in_one_shuffle_per_table(spark):
+    plan = jobs.check_unique(spark, data("sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 2
+
+
+def test_checked_rows_are_stored_without_sorting(spark, tmp_dir, monkeypatch):
+    rows = spark.createDataFrame([(1, []), (2, ["bad"])], "id int, reasons array<string>")
+    before, during, write = spark.conf.get(curated_lake.OPEN_FILES), [], DataFrameWriter.parquet
+
+    def noted(self, *args, **options):
+        during.append(spark.conf.get(curated_lake.OPEN_FILES))
+        return write(self, *args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noted)
+    valid, bad = curated_lake.separate(spark, rows, f"{tmp_dir}/checked")
+    assert during == ["2"] and spark.conf.get(curated_lake.OPEN_FILES) == before  # a file for each kind of row
+    assert [r.id for r in valid.collect()] == [1] and [r.id for r in bad.collect()] == [2]
+
+
+def test_building_tables_keeps_no_copy_of_the_lakes(spark, tmp_dir):
+    kept = spark.sparkContext._jsc.getPersistentRDDs().size()
+    assert jobs.marts_build(spark, data("sf0.001"), f"{tmp_dir}/warehouse").count() == 10
+    assert spark.sparkContext._jsc.getPersistentRDDs().size() <= kept
