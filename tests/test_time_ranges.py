@@ -9,6 +9,7 @@ import io
 from gridlake.operators import revisions
 from gridlake.sources import lake
 from gridlake.sources.tables import Tables
+from gridlake.streaming import upsert
 from tests.conftest import data
 
 
@@ -31,3 +32,9 @@ def test_a_new_lake_is_written_at_once(spark, tmp_dir):
     assert glob.glob(staged) == before
     assert lake.read_current(spark, f"{tmp_dir}/lake", current.schema).exceptAll(current).count() == 0
     assert lake.read_current(spark, f"{tmp_dir}/lake", current.schema).count() == current.count()
+
+
+def test_stored_market_rows_are_shuffled_once_into_the_lake(spark):
+    rows = upsert.stored_market_rows(Tables(spark, data("sf0.001")).market_readings)
+    text = plan(upsert.resolve(rows, revisions.MARKET_KEY))
+    assert text.count("Exchange ") == 1 and "rangepartitioning(timestamp" in text
