@@ -38,3 +38,9 @@ def test_stored_market_rows_are_shuffled_once_into_the_lake(spark):
     rows = upsert.stored_market_rows(Tables(spark, data("sf0.001")).market_readings)
     text = plan(upsert.resolve(rows, revisions.MARKET_KEY))
     assert text.count("Exchange ") == 1 and "rangepartitioning(timestamp" in text
+
+
+def test_stored_weather_rows_are_shuffled_once_into_the_lake(spark):
+    rows = upsert.stored_weather_rows(Tables(spark, data("sf0.001")).weather_readings)
+    text = plan(upsert.resolve(rows, revisions.WEATHER_KEY))
+    assert text.count("Exchange ") == 1 and "rangepartitioning(timestamp" in text
