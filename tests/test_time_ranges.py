@@ -6,7 +6,7 @@ import contextlib
 import glob
 import io
 
-from gridlake.operators import revisions
+from gridlake.operators import quality, revisions
 from gridlake.sources import lake
 from gridlake.sources.tables import Tables
 from gridlake.streaming import upsert
@@ -44,3 +44,9 @@ def test_stored_weather_rows_are_shuffled_once_into_the_lake(spark):
     rows = upsert.stored_weather_rows(Tables(spark, data("sf0.001")).weather_readings)
     text = plan(upsert.resolve(rows, revisions.WEATHER_KEY))
     assert text.count("Exchange ") == 1 and "rangepartitioning(timestamp" in text
+
+
+def test_repeated_keys_are_found_within_ranges_of_time(spark):
+    t = Tables(spark, data("sf0.001"))
+    text = plan(quality.check_unique(t.market_readings, t.weather_readings))
+    assert text.count("Exchange ") == 2 and "hashpartitioning" not in text
