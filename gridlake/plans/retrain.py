@@ -257,7 +257,8 @@ def latest_series_models(spark: SparkSession, models_root: str) -> DataFrame:
 
 def series_metrics(scored: DataFrame, examples: DataFrame) -> DataFrame:
     """Error measures per (model, scope) of scored examples; the direction is taken from the hour before."""
-    before = examples.select("model", "scope", (F.col("timestamp") + F.expr("INTERVAL 1 HOUR")).alias("timestamp"),
+    day_before = F.date_sub(F.lit(scored.agg(F.min("day")).first()[0]), 1)
+    before = examples.where(F.col("day") >= day_before).select("model", "scope", (F.col("timestamp") + F.expr("INTERVAL 1 HOUR")).alias("timestamp"),
                              F.col("label").alias("prev"))
     pairs = scored.select("model", "scope", "timestamp", F.col("label").alias("actual"),
                           F.col("forecast").alias("predicted"))

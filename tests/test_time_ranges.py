@@ -6,7 +6,7 @@ import contextlib
 import glob
 import io
 
-from gridlake.operators import quality, revisions
+from gridlake.operators import quality, revisions, staging
 from gridlake.sources import lake
 from gridlake.sources.tables import Tables
 from gridlake.streaming import upsert
@@ -50,3 +50,8 @@ def test_repeated_keys_are_found_within_ranges_of_time(spark):
     t = Tables(spark, data("sf0.001"))
     text = plan(quality.check_unique(t.market_readings, t.weather_readings))
     assert text.count("Exchange ") == 2 and "hashpartitioning" not in text
+
+
+def test_weather_columns_need_no_shuffle_after_resolving(spark):
+    readings = Tables(spark, data("sf0.001")).weather_readings
+    assert shuffles(staging.stg_weather(revisions.weather_revisions(readings))) == 1
