@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import contextlib
+import datetime as dt
 import glob
 import io
 
+from gridlake import jobs
 from gridlake.operators import quality, revisions, staging
 from gridlake.sources import lake
 from gridlake.sources.tables import Tables
@@ -55,3 +57,11 @@ def test_repeated_keys_are_found_within_ranges_of_time(spark):
 def test_weather_columns_need_no_shuffle_after_resolving(spark):
     readings = Tables(spark, data("sf0.001")).weather_readings
     assert shuffles(staging.stg_weather(revisions.weather_revisions(readings))) == 1
+
+
+def test_published_forecasts_are_resolved_for_held_out_hours_only(spark, monkeypatch):
+    hour = dt.datetime(2024, 12, 10, 12, tzinfo=dt.timezone.utc)
+    held_out = spark.createDataFrame([("wind", "DE", hour, 1.0, 2.0)],
+                                     "target string, region string, timestamp timestamp, actual double, predicted double")
+    monkeypatch.setattr(jobs, "_train_generation", lambda *_: (held_out, ""))
+    assert "GreaterThanOrEqual(timestamp,2024-12-10" in plan(jobs.baseline_comparison(spark, data("sf0.001")))
