@@ -7,12 +7,26 @@ import datetime as dt
 import glob
 import io
 
-from gridlake import jobs
+from gridlake import jobs, schemas
 from gridlake.operators import quality, revisions, staging
 from gridlake.sources import lake
-from gridlake.sources.tables import Tables
 from gridlake.streaming import upsert
-from tests.conftest import data
+
+
+HOUR = dt.datetime(2024, 12, 10, 12, tzinfo=dt.timezone.utc)
+
+
+def market(spark):
+    return spark.createDataFrame([
+        {"timestamp": HOUR + dt.timedelta(hours=h), "value": float(h + batch), "signal": signal, "unit": "MW", "region": "DE",
+         "ingest_seq": batch, "loaded_at": HOUR} for h in range(72) for batch in (1, 2) for signal in ("SOLAR", "FORECAST_SOLAR")],
+        schemas.MARKET_READINGS)
+
+
+def weather(spark):
+    return spark.createDataFrame([
+        {"timestamp": HOUR + dt.timedelta(hours=h), "region": "Kiel", "signal_type": "temperature_2m", "value": float(h),
+         "unit": "°C", "ingest_seq": 1, "loaded_at": HOUR} for h in range(72)], schemas.WEATHER_READINGS)
 
 
 def plan(df):
@@ -28,7 +42,7 @@ def shuffles(df):
 def test_a_new_lake_is_written_at_once(spark, tmp_dir):
     staged = f"{spark.conf.get('spark.checkpoint.dir')}/changed-days-*"
     before = glob.glob(staged)
-    current = revisions.upsert_revisions(Tables(spark, data("sf0.001")).market_readings)
+    current = revisions.upsert_revisions(market(spark))
     assert shuffles(current) == 1
     lake.write_changed_days(current, f"{tmp_dir}/lake", by_time=True)
     assert glob.glob(staged) == before
@@ -37,31 +51,30 @@ def test_a_new_lake_is_written_at_once(spark, tmp_dir):
 
 
 def test_stored_market_rows_are_shuffled_once_into_the_lake(spark):
-    rows = upsert.stored_market_rows(Tables(spark, data("sf0.001")).market_readings)
+    rows = upsert.stored_market_rows(market(spark))
     text = plan(upsert.resolve(rows, revisions.MARKET_KEY))
     assert text.count("Exchange ") == 1 and "rangepartitioning(timestamp" in text
 
 
 def test_stored_weather_rows_are_shuffled_once_into_the_lake(spark):
-    rows = upsert.stored_weather_rows(Tables(spark, data("sf0.001")).weather_readings)
+    rows = upsert.stored_weather_rows(weather(spark))
     text = plan(upsert.resolve(rows, revisions.WEATHER_KEY))
     assert text.count("Exchange ") == 1 and "rangepartitioning(timestamp" in text
 
 
 def test_repeated_keys_are_found_within_ranges_of_time(spark):
-    t = Tables(spark, data("sf0.001"))
-    text = plan(quality.check_unique(t.market_readings, t.weather_readings))
+    text = plan(quality.check_unique(market(spark), weather(spark)))
     assert text.count("Exchange ") == 2 and "hashpartitioning" not in text
 
 
 def test_weather_columns_need_no_shuffle_after_resolving(spark):
-    readings = Tables(spark, data("sf0.001")).weather_readings
+    readings = weather(spark)
     assert shuffles(staging.stg_weather(revisions.weather_revisions(readings))) == 1
 
 
-def test_published_forecasts_are_resolved_for_held_out_hours_only(spark, monkeypatch):
-    hour = dt.datetime(2024, 12, 10, 12, tzinfo=dt.timezone.utc)
-    held_out = spark.createDataFrame([("wind", "DE", hour, 1.0, 2.0)],
+def test_published_forecasts_are_resolved_for_held_out_hours_only(spark, monkeypatch, tmp_dir):
+    market(spark).write.parquet(f"{tmp_dir}/market_readings.parquet")
+    held_out = spark.createDataFrame([("wind", "DE", HOUR, 1.0, 2.0)],
                                      "target string, region string, timestamp timestamp, actual double, predicted double")
     monkeypatch.setattr(jobs, "_train_generation", lambda *_: (held_out, ""))
-    assert "GreaterThanOrEqual(timestamp,2024-12-10" in plan(jobs.baseline_comparison(spark, data("sf0.001")))
+    assert "GreaterThanOrEqual(timestamp,2024-12-10" in plan(jobs.baseline_comparison(spark, tmp_dir))
