@@ -6,6 +6,7 @@ import contextlib
 import datetime as dt
 import glob
 import io
+import re
 
 from gridlake import jobs, schemas
 from gridlake.operators import quality, revisions, staging
@@ -62,9 +63,9 @@ def test_stored_weather_rows_are_shuffled_once_into_the_lake(spark):
     assert text.count("Exchange ") == 1 and "rangepartitioning(timestamp" in text
 
 
-def test_repeated_keys_are_found_within_ranges_of_time(spark):
+def test_repeated_keys_are_found_among_rows_of_an_hour(spark):
     text = plan(quality.check_unique(market(spark), weather(spark)))
-    assert text.count("Exchange ") == 2 and "hashpartitioning" not in text
+    assert text.count("Exchange ") == 2 and len(re.findall(r"hashpartitioning\(timestamp#\d+, \d+\)", text)) == 2
 
 
 def test_weather_columns_need_no_shuffle_after_resolving(spark):
