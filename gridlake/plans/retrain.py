@@ -25,6 +25,7 @@ from gridlake.session import checkpoint_root, path_exists
 HOLDOUT_DAYS = 28
 PRICE_NUMERIC = ["prev_price", "week_price", "prev_consumption", "prev_spread_fr", "prev_spread_pl",
                  "wind_speed", "radiation", "temperature"]
+PRICE_WEATHER = ["wind_speed_100m", "shortwave_radiation", "temperature_2m"]
 PRICE_CATEGORICAL = ["iso_weekday", "month", "season_idx", "holiday_idx"]
 GENERATION = {"wind": "wind_generation", "solar": "solar_generation"}
 

@@ -73,6 +73,24 @@ def test_weather_columns_need_no_shuffle_after_resolving(spark):
     assert shuffles(staging.stg_weather(revisions.weather_revisions(readings))) == 1
 
 
+def test_weather_columns_are_resolved_without_sorting_rows(spark, tmp_dir):
+    def row(hour, signal, value, batch, site="Kiel"):
+        return {"timestamp": HOUR + dt.timedelta(hours=hour), "region": site, "signal_type": signal, "value": value,
+                "unit": "°C" if batch % 2 else None, "ingest_seq": batch, "loaded_at": HOUR}
+
+    # Made up: batches with revised, missing and doubled values, and a variable that is not known.
+    readings = spark.createDataFrame([
+        row(0, "temperature_2m", 1.0, 1), row(0, "temperature_2m", 3.0, 2), row(0, "temperature_2m", 2.0, 2),
+        row(0, "cloud_cover", 50.0, 1), row(0, "cloud_cover", None, 2), row(1, "cloud_cover", float("nan"), 1),
+        row(1, "wind_speed_100m", 4.0, 3), row(1, "wind_speed_100m", 5.0, 1), row(2, "snow", 1.0, 1),
+        row(0, "temperature_2m", 7.0, 1, "Ulm")], schemas.WEATHER_READINGS)
+    readings.write.parquet(f"{tmp_dir}/weather_readings.parquet")
+    columns = jobs.Model(spark, tmp_dir).stg_weather
+    assert shuffles(columns) == 1 and "SortAggregate" not in plan(columns)
+    expected = staging.stg_weather(revisions.weather_revisions(readings))
+    assert sorted(map(str, columns.collect())) == sorted(map(str, expected.collect())) and columns.count() == 3
+
+
 def test_published_forecasts_are_resolved_for_held_out_hours_only(spark, monkeypatch, tmp_dir):
     market(spark).write.parquet(f"{tmp_dir}/market_readings.parquet")
     held_out = spark.createDataFrame([("wind", "DE", HOUR, 1.0, 2.0)],
