@@ -97,3 +97,9 @@ def test_published_forecasts_are_resolved_for_held_out_hours_only(spark, monkeyp
                                      "target string, region string, timestamp timestamp, actual double, predicted double")
     monkeypatch.setattr(jobs, "_train_generation", lambda *_: (held_out, ""))
     assert "GreaterThanOrEqual(timestamp,2024-12-10" in plan(jobs.baseline_comparison(spark, tmp_dir))
+
+
+def test_shuffled_readings_are_read_in_small_partitions(spark, tmp_dir):
+    spark.conf.unset("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    jobs.Model(spark, tmp_dir)
+    assert spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes") == "8m"
