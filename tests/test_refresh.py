@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import glob
 import os
+import time
 
 import pytest
 from pyspark.sql import functions as F
 
-from gridlake import jobs
+from gridlake import jobs, session
 from gridlake.plans import marts_refresh
 from gridlake.plans.marts_build import MART_KEYS
 from tests.conftest import data
@@ -87,3 +88,25 @@ def test_nightly_report_counts_changed_keys(spark, tmp_dir):
         n[1] += 1
     assert {(r.region, r.day): [r.changed_keys, r.keys] for r in report if r.dataset == "market"} == {
         k: n for k, n in expected.items() if n[0]}
+
+
+def test_first_build_keeps_no_second_copy_of_the_facts(spark, refreshed):
+    copies = f"{spark.conf.get('spark.checkpoint.dir').replace('file:', '')}/*/rdd-*"
+    before = set(glob.glob(copies))
+    refreshed[1]._build_tables()
+    assert set(glob.glob(copies)) == before
+
+
+def test_shuffle_files_go_once_a_table_is_stored(spark, tmp_dir):
+    session.configure(spark)
+    folders = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString()
+
+    def shuffled():
+        return {path for folder in folders for path in glob.glob(f"{folder}/*/shuffle_*")}
+
+    before = shuffled()
+    spark.range(1000).repartition("id").write.parquet(f"{tmp_dir}/rows")
+    until = time.time() + 20
+    while shuffled() - before and time.time() < until:
+        time.sleep(0.2)
+    assert not shuffled() - before
