@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import datetime as dt
+import glob
 import json
 import os
 
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from gridlake import schemas
@@ -158,3 +160,45 @@ def test_revisions_shuffle_one_record_per_key(spark):
     assert _plan(upsert.resolve(ranked, revisions.MARKET_KEY)).count("partial_max") == 1
     weather = spark.createDataFrame([], schemas.WEATHER_READINGS).repartition(2)
     assert _plan(revisions.weather_revisions(weather)).count("partial_max") <= 1
+
+
+def test_day_folders_of_odd_years(spark):
+    times = spark.sql("SELECT * FROM VALUES (TIMESTAMP'2024-03-05 23:00'), (TIMESTAMP'0987-11-30 00:00'), "
+                      "(TIMESTAMP'+12024-01-02 00:00'), (CAST(NULL AS TIMESTAMP)) AS t(timestamp)")
+    days = {tuple(r)[1:] for r in lake.with_partitions(times.select(F.col("timestamp").cast("string").alias("text"), "timestamp"))
+            .select("text", *lake.PARTITIONS).collect()}
+    assert days == {("2024", "03", "05"), ("0987", "11", "30"), ("+12024", "01", "02"), ("", "", "")}
+
+
+def test_lake_stores_times_as_microseconds(spark, tmp_dir):
+    key = "spark.sql.parquet.outputTimestampType"
+    before = spark.conf.get(key)
+    lake.write_days(_solar(spark), tmp_dir + "/lake")
+    file, = glob.glob(tmp_dir + "/lake/year=2024/month=01/day=15/*.parquet")
+    assert pq.ParquetFile(file).schema.column(0).physical_type == "INT64"
+    assert spark.conf.get(key) == before
+
+
+def test_weather_upsert_decodes_a_batch_once(spark, tmp_dir, monkeypatch):
+    kept, merge = [], upsert.merge_batch
+
+    def watched(session, rows, *rest):
+        kept.append(rows.is_cached)
+        merge(session, rows, *rest)
+
+    monkeypatch.setattr(upsert, "merge_batch", watched)
+    t0 = dt.datetime(2024, 1, 15)
+    stored = spark.createDataFrame([(t0 + dt.timedelta(hours=h), "site", "temperature_2m", float(h), "°C", 1, t0) for h in range(3)],
+                                   "timestamp timestamp, region string, signal_type string, value double, unit string, "
+                                   "ingest_seq long, loaded_at timestamp")
+    # A response made up for this test: one hour is revised, one has no value, one time cannot be read.
+    body = json.dumps({"hourly_units": {"time": "iso8601", "temperature_2m": "°C"},
+                       "hourly": {"time": ["2024-01-15T01:00", "2024-01-15T02:00", "soon", "2024-01-15T03:00"],
+                                  "temperature_2m": [11.5, None, None, 13]}})
+    spark.createDataFrame([(1, "site", "forecast", t0.date(), t0.date(), t0, 200, body)], schemas.WEATHER_RESPONSES).write.parquet(
+        tmp_dir + "/responses")
+    rows = upsert.weather_incremental_upsert(spark, tmp_dir + "/responses", tmp_dir + "/lake", tmp_dir + "/checkpoint",
+                                             stored=stored).collect()
+    assert {(r.timestamp and r.timestamp.hour, r.value, r.unit) for r in rows if r.timestamp} == {
+        (0, 0.0, "°C"), (1, 11.5, "°C"), (2, 2.0, "°C"), (3, 13.0, "°C")}
+    assert kept == [True]
